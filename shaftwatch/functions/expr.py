@@ -55,7 +55,7 @@ def round4(col: Column) -> Column:
 
 def fmt4(col: Column) -> Column:
     """Text with exactly four decimals (half up), null stays null."""
-    return F.format_string("%.4f", col.cast("decimal(38,4)"))
+    return col.cast("decimal(38,4)").cast("string")
 
 
 def literal_map(mapping: dict) -> Column:
