@@ -53,6 +53,26 @@ def round4(col: Column) -> Column:
     return F.round(col, 4).cast("double")
 
 
+def mean4(col: Column) -> Column:
+    """Mean of a decimal column rounded to 4 places half up, as a double.
+
+    The division is done in decimal arithmetic on the exact sum, so halves
+    are rounded up exactly (a decimal ``avg`` would first round to 8 places,
+    a double mean can land just below a half).
+    """
+    total = F.sum(col)
+    n = F.count(col).cast("decimal(20,0)")
+    return F.round(total / n, 4).cast("double")
+
+
+def sql_mean4(col: str) -> str:
+    """The same exact half-up mean as DuckDB SQL text (integer arithmetic)."""
+    units = f"(sum({col}) * 10000)::HUGEINT"
+    n = f"count({col})"
+    return (f"(sign(sum({col})) * ((abs({units}) * 2 + {n}) // (2 * {n})))"
+            f"::DOUBLE / 10000")
+
+
 def fmt4(col: Column) -> Column:
     """Text with exactly four decimals (half up), null stays null."""
     return col.cast("decimal(38,4)").cast("string")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shaftwatch.functions.expr import round4, ts
+from shaftwatch.functions.expr import mean4, sql_mean4, ts
 from shaftwatch.sources.tables import load
 
 
@@ -36,7 +36,7 @@ def sensor_period_stats(readings: DataFrame, start: Column,
     """avg/max/min (4 places, half up) and count per sensor in [start, end)."""
     return (readings.where((F.col("ts") >= start) & (F.col("ts") < end))
             .groupBy("sensor_id")
-            .agg(round4(F.avg("value")).alias("avg_value"),
+            .agg(mean4(F.col("value")).alias("avg_value"),
                  F.max("value").cast("double").alias("max_value"),
                  F.min("value").cast("double").alias("min_value"),
                  F.count(F.lit(1)).alias("point_count")))
@@ -131,7 +131,7 @@ def history_report(spark: SparkSession, base_dir: str, types: str = "GAS,DUST,CO
         load(spark, base_dir, "alerts"), types, start, end, zone_code)
 
 
-HISTORY_REPORT_SQL = """
+HISTORY_REPORT_SQL = f"""
 WITH s AS (
   SELECT sensor_id, name, type, location, warning_threshold FROM sensors
   WHERE type IN ('GAS', 'DUST', 'CO')
@@ -140,7 +140,7 @@ WITH s AS (
   WHERE ts >= TIMESTAMPTZ '2025-10-03 00:00:00+00'
     AND ts < TIMESTAMPTZ '2025-11-03 00:00:00+00'
 ), st AS (
-  SELECT sensor_id, round(avg(value)::DOUBLE, 4) AS avg_value,
+  SELECT sensor_id, {sql_mean4("value")} AS avg_value,
          max(value)::DOUBLE AS max_value, min(value)::DOUBLE AS min_value,
          count(*) AS point_count
   FROM r GROUP BY sensor_id
