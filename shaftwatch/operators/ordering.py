@@ -1,12 +1,10 @@
 """Ordering operators: numbered result lists, pages and per-key top-n.
 
 A plain ``row_number()`` over an unpartitioned window moves every row into a
-single task.  ``global_position`` numbers a sorted result without that funnel:
-the rows are range-partitioned and sorted by the order keys, each partition
-counts its rows (one small row per partition), the running offsets of those
-counts are broadcast back, and a row's position is its partition offset plus
-its index inside the partition.  The order keys must end in a unique column so
-that the order, and therefore every position, is deterministic.
+single task.  ``global_position`` numbers a sorted result through
+``sequence_index`` with no key: rows are counted per bucket (e.g. per day of
+the sort time), the running offsets of those few counts are computed, and a
+row's position is its bucket offset plus its rank inside the bucket.
 """
 
 from __future__ import annotations
@@ -14,28 +12,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOW_BITS = (1 << 33) - 1
+from shaftwatch.operators.sequence import sequence_index
 
 
-def global_position(df: DataFrame, order: list[Column],
-                    name: str = "position", partitions: int | None = None
+def global_position(df: DataFrame, order: list[Column], bucket: Column,
+                    descending: bool = False, name: str = "position"
                     ) -> DataFrame:
-    """Add ``name`` = 1-based position of each row in ``order``."""
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("_part", F.shiftright("_mid", 33))
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part")
-                          .rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    return (tagged.join(F.broadcast(offsets), "_part")
-            .withColumn(name, (F.coalesce("_offset", F.lit(0))
-                               + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))
-                               + 1).cast("bigint"))
-            .drop("_mid", "_part", "_offset"))
+    """Add ``name`` = 1-based position of each row in ``order``.
+
+    ``bucket`` must follow the order (ascending buckets for an ascending
+    order, or pass ``descending=True``); ``order`` must be total.
+    """
+    idx = sequence_index(df, [], order, bucket, name="_seq",
+                         descending=descending)
+    return idx.withColumn(name, F.col("_seq") + 1).drop("_seq")
 
 
 def top_rows(df: DataFrame, order: list[Column], count: int,
@@ -54,7 +44,12 @@ def top_rows(df: DataFrame, order: list[Column], count: int,
 
 def first_n_per_key(df: DataFrame, keys: list[str], order: list[Column],
                     n: int, name: str = "rank") -> DataFrame:
-    """The first ``n`` rows of each key group in ``order``, numbered from 1."""
+    """The first ``n`` rows of each key group in ``order``, numbered from 1.
+
+    ``row_number() <= n`` lets Spark insert a per-partition group limit
+    before the shuffle, so at most ``n`` rows per key and map partition are
+    exchanged, however large the group.
+    """
     w = Window.partitionBy(*keys).orderBy(*order)
     return (df.withColumn(name, F.row_number().over(w))
             .where(F.col(name) <= n))

@@ -1,21 +1,19 @@
 """Position of each row inside its key group, without one task per group.
 
 Many jobs need "the n-th reading of a sensor" (rolling windows over the last
-100 rows, exact medians, chunked smoothing).  A window partitioned by the
-sensor would put all readings of a sensor into one task, and one sensor may
-carry a third of the data.  ``sequence_index`` avoids that:
+100 rows, chunked smoothing, numbered result lists).  A window partitioned by
+the sensor alone would put all readings of a sensor into one task, and one
+sensor may carry a third of the data.  ``sequence_index`` splits each key by
+a *bucket* that follows the order (e.g. the hour of ``ts``):
 
-1. range-partition and sort by (keys, order) - the range partitioner splits a
-   hot key over as many partitions as its size needs;
-2. ``monotonically_increasing_id`` then encodes (partition, offset in
-   partition);
-3. one small row per (partition, key) holds the count and first offset; a
-   running sum over those rows per key gives each partition's starting index;
-4. index = starting index + (offset - first offset of the key in partition).
+1. count the rows of every (key, bucket) - a partial aggregate;
+2. a running sum of those counts over the buckets of each key gives the
+   number of rows before the bucket (one row per bucket, a small table);
+3. index = rows before the bucket + ``row_number`` inside (key, bucket).
 
-The small table has at most (#partitions + #keys) rows.  The order columns
-must make the order total (end with a unique column) so that re-running a
-lost task reproduces the same indexes.
+Everything is deterministic (no partition ids), so a recomputed task after an
+executor loss yields the same indexes.  The bucket must be non-decreasing
+along ``order`` and ``order`` must be total (end with a unique column).
 """
 
 from __future__ import annotations
@@ -23,43 +21,40 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOW_BITS = (1 << 33) - 1
-
 
 def sequence_index(df: DataFrame, keys: list[str], order: list[Column],
-                   name: str = "seq", partitions: int | None = None
-                   ) -> DataFrame:
-    """Add ``name`` = 0-based index of the row within its ``keys`` group."""
-    n = partitions or max(
-        df.sparkSession.sparkContext.defaultParallelism,
-        int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    sort_cols = [F.col(k) for k in keys] + list(order)
-    ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(
-        *sort_cols)
-    tagged = (ranged.withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright("_mid", 33))
-              .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
-    stats = tagged.groupBy("_part", *keys).agg(
-        F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n"))
+                   bucket: Column, name: str = "seq",
+                   descending: bool = False) -> DataFrame:
+    """Add ``name`` = 0-based index of the row within its ``keys`` group.
+
+    ``descending`` states that ``order`` runs from the largest bucket to the
+    smallest (e.g. newest first).
+    """
+    d = df.withColumn("_b", bucket)
+    counts = d.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    b_order = F.col("_b").desc() if descending else F.col("_b").asc()
     before = F.sum("_n").over(
-        Window.partitionBy(*keys).orderBy("_part")
+        Window.partitionBy(*keys).orderBy(b_order)
         .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = stats.select("_part", *keys, "_first",
-                           F.coalesce(before, F.lit(0)).alias("_before"))
-    join_keys = ["_part"] + list(keys)
-    return (tagged.join(offsets, join_keys)
-            .withColumn(name, (F.col("_before") + F.col("_local")
-                               - F.col("_first")).cast("bigint"))
-            .drop("_mid", "_part", "_local", "_first", "_before"))
+    offsets = counts.select(*keys, "_b",
+                            F.coalesce(before, F.lit(0)).alias("_before"))
+    inside = F.row_number().over(
+        Window.partitionBy(*keys, "_b").orderBy(*order)) - 1
+    return (d.join(offsets, [*keys, "_b"])
+            .withColumn(name, (F.col("_before") + inside).cast("bigint"))
+            .drop("_b", "_before"))
 
 
 def exact_group_median(df: DataFrame, keys: list[str], value: str,
                        tiebreak: str, name: str = "median") -> DataFrame:
     """Exact median of ``value`` per key group (mean of the two middle values
-    for an even count) using distributed ranks instead of buffering a group.
+    for an even count), picked by rank instead of buffering whole groups in
+    an aggregate.  Groups are bounded by the caller's keys (e.g. one sensor
+    and one time window).
     """
     ranked = sequence_index(df.where(F.col(value).isNotNull()), keys,
-                            [F.col(value), F.col(tiebreak)], name="_r")
+                            [F.col(value), F.col(tiebreak)], F.lit(0),
+                            name="_r")
     counts = ranked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"))
     lo = F.floor((F.col("_cnt") - 1) / 2)
     hi = F.floor(F.col("_cnt") / 2)

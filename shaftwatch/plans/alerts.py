@@ -352,7 +352,9 @@ def alert_lifecycle_search(spark: SparkSession, base_dir: str,
                    "status", "first_alert_time", "sensor_id"])
     chosen = alerts.where(lifecycle_filter(tunnel, sensor_type, start, end,
                                            status, level, sensor_id))
-    numbered = global_position(chosen, newest_first())
+    numbered = global_position(chosen, newest_first(),
+                               F.date_trunc("day", "first_alert_time"),
+                               descending=True)
     return numbered.select("position", "alert_no", "tunnel", "sensor_type",
                            "level", F.col("status").cast("int").alias("status"),
                            "first_alert_time")
@@ -430,7 +432,8 @@ def unconfirmed_queue(spark: SparkSession, base_dir: str,
                               > end - F.expr("INTERVAL 24 HOURS"))
                            & (F.col("first_alert_time") <= end))
     numbered = global_position(
-        waiting, [F.col("first_alert_time").asc(), F.col("alert_id").asc()])
+        waiting, [F.col("first_alert_time").asc(), F.col("alert_id").asc()],
+        F.date_trunc("hour", "first_alert_time"))
     waited = F.floor((F.unix_micros(end) - F.unix_micros("first_alert_time"))
                      / F.lit(1_000_000)).cast("bigint")
     return numbered.select("position", "alert_no", "level", "first_alert_time",
