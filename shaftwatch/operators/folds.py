@@ -8,10 +8,10 @@ resets, and those split a key's sequence into independent segments:
 * sustained runs - a reading whose condition does not hold ends the run.
 
 The reset points are found with chunked window scans (``operators.scan``), so
-no key is scanned by a single task; then each segment is folded in one
-Arrow-batched pandas call (``applyInPandas``) with a tight numpy loop.  A
-segment is one unbroken burst of candidates (or one unbroken run), not a
-whole key.
+no key is scanned by a single task.  Rows are then hash-partitioned by
+segment (a hot key's segments spread over all tasks), sorted, and folded by
+one Arrow-batched ``mapInPandas`` pass per partition that carries its small
+state across batches - no per-group call, no group held in memory.
 """
 
 from __future__ import annotations
@@ -25,10 +25,43 @@ from pyspark.sql import types as T
 from shaftwatch.operators.scan import previous_row, running_last
 
 
-def _micros(series: pd.Series) -> np.ndarray:
-    """Epoch microseconds of a timestamp column."""
-    naive = pd.to_datetime(series, utc=True).dt.tz_convert(None)
-    return naive.to_numpy().astype("datetime64[us]").astype("int64")
+def _segment_scan(df: DataFrame, group_cols: list[str], ts_col: str,
+                  id_col: str, step, init, out_schema: T.StructType,
+                  partitions: int | None = None) -> DataFrame:
+    """Run ``step`` over every group of ``group_cols`` in (ts, id) order.
+
+    ``step(state, t_us, row_index, pdf) -> (state, keep, extra)`` is called
+    per row; ``init()`` gives the state at the start of a group.  Only numpy
+    and pandas are used on executors.
+    """
+    n = partitions or int(df.sparkSession.conf.get(
+        "spark.sql.shuffle.partitions"))
+    ordered = (df.repartition(n, *group_cols)
+               .sortWithinPartitions(*group_cols, ts_col, id_col))
+    names = [f.name for f in out_schema.fields]
+
+    def scan(batches):
+        last_key, state = None, None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            naive = pd.to_datetime(pdf[ts_col], utc=True).dt.tz_convert(None)
+            t = naive.to_numpy().astype("datetime64[us]").astype("int64")
+            # A null key arrives as NaN, which never equals itself.
+            keys = list(zip(*[[None if v != v else v for v in pdf[c].tolist()]
+                              for c in group_cols]))
+            keep = np.zeros(len(pdf), dtype=bool)
+            extra = [None] * len(pdf)
+            for i in range(len(pdf)):
+                if keys[i] != last_key:
+                    last_key, state = keys[i], init()
+                state, keep[i], extra[i] = step(state, t[i], i, pdf)
+            out = pdf[keep].copy()
+            out["_extra"] = [e for e, k in zip(extra, keep) if k]
+            yield out.reindex(columns=names[:-1] + ["_extra"]).rename(
+                columns={"_extra": names[-1]})
+
+    return ordered.mapInPandas(scan, out_schema)
 
 
 def cooldown_flags(df: DataFrame, keys: list[str], ts_col: str, id_col: str,
@@ -50,22 +83,16 @@ def cooldown_flags(df: DataFrame, keys: list[str], ts_col: str, id_col: str,
                        suffix="_seg")
     seg = seg.drop(f"prev_{ts_col}", "_reset")
     out_schema = T.StructType(
-        [f for f in seg.schema.fields] + [T.StructField(flag, T.BooleanType())])
+        list(seg.schema.fields) + [T.StructField(flag, T.BooleanType())])
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values([ts_col, id_col], kind="stable")
-        t = _micros(pdf[ts_col])
-        emitted = np.zeros(len(pdf), dtype=bool)
-        last = None
-        for i in range(len(t)):
-            if last is None or t[i] - last >= gap_us:
-                emitted[i] = True
-                last = t[i]
-        pdf[flag] = emitted
-        return pdf
+    def step(last, t, i, pdf):
+        if last is None or t - last >= gap_us:
+            return t, True, True
+        return last, True, False
 
-    return (seg.groupBy(*keys, "_reset_seg").applyInPandas(fold, out_schema)
-            .drop("_reset_seg"))
+    scanned = _segment_scan(seg, [*keys, "_reset_seg"], ts_col, id_col, step,
+                            lambda: None, out_schema)
+    return scanned.drop("_reset_seg")
 
 
 def sustained_firings(df: DataFrame, keys: list[str], ts_col: str,
@@ -84,28 +111,22 @@ def sustained_firings(df: DataFrame, keys: list[str], ts_col: str,
                         suffix="_run")
     holding = runs.where(F.col(holds_col)).drop("_brk")
     out_schema = T.StructType(
-        [f for f in holding.schema.fields]
+        list(holding.schema.fields)
         + [T.StructField("run_start", T.TimestampType())])
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values([ts_col, id_col], kind="stable")
-        t = _micros(pdf[ts_col])
-        dur = (pdf[duration_col].astype("float64").to_numpy() * 1_000_000)
-        fire = np.zeros(len(pdf), dtype=bool)
-        start = np.full(len(pdf), -1, dtype="int64")
-        s, n = None, 0
-        for i in range(len(t)):
-            if s is None:
-                s, n = t[i], 1
-            else:
-                n += 1
-            if n >= 2 and s <= t[i] - dur[i]:
-                fire[i] = True
-                start[i] = s
-                s, n = None, 0
-        out = pdf[fire].copy()
-        out["run_start"] = pd.to_datetime(start[fire], unit="us", utc=True)
-        return out
-
-    return (holding.groupBy(*keys, "_brk_run").applyInPandas(fold, out_schema)
-            .drop("_brk_run"))
+    dur_idx = holding.columns.index(duration_col)
+
+    def step(state, t, i, pdf):
+        start, count = state
+        if start is None:
+            start, count = t, 1
+        else:
+            count += 1
+        dur_us = float(pdf.iat[i, dur_idx]) * 1_000_000
+        if count >= 2 and start <= t - dur_us:
+            return (None, 0), True, pd.Timestamp(int(start), unit="us",
+                                                  tz="UTC")
+        return (start, count), False, None
+
+    scanned = _segment_scan(holding, [*keys, "_brk_run"], ts_col, id_col,
+                            step, lambda: (None, 0), out_schema)
+    return scanned.drop("_brk_run")
