@@ -34,20 +34,20 @@ def _scope_key(kind: str, value: Column) -> Column:
     return F.struct(F.lit(kind).alias("kind"), value.alias("value"))
 
 
-def match_condition_rules(readings: DataFrame, rules: DataFrame) -> DataFrame:
-    """(reading, rule) pairs whose scope matches and condition holds.
+def rules_in_scope(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every (reading, rule) pair whose scope matches, with a ``holds`` flag.
 
     ``readings`` needs reading_id, sensor_id, type, ts, value; ``rules`` the
-    alert_rules columns.  A rule bound to a sensor is keyed by that sensor,
-    one bound only to a type by the type, the rest by a single wildcard key.
+    alert_rules columns (already filtered as wanted).  A rule bound to a
+    sensor is keyed by that sensor, one bound only to a type by the type, the
+    rest by a single wildcard key; each reading carries its three keys.
     """
-    enabled = rules.where(F.col("enabled") == 1)
     rule_key = (F.when(F.col("sensor_id").isNotNull(),
                        _scope_key("S", F.col("sensor_id")))
                 .when(F.col("sensor_type").isNotNull(),
                       _scope_key("T", F.col("sensor_type")))
                 .otherwise(_scope_key("*", F.lit("*"))))
-    keyed_rules = enabled.select(
+    keyed_rules = rules.select(
         rule_key.alias("scope"), "rule_id",
         F.col("sensor_type").alias("rule_type"), "condition_type",
         "threshold_value", "threshold_value_max", "duration", "level")
@@ -60,7 +60,13 @@ def match_condition_rules(readings: DataFrame, rules: DataFrame) -> DataFrame:
     holds = condition_holds(F.col("value"), F.col("condition_type"),
                             F.col("threshold_value"),
                             F.col("threshold_value_max"))
-    return joined.where(type_ok & holds).drop("scope")
+    return joined.where(type_ok).drop("scope").withColumn("holds", holds)
+
+
+def match_condition_rules(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """(reading, enabled rule) pairs whose scope matches and condition holds."""
+    enabled = rules.where(F.col("enabled") == 1)
+    return rules_in_scope(readings, enabled).where("holds").drop("holds")
 
 
 def condition_rule_matches(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -115,28 +121,9 @@ def sustained_condition_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     readings = typed_readings(spark, base_dir)
     rules = (load(spark, base_dir, "alert_rules")
              .where((F.col("enabled") == 1) & (F.col("duration") > 0)))
-    rule_key = (F.when(F.col("sensor_id").isNotNull(),
-                       _scope_key("S", F.col("sensor_id")))
-                .when(F.col("sensor_type").isNotNull(),
-                      _scope_key("T", F.col("sensor_type")))
-                .otherwise(_scope_key("*", F.lit("*"))))
-    keyed = rules.select(rule_key.alias("scope"), "rule_id",
-                         F.col("sensor_type").alias("rule_type"),
-                         "condition_type", "threshold_value",
-                         "threshold_value_max", "duration", "level")
-    expanded = readings.select(
-        "*", F.explode(F.array(_scope_key("S", F.col("sensor_id")),
-                               _scope_key("T", F.col("type")),
-                               _scope_key("*", F.lit("*")))).alias("scope"))
-    scoped = (expanded.join(F.broadcast(keyed), "scope")
-              .where(F.col("rule_type").isNull()
-                     | (F.col("rule_type") == F.col("type")))
-              .select("reading_id", "rule_id", "sensor_id", "ts", "level",
-                      "duration",
-                      condition_holds(F.col("value"), F.col("condition_type"),
-                                      F.col("threshold_value"),
-                                      F.col("threshold_value_max"))
-                      .alias("holds")))
+    scoped = rules_in_scope(readings, rules).select(
+        "reading_id", "rule_id", "sensor_id", "ts", "level", "duration",
+        "holds")
     fired = sustained_firings(scoped, ["sensor_id", "rule_id"], "ts",
                               "reading_id", "holds", "duration")
     return fired.select("reading_id", "rule_id", "sensor_id", "ts",
