@@ -87,13 +87,27 @@ def history_report_rows(readings: DataFrame, sensors: DataFrame,
     ids = chosen.select("sensor_id")
     rs = readings.select("sensor_id", "ts", "value").join(ids, "sensor_id",
                                                           "left_semi")
-    stats = sensor_period_stats(rs, start, end)
+    # One pass over the readings: sum, count, min and max per sensor-minute
+    # carry both the period statistics and the over-threshold minutes.
+    per_minute = (rs.where((F.col("ts") >= start) & (F.col("ts") < end))
+                  .groupBy("sensor_id",
+                           F.date_trunc("minute", "ts").alias("minute"))
+                  .agg(F.sum("value").alias("s"), F.count("value").alias("n"),
+                       F.max("value").alias("mx"), F.min("value").alias("mn")))
+    stats = (per_minute.join(chosen.select("sensor_id", "warning_threshold"),
+                             "sensor_id")
+             .groupBy("sensor_id")
+             .agg(F.round(F.sum("s") / F.sum("n").cast("decimal(20,0)"), 4)
+                  .cast("double").alias("avg_value"),
+                  F.max("mx").cast("double").alias("max_value"),
+                  F.min("mn").cast("double").alias("min_value"),
+                  F.sum("n").alias("point_count"),
+                  F.count_if(F.col("mx") > F.col("warning_threshold"))
+                  .alias("over_minutes")))
     counts = cumulative_level_counts(
         alerts.select("sensor_id", "level", "first_alert_time"), start, end)
-    minutes = over_threshold_minutes(rs, chosen, start, end)
     return (chosen.join(stats, "sensor_id", "left")
             .join(counts, "sensor_id", "left")
-            .join(minutes, "sensor_id", "left")
             .select("sensor_id", "name", "type", "location",
                     "avg_value", "max_value", "min_value",
                     F.coalesce("point_count", F.lit(0)).alias("point_count"),
