@@ -48,12 +48,14 @@ def serial_chain_check(runs: DataFrame) -> DataFrame:
     """Flag runs of a SERIAL chain that ran after an earlier failed (or timed
     out) action of priority >= 2 in the same chain.
 
-    A chain is the runs of one alert, in (execution_order, run_id) order; the
+    A chain is the runs of one alert, in (execution_order, run_id) order
+    (runs without an order last); the
     check is a running ``max`` over the preceding rows of the chain.
     """
     chain = runs.where((F.col("execution_mode") == "SERIAL")
                        & F.col("alert_id").isNotNull())
-    w = (Window.partitionBy("alert_id").orderBy("execution_order", "run_id")
+    w = (Window.partitionBy("alert_id")
+         .orderBy(F.col("execution_order").asc_nulls_last(), "run_id")
          .rowsBetween(Window.unboundedPreceding, -1))
     hard_fail = (F.col("status").isin(3, 4) & (F.col("priority") >= 2))
     blocked = F.coalesce(F.max(hard_fail.cast("int")).over(w) == 1,
@@ -77,7 +79,7 @@ def serial_chain_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
 SERIAL_CHAIN_OUTCOME_SQL = """
 WITH c AS (
   SELECT *, coalesce(max(CASE WHEN status IN (3, 4) AND priority >= 2 THEN 1 ELSE 0 END)
-           OVER (PARTITION BY alert_id ORDER BY execution_order, run_id
+           OVER (PARTITION BY alert_id ORDER BY execution_order NULLS LAST, run_id
                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) = 1, false) AS blocked
   FROM action_runs WHERE execution_mode = 'SERIAL' AND alert_id IS NOT NULL
 )
