@@ -73,7 +73,7 @@ def cooldown_flags(df: DataFrame, keys: list[str], ts_col: str, id_col: str,
     the clock.  Rows are taken in (ts, id) order.
     """
     gap_us = int(round(seconds * 1_000_000))
-    day = F.to_date(F.col(ts_col))
+    day = F.date_trunc("hour", F.col(ts_col))
     prev = previous_row(df, keys, day, [ts_col, id_col], [ts_col])
     reset = (F.col(f"prev_{ts_col}").isNull()
              | ((F.unix_micros(ts_col) - F.unix_micros(f"prev_{ts_col}"))
@@ -105,7 +105,7 @@ def sustained_firings(df: DataFrame, keys: list[str], ts_col: str,
     its first ts is not after ts - duration; the run then restarts with the
     next holding row.  Returns the firing rows with ``run_start``.
     """
-    day = F.to_date(F.col(ts_col))
+    day = F.date_trunc("hour", F.col(ts_col))
     marked = df.withColumn("_brk", F.when(~F.col(holds_col), F.col(id_col)))
     runs = running_last(marked, keys, day, [ts_col, id_col], ["_brk"],
                         suffix="_run")

@@ -3,7 +3,7 @@
 ``last(x, ignorenulls) over (partition by key order by t)`` puts a whole key
 in one task.  The same result is obtained in two levels:
 
-* inside each (key, chunk) - e.g. a sensor-day - a running window gives the
+* inside each (key, chunk) - e.g. a sensor-hour - a running window gives the
   last non-null value so far;
 * a small summary with one row per (key, chunk) holds each chunk's final
   non-null value; a running window over the chunks of a key (a few hundred

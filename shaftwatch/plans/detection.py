@@ -216,7 +216,7 @@ def compound_edges(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Rising edges of the zone compound rules, per reading.
 
     The current value of each type in a zone is carried forward in (ts,
-    reading_id) order with a chunked running ``last`` (zone-day chunks), and
+    reading_id) order with a chunked running ``last`` (zone-hour chunks), and
     the rule state before a reading is the state after the zone's previous
     reading, also carried across chunks.
     """
@@ -227,7 +227,7 @@ def compound_edges(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     per_type = placed.select(
         "reading_id", "zone_code", "ts",
         *[F.when(F.col("type") == t, F.col("value")).alias(t) for t in types])
-    day = F.to_date("ts")
+    day = F.date_trunc("hour", "ts")
     order = ["ts", "reading_id"]
     cur = running_last(per_type, ["zone_code"], day, order, types)
     states = cur.select(
@@ -329,7 +329,7 @@ def thresholds_in_force(readings: DataFrame, requests: DataFrame,
                     *[F.lit(None).cast("decimal(10,4)").alias(f"_{col}")
                       for col in tiers.values()]))
     line = changes.unionByName(rows)
-    carried = running_last(line, ["sensor_id"], F.to_date("t"),
+    carried = running_last(line, ["sensor_id"], F.date_trunc("hour", "t"),
                            ["t", "kind", "k"],
                            [f"_{col}" for col in tiers.values()])
     out = carried.where(F.col("kind") == 1).join(known, "sensor_id")
