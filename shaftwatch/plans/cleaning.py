@@ -151,6 +151,28 @@ def rate_of_change(history: Column, now_us: Column, now_value: Column,
             .otherwise(rate)).cast("decimal(20,4)")
 
 
+def with_rates(readings: DataFrame, windows: list[int],
+               history_rows: int = 100, chunk_rows: int = 100_000
+               ) -> DataFrame:
+    """Add ``rate_<w>`` for each window ``w`` (seconds) and ``seq``.
+
+    The rate uses the sensor's rows with ts in (ts - w, ts] among its last
+    ``history_rows`` rows up to the current one (see ``rate_of_change``).
+    """
+    chunks = chunk_with_halo(readings, ["sensor_id"],
+                             [F.col(c) for c in ORDER], history_rows - 1,
+                             chunk_rows)
+    w = last_rows(["sensor_id"], history_rows)
+    hist = F.collect_list(F.struct(F.unix_micros("ts").alias("t"),
+                                   F.col("value").alias("v"))).over(w)
+    d = chunks.select("*", hist.alias("hist")).where(~F.col("_halo"))
+    for window_s in sorted(set(windows)):
+        d = d.withColumn(f"rate_{window_s}",
+                         rate_of_change(F.col("hist"), F.unix_micros("ts"),
+                                        F.col("value"), window_s))
+    return d.drop("hist", "_chunk", "_halo")
+
+
 def rule_engine(readings: DataFrame, sensors: DataFrame,
                 chunk_rows: int = 100_000, history_rows: int = 100
                 ) -> DataFrame:
@@ -161,13 +183,8 @@ def rule_engine(readings: DataFrame, sensors: DataFrame,
                          F.col("power_off_threshold").alias("p"))
     j = readings.select("reading_id", "sensor_id", "ts", "value").join(
         reg, "sensor_id")
-    chunks = chunk_with_halo(j, ["sensor_id"], [F.col(c) for c in ORDER],
-                             history_rows - 1, chunk_rows)
-    w = last_rows(["sensor_id"], history_rows)
-    hist = F.collect_list(F.struct(F.unix_micros("ts").alias("t"),
-                                   F.col("value").alias("v"))).over(w)
-    d = chunks.select("*", hist.alias("hist")).where(~F.col("_halo"))
-    v, now = F.col("value"), F.unix_micros("ts")
+    d = with_rates(j, [r[2] for r in RATE_RULES], history_rows, chunk_rows)
+    v = F.col("value")
     rows_so_far = F.col("seq") + 1
     cands = []
     for stype, code, lo, hi, level, sal in BAND_RULES:
@@ -178,9 +195,6 @@ def rule_engine(readings: DataFrame, sensors: DataFrame,
                             F.struct(F.lit(-sal).alias("neg"),
                                      F.lit(code).alias("rule_code"),
                                      F.lit(level).alias("level"))))
-    for window_s in sorted({r[2] for r in RATE_RULES}):
-        d = d.withColumn(f"rate_{window_s}",
-                         rate_of_change(F.col("hist"), now, v, window_s))
     for stype, code, window_s, lo, hi, min_rows, level, sal in RATE_RULES:
         rate = F.col(f"rate_{window_s}")
         cond = (F.col("type") == stype) & (rows_so_far >= min_rows)

@@ -207,49 +207,66 @@ COMPOUND_RULES = (
 )
 
 
+_COMPARE = {">=": "GTE", "<=": "LTE", ">": "GT", "<": "LT"}
+
+
 def _part_holds(col: Column, op: str, value: float) -> Column:
-    cmp = col >= F.lit(value) if op == ">=" else col <= F.lit(value)
-    return F.coalesce(cmp, F.lit(False))
+    """A compound-rule part; ``op`` is >=, <=, >, < or GT, GTE, LT, LTE."""
+    return condition_holds(col, F.lit(_COMPARE.get(op, op)), F.lit(value),
+                           F.lit(None))
 
 
-def compound_edges(readings: DataFrame, sensors: DataFrame) -> DataFrame:
-    """Rising edges of the zone compound rules, per reading.
+def compound_edges(readings: DataFrame, sensors: DataFrame,
+                   rules=COMPOUND_RULES) -> DataFrame:
+    """Rising edges of zone compound rules, per reading.
 
-    The current value of each type in a zone is carried forward in (ts,
-    reading_id) order with a chunked running ``last`` (zone-hour chunks), and
-    the rule state before a reading is the state after the zone's previous
-    reading, also carried across chunks.
+    ``rules`` are (code, level, parts) or (code, level, parts, zone) tuples,
+    parts being (sensor type, operator, value); a rule with a zone only holds
+    in that zone.  The current value of each type in a zone is carried
+    forward in (ts, reading_id) order with a chunked running ``last``
+    (zone-hour chunks), and the rule state before a reading is the state
+    after the zone's previous reading, also carried across chunks.
     """
-    types = sorted({p[0] for _, _, parts in COMPOUND_RULES for p in parts})
+    rules = [tuple(r) + (None,) * (4 - len(r)) for r in rules]
+    types = sorted({p[0] for _, _, parts, _ in rules for p in parts})
+    tcol = {t: f"_t{i}" for i, t in enumerate(types)}
     placed = readings.join(
         sensors.where(F.col("zone_code").isNotNull())
         .select("sensor_id", "zone_code", "type"), "sensor_id")
     per_type = placed.select(
         "reading_id", "zone_code", "ts",
-        *[F.when(F.col("type") == t, F.col("value")).alias(t) for t in types])
-    day = F.date_trunc("hour", "ts")
+        *[F.when(F.col("type") == t, F.col("value")).alias(tcol[t])
+          for t in types])
+    hour = F.date_trunc("hour", "ts")
     order = ["ts", "reading_id"]
-    cur = running_last(per_type, ["zone_code"], day, order, types)
+    cur = running_last(per_type, ["zone_code"], hour, order,
+                       [tcol[t] for t in types])
+
+    def state(parts, zone) -> Column:
+        cond = all_of([_part_holds(F.col(f"{tcol[t]}_last"), op, v)
+                       for t, op, v in parts])
+        if zone is not None:
+            cond = cond & (F.col("zone_code") == zone)
+        return cond.cast("int")
+
+    names = [f"_r{i}" for i in range(len(rules))]
     states = cur.select(
         "reading_id", "zone_code", "ts",
-        *[all_of([_part_holds(F.col(f"{t}_last"), op, v)
-                  for t, op, v in parts]).cast("int").alias(code)
-          for code, _, parts in COMPOUND_RULES])
+        *[state(parts, zone).alias(n)
+          for n, (_, _, parts, zone) in zip(names, rules)])
     before = running_last(
         states.select("reading_id", "zone_code", "ts",
-                      *[F.col(c).alias(f"{c}_s")
-                        for c, _, _ in COMPOUND_RULES]),
-        ["zone_code"], day, order, [f"{c}_s" for c, _, _ in COMPOUND_RULES],
+                      *[F.col(n).alias(f"{n}_s") for n in names]),
+        ["zone_code"], hour, order, [f"{n}_s" for n in names],
         inclusive=False, suffix="_before")
     joined = states.join(before.select(
-        "reading_id", *[f"{c}_s_before" for c, _, _ in COMPOUND_RULES]),
-        "reading_id")
+        "reading_id", *[f"{n}_s_before" for n in names]), "reading_id")
     edges = F.array(*[
-        F.when((F.col(code) == 1)
-               & (F.coalesce(F.col(f"{code}_s_before"), F.lit(0)) == 0),
+        F.when((F.col(n) == 1)
+               & (F.coalesce(F.col(f"{n}_s_before"), F.lit(0)) == 0),
                F.struct(F.lit(code).alias("rule_code"),
                         F.lit(level).alias("level")))
-        for code, level, _ in COMPOUND_RULES])
+        for n, (code, level, _, _) in zip(names, rules)])
     return (joined.select("reading_id", "zone_code", "ts",
                           F.explode(F.filter(edges, lambda e: e.isNotNull()))
                           .alias("e"))
