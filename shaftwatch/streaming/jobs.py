@@ -94,7 +94,9 @@ def tier_candidates(readings: DataFrame, sensors: DataFrame) -> DataFrame:
                          "warning_threshold", "alarm_threshold",
                          "power_off_threshold")
     good = readings.where(F.col("quality") == 1)
-    j = good.join(F.broadcast(reg), "sensor_id")
+    # The registry grows with the deployment: no broadcast hint, Spark
+    # broadcasts it only when its measured size is under the threshold.
+    j = good.join(reg, "sensor_id")
     level = tier_level(F.col("value"), F.col("warning_threshold"),
                        F.col("alarm_threshold"), F.col("power_off_threshold"),
                        F.col("sensor_type"))
