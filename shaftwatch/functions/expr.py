@@ -87,13 +87,19 @@ def unit_of(sensor_type: Column) -> Column:
     return F.coalesce(literal_map(UNITS)[sensor_type], F.lit(""))
 
 
-def reaches(value: Column, threshold: Column, sensor_type: Column) -> Column:
+def reaches(value: Column, threshold: Column, sensor_type: Column,
+            direction: str = "type") -> Column:
     """True when ``value`` reaches the tier ``threshold``.
 
-    For WIND low values are dangerous, so its tiers are reached from above
-    (value <= tier); every other type is reached from below (value >= tier).
-    A null tier never matches (the expression is then false, not null).
+    With ``direction="type"`` WIND tiers are reached from above (low wind is
+    dangerous: value <= tier) and every other type from below (value >=
+    tier).  ``direction="ascending"`` compares every type with >=, as the
+    platform's own tier check does.  A null tier never matches (false).
     """
+    if direction == "ascending":
+        return F.coalesce(value >= threshold, F.lit(False))
+    if direction != "type":
+        raise ValueError("direction must be 'type' or 'ascending'")
     return F.coalesce(
         F.when(sensor_type == "WIND", value <= threshold)
         .otherwise(value >= threshold),
@@ -101,11 +107,15 @@ def reaches(value: Column, threshold: Column, sensor_type: Column) -> Column:
 
 
 def tier_level(value: Column, warning: Column, alarm: Column,
-               power_off: Column, sensor_type: Column) -> Column:
+               power_off: Column, sensor_type: Column,
+               direction: str = "type") -> Column:
     """Three-tier classification: EMERGENCY, ALERT, WARNING or null."""
-    return (F.when(reaches(value, power_off, sensor_type), F.lit("EMERGENCY"))
-            .when(reaches(value, alarm, sensor_type), F.lit("ALERT"))
-            .when(reaches(value, warning, sensor_type), F.lit("WARNING")))
+    return (F.when(reaches(value, power_off, sensor_type, direction),
+                   F.lit("EMERGENCY"))
+            .when(reaches(value, alarm, sensor_type, direction),
+                  F.lit("ALERT"))
+            .when(reaches(value, warning, sensor_type, direction),
+                  F.lit("WARNING")))
 
 
 def tier_threshold(level: Column, warning: Column, alarm: Column,
