@@ -190,16 +190,21 @@ FROM sensors s LEFT JOIN l ON s.sensor_id = l.sensor_id
 def zone_type_current(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Current value per (zone, type): newest reading of any such sensor.
 
-    Readings carry only their sensor id, so they are joined to the registry
-    (zone and type) and reduced with ``max_by``; a hot sensor is reduced on
-    each partition before the shuffle.
+    The newest reading of a zone and type is the newest of its sensors'
+    newest readings, so readings are first reduced to one row per sensor
+    (``max_by``, partial on every partition); only those rows meet the
+    registry, and a second ``max_by`` picks per zone and type.
     """
-    placed = readings.join(
+    order = F.struct("ts", "reading_id")
+    per_sensor = (readings.groupBy("sensor_id")
+                  .agg(F.max_by(F.struct("ts", "reading_id", "value"), order)
+                       .alias("r"))
+                  .select("sensor_id", "r.*"))
+    placed = per_sensor.join(
         sensors.where(F.col("zone_code").isNotNull())
         .select("sensor_id", "zone_code", "type"), "sensor_id")
     return (placed.groupBy("zone_code", "type")
-            .agg(F.max_by("value", F.struct("ts", "reading_id"))
-                 .alias("value")))
+            .agg(F.max_by("value", order).alias("value")))
 
 
 # Default warning levels used by the combined-risk early warning.

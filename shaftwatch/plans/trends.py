@@ -47,30 +47,42 @@ def trend_alerts(readings: DataFrame, sensors: DataFrame, rules: DataFrame,
         .distinct())
     max_span = active.agg(F.max("span")).first()[0] or 0
     start_all = F.to_timestamp(F.date_sub(end, int(max_span)))
-    typed = (readings.where((F.col("ts") >= start_all)
-                            & (F.col("ts") < F.to_timestamp(end)))
-             .join(placed.select("sensor_id", F.col("type").alias("sensor_type"),
-                                 "location"), "sensor_id"))
-    daily = typed.groupBy("sensor_type", "location",
-                          F.to_date("ts").alias("day")).agg(
-        (F.sum(F.col("value").cast("double")) / F.count(F.lit(1)))
-        .alias("day_avg"),
-        F.max(F.col("value").cast("double")).alias("day_max"))
-    thresholds = active.where(F.col("metric") == "OVER_THRESHOLD_COUNT").select(
-        "sensor_type", "thr").distinct()
-    over = (typed.join(F.broadcast(thresholds), "sensor_type")
-            .where(F.col("value") > F.col("thr"))
-            .groupBy("sensor_type", "location", "thr",
-                     F.to_date("ts").alias("day"))
-            .agg(F.count(F.lit(1)).cast("double").alias("day_over")))
+    # The few distinct count thresholds of the rules (configuration) become
+    # one counter column each, so one pass reduces the readings to one row
+    # per sensor-day before anything meets the registry.
+    thresholds = [r.thr for r in active.where(
+        F.col("metric") == "OVER_THRESHOLD_COUNT").select("thr").distinct()
+        .collect()]
+    value = F.col("value")
+    per_sensor_day = (readings.where((F.col("ts") >= start_all)
+                                     & (F.col("ts") < F.to_timestamp(end)))
+                      .groupBy("sensor_id", F.to_date("ts").alias("day"))
+                      .agg(F.sum(value.cast("double")).alias("s"),
+                           F.count(value).alias("n"),
+                           F.max(value.cast("double")).alias("mx"),
+                           *[F.count_if(value > F.lit(t)).alias(f"_o{i}")
+                             for i, t in enumerate(thresholds)]))
+    daily = (per_sensor_day.join(
+        placed.select("sensor_id", F.col("type").alias("sensor_type"),
+                      "location"), "sensor_id")
+        .groupBy("sensor_type", "location", "day")
+        .agg((F.sum("s") / F.sum("n")).alias("day_avg"),
+             F.max("mx").alias("day_max"),
+             *[F.sum(f"_o{i}").alias(f"_o{i}")
+               for i in range(len(thresholds))]))
     avg_max = (rule_locs.where(F.col("metric") != "OVER_THRESHOLD_COUNT")
                .join(daily, ["sensor_type", "location"])
                .withColumn("dv", F.when(F.col("metric") == "DAILY_MAX",
                                         F.col("day_max"))
                            .otherwise(F.col("day_avg"))))
+    over = F.lit(None).cast("double")
+    for i, t in enumerate(thresholds):
+        over = F.when(F.col("thr") == F.lit(t),
+                      F.col(f"_o{i}").cast("double")).otherwise(over)
+    # A day without any value above the threshold has no value.
     counts = (rule_locs.where(F.col("metric") == "OVER_THRESHOLD_COUNT")
-              .join(over, ["sensor_type", "location", "thr"])
-              .withColumn("dv", F.col("day_over")))
+              .join(daily, ["sensor_type", "location"])
+              .withColumn("dv", over).where(F.col("dv") > 0))
     cols = ["trend_rule_id", "rule_code", "sensor_type", "location",
             "trend_direction", "consecutive_periods", "L", "span", "severity",
             "day", "dv"]
