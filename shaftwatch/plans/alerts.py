@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shaftwatch.functions.expr import (CHANNELS, HANDLED_ALERT_STATUSES,
-                                       SENSOR_TYPES, all_of, fmt4, ts, unit_of)
+                                       all_of, fmt4, ts, unit_of)
 from shaftwatch.operators.ordering import global_position, top_rows
 from shaftwatch.sources.tables import load
 
