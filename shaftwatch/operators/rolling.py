@@ -33,10 +33,14 @@ def chunk_with_halo(df: DataFrame, keys: list[str], order: list[Column],
         bucket = F.date_trunc("hour", order[0])
     idx = sequence_index(df, keys, order, bucket, name="seq")
     chunk = F.floor(F.col("seq") / F.lit(chunk_rows))
-    own = idx.withColumn("_chunk", chunk).withColumn("_halo", F.lit(False))
-    copies = (idx.where(F.col("seq") % chunk_rows >= chunk_rows - halo)
-              .withColumn("_chunk", chunk + 1).withColumn("_halo", F.lit(True)))
-    return own.unionByName(copies)
+    # Each row is emitted once for its own chunk and, when it is among the
+    # last ``halo`` rows of that chunk, once more as a copy for the next one.
+    copies = F.when(F.col("seq") % chunk_rows >= chunk_rows - halo,
+                    F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    return (idx.withColumn("_copy", F.explode(copies))
+            .withColumn("_chunk", chunk + F.col("_copy"))
+            .withColumn("_halo", F.col("_copy") == 1)
+            .drop("_copy"))
 
 
 def last_rows(keys: list[str], rows: int) -> WindowSpec:

@@ -1,4 +1,3 @@
-
 from shaftwatch.plans import reports
 from tests.support import check_against_sql
 
