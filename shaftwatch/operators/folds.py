@@ -96,37 +96,51 @@ def cooldown_flags(df: DataFrame, keys: list[str], ts_col: str, id_col: str,
 
 
 def sustained_firings(df: DataFrame, keys: list[str], ts_col: str,
-                      id_col: str, holds_col: str, duration_col: str
-                      ) -> DataFrame:
+                      id_col: str, holds_col: str, duration_col: str,
+                      mode: str = "at_least") -> DataFrame:
     """Rows at which a condition has held for ``duration`` seconds.
 
     A run is a stretch of consecutive rows (per key, in (ts, id) order) whose
-    condition holds.  A row fires when the run so far has at least 2 rows and
-    its first ts is not after ts - duration; the run then restarts with the
-    next holding row.  Returns the firing rows with ``run_start``.
+    condition holds.  With ``mode="at_least"`` a row fires when the run so
+    far has at least 2 rows and its first ts is not after ts - duration.
+    ``mode="exact"`` keeps only the run's points of the last ``duration``
+    seconds and fires when at least 2 are kept and the oldest lies exactly at
+    ts - duration (the platform's own behaviour).  Either way the run then
+    restarts with the next holding row.  Returns the firing rows with
+    ``run_start`` (first ts of the run since its last restart).
     """
-    day = F.date_trunc("hour", F.col(ts_col))
+    if mode not in ("at_least", "exact"):
+        raise ValueError("mode must be 'at_least' or 'exact'")
+    hour = F.date_trunc("hour", F.col(ts_col))
     marked = df.withColumn("_brk", F.when(~F.col(holds_col), F.col(id_col)))
-    runs = running_last(marked, keys, day, [ts_col, id_col], ["_brk"],
+    runs = running_last(marked, keys, hour, [ts_col, id_col], ["_brk"],
                         suffix="_run")
     holding = runs.where(F.col(holds_col)).drop("_brk")
     out_schema = T.StructType(
         list(holding.schema.fields)
         + [T.StructField("run_start", T.TimestampType())])
     dur_idx = holding.columns.index(duration_col)
+    exact = mode == "exact"
 
     def step(state, t, i, pdf):
-        start, count = state
+        start, count, kept = state
         if start is None:
-            start, count = t, 1
+            start, count, kept = t, 1, [t]
         else:
             count += 1
+            kept = kept + [t]
         dur_us = float(pdf.iat[i, dur_idx]) * 1_000_000
-        if count >= 2 and start <= t - dur_us:
-            return (None, 0), True, pd.Timestamp(int(start), unit="us",
-                                                  tz="UTC")
-        return (start, count), False, None
+        if exact:
+            kept = [k for k in kept if k >= t - dur_us]
+            fires = len(kept) >= 2 and kept[0] == t - dur_us
+        else:
+            kept = []
+            fires = count >= 2 and start <= t - dur_us
+        if fires:
+            return (None, 0, []), True, pd.Timestamp(int(start), unit="us",
+                                                      tz="UTC")
+        return (start, count, kept), False, None
 
     scanned = _segment_scan(holding, [*keys, "_brk_run"], ts_col, id_col,
-                            step, lambda: (None, 0), out_schema)
+                            step, lambda: (None, 0, []), out_schema)
     return scanned.drop("_brk_run")

@@ -112,20 +112,35 @@ FROM alerts
 
 
 def alert_trend_24h(spark: SparkSession, base_dir: str,
-                    as_of: str = "2025-11-02 12:00:00") -> DataFrame:
+                    as_of: str = "2025-11-02 12:00:00",
+                    edges: str = "half_open") -> DataFrame:
     """24 hourly buckets before ``as_of``: total and per type, zero filled.
 
     One scan counts every bucket and type at once; a fixed 24-row spine
-    (broadcast, its size is a constant) supplies the empty hours.
+    (broadcast, its size is a constant) supplies the empty hours.  Buckets
+    are half-open; ``edges="closed"`` counts an alert lying exactly on an
+    hour boundary in both neighbouring buckets, as closed ranges do.
     """
+    if edges not in ("half_open", "closed"):
+        raise ValueError("edges must be 'half_open' or 'closed'")
     end = ts(as_of)
     start = end - F.expr("INTERVAL 24 HOURS")
     alerts = load(spark, base_dir, "alerts", ["sensor_type", "first_alert_time"])
-    bucket = F.floor((F.unix_micros("first_alert_time") - F.unix_micros(start))
-                     / F.lit(3600 * 1_000_000)).cast("int")
-    counts = (alerts.where((F.col("first_alert_time") >= start)
-                           & (F.col("first_alert_time") < end))
-              .groupBy(bucket.alias("bucket"))
+    hour_us = 3600 * 1_000_000
+    offset = F.unix_micros("first_alert_time") - F.unix_micros(start)
+    bucket = F.floor(offset / F.lit(hour_us)).cast("int")
+    in_range = ((F.col("first_alert_time") >= start)
+                & (F.col("first_alert_time") < end))
+    if edges == "closed":
+        in_range = ((F.col("first_alert_time") >= start)
+                    & (F.col("first_alert_time") <= end))
+        on_edge = (offset % F.lit(hour_us) == 0) & (bucket >= 1)
+        bucket = F.explode(F.when(on_edge, F.array(bucket, bucket - 1))
+                           .otherwise(F.array(bucket)))
+    counts = (alerts.where(in_range)
+              .select("sensor_type", bucket.alias("bucket"))
+              .where(F.col("bucket") < 24)
+              .groupBy("bucket")
               .agg(F.count(F.lit(1)).alias("total"),
                    *[F.count_if(F.col("sensor_type") == t).alias(t.lower())
                      for t in ("GAS", "CO", "DUST", "TEMPERATURE", "WIND")]))

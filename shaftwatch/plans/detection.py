@@ -111,7 +111,8 @@ def rule_cooldown_alerts(spark: SparkSession, base_dir: str,
                                            "ts", "level")
 
 
-def sustained_condition_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+def sustained_condition_runs(spark: SparkSession, base_dir: str,
+                             mode: str = "at_least") -> DataFrame:
     """Rules with a duration fire when the condition held for that long.
 
     Every reading of a sensor in a rule's scope takes part (a failing one
@@ -125,7 +126,7 @@ def sustained_condition_runs(spark: SparkSession, base_dir: str) -> DataFrame:
         "reading_id", "rule_id", "sensor_id", "ts", "level", "duration",
         "holds")
     fired = sustained_firings(scoped, ["sensor_id", "rule_id"], "ts",
-                              "reading_id", "holds", "duration")
+                              "reading_id", "holds", "duration", mode)
     return fired.select("reading_id", "rule_id", "sensor_id", "ts",
                         "run_start", "level")
 

@@ -60,3 +60,17 @@ def test_response_quantiles_within_rank_error(spark, sf_dir):
             est = got[level][idx]
             ranks = [i + 1 for i, v in enumerate(ds) if abs(v - est) <= 0.01 * max(abs(v), 1e-9)]
             assert any(abs(r - exact_rank) <= max(1, 0.01 * n) for r in ranks), (level, q)
+
+
+def test_alert_trend_closed_edges(spark, sf_dir):
+    half = {r.bucket: r.total for r in A.alert_trend_24h(spark, sf_dir).collect()}
+    closed = {r.bucket: r.total for r in A.alert_trend_24h(spark, sf_dir, edges="closed").collect()}
+    con = duck(sf_dir)
+    on_edges = con.execute("""SELECT count(*) FROM alerts
+        WHERE first_alert_time > TIMESTAMPTZ '2025-11-01 12:00:00+00'
+          AND first_alert_time <= TIMESTAMPTZ '2025-11-02 12:00:00+00'
+          AND epoch_us(first_alert_time) % 3600000000 = 0""").fetchone()[0]
+    at_end = con.execute("""SELECT count(*) FROM alerts
+        WHERE first_alert_time = TIMESTAMPTZ '2025-11-02 12:00:00+00'""").fetchone()[0]
+    assert sum(closed.values()) == sum(half.values()) + on_edges
+    assert len(closed) == 24 and sum(closed.values()) >= sum(half.values()) + at_end

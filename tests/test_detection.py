@@ -117,3 +117,21 @@ def test_sustained_runs_match_brute_force(spark, folder):
     want = _sustained_brute(base)
     assert_same_rows(got, want)
     assert len(want) > 0
+
+
+def test_sustained_exact_mode_hand_built(spark):
+    from shaftwatch.operators.folds import sustained_firings
+    rows = spark.createDataFrame([
+        ("s", 1, "2025-09-01 00:00:00", True), ("s", 2, "2025-09-01 00:00:07", True),
+        ("s", 3, "2025-09-01 00:00:12", True),   # at_least fires (start 0 <= 2)
+        ("s", 4, "2025-09-01 00:00:20", True), ("s", 5, "2025-09-01 00:00:30", True),
+        ("t", 6, "2025-09-01 00:00:00", True), ("t", 7, "2025-09-01 00:00:10", True)],
+        "sensor_id string, reading_id long, ts string, holds boolean"
+    ).selectExpr("sensor_id", "reading_id", "to_timestamp(ts) AS ts", "holds",
+                 "10 AS duration")
+    at_least = sorted(r.reading_id for r in sustained_firings(
+        rows, ["sensor_id"], "ts", "reading_id", "holds", "duration").collect())
+    exact = sorted(r.reading_id for r in sustained_firings(
+        rows, ["sensor_id"], "ts", "reading_id", "holds", "duration", mode="exact").collect())
+    assert at_least == [3, 5, 7]
+    assert exact == [5, 7]
