@@ -151,5 +151,57 @@ def read_feed(spark: SparkSession, source: str = "files", path: str | None = Non
     raise ValueError("source must be 'files' or 'kafka'")
 
 
-__all__ = ["rule_alert_rows", "history_statistics", "location_zone_map",
-           "register_sink", "run_sinks", "expression_rules", "read_feed"]
+# Order of rule kinds when rules are listed for evaluation.
+RULE_KIND_ORDER = ("COMPOUND", "TREND", "SINGLE_THRESHOLD")
+LEVEL_RANK = {"INFO": 0, "WARNING": 1, "ALERT": 2, "EMERGENCY": 3}
+
+
+def ordered_rule_definitions(definitions: DataFrame, sensor_type: str | None,
+                             zone_code: str | None,
+                             level_order: str = "severity") -> DataFrame:
+    """Enabled definitions that apply to a type and zone (NULL scopes match
+    anything), numbered COMPOUND, TREND, SINGLE_THRESHOLD and then by level
+    descending.  ``level_order="severity"`` ranks levels by severity;
+    ``"text"`` sorts the level names as text, as a plain ORDER BY on the
+    level column does (WARNING before INFO, EMERGENCY and ALERT)."""
+    from pyspark.sql import Window
+    d = definitions.where(F.col("enabled") == 1)
+    if sensor_type is not None:
+        d = d.where(F.col("sensor_type").isNull()
+                    | (F.col("sensor_type") == sensor_type))
+    if zone_code is not None:
+        d = d.where(F.col("zone_code").isNull()
+                    | (F.col("zone_code") == zone_code))
+    kind = F.coalesce(F.create_map(*[x for i, k in enumerate(RULE_KIND_ORDER)
+                                     for x in (F.lit(k), F.lit(i))])[
+        F.col("rule_type")], F.lit(len(RULE_KIND_ORDER)))
+    if level_order == "severity":
+        level = F.coalesce(F.create_map(*[x for k, v in LEVEL_RANK.items()
+                                          for x in (F.lit(k), F.lit(v))])[
+            F.col("level")], F.lit(-1)).desc()
+    elif level_order == "text":
+        level = F.col("level").desc()
+    else:
+        raise ValueError("level_order must be 'severity' or 'text'")
+    # Rule definitions are configuration: a single ordered window is fine.
+    w = Window.orderBy(kind, level, F.col("rule_code"), F.col("version").desc())
+    return d.withColumn("position", F.row_number().over(w))
+
+
+def zone_monitor_tree(latest: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Nested monitor view: one row per zone with its sensors (id, type,
+    value, level) as an array and per-level counts; sensors without a zone
+    are left out here and counted only in mine-wide totals."""
+    from shaftwatch.functions.expr import tier_level
+    j = sensors.join(latest.select("sensor_id", "value", "ts"), "sensor_id",
+                     "left")
+    level = tier_level(F.col("value"), F.col("warning_threshold"),
+                       F.col("alarm_threshold"), F.col("power_off_threshold"),
+                       F.col("type"))
+    placed = j.withColumn("level", level).where(F.col("zone_code").isNotNull())
+    return placed.groupBy("zone_code").agg(
+        F.array_sort(F.collect_list(F.struct(
+            "sensor_id", "type", "value", "ts", "level"))).alias("sensors"),
+        F.count_if(F.col("level") == "EMERGENCY").alias("emergency"),
+        F.count_if(F.col("level") == "ALERT").alias("alert"),
+        F.count_if(F.col("level") == "WARNING").alias("warning"))

@@ -53,3 +53,26 @@ def test_sinks_and_expression_rules(spark, sf_dir):
     assert hits.count() == readings.where("value > 100 OR value < 0").count()
     with pytest.raises(ValueError):
         extras.expression_rules(readings, [("BAD", "INFO", "no_such_column > 1")])
+
+
+def test_ordered_rule_definitions(spark, sf_dir):
+    d = load(spark, sf_dir, "rule_definitions")
+    sev = [(r.rule_type, r.level) for r in extras.ordered_rule_definitions(
+        d, "GAS", None).orderBy("position").collect()]
+    kinds = [k for k, _ in sev]
+    assert kinds == sorted(kinds, key=extras.RULE_KIND_ORDER.index)
+    txt = [r.level for r in extras.ordered_rule_definitions(
+        d, "GAS", None, level_order="text").orderBy("position").collect()
+           if r.rule_type == "SINGLE_THRESHOLD"]
+    assert txt == sorted(txt, reverse=True)
+
+
+def test_zone_monitor_tree(spark, sf_dir):
+    from shaftwatch.plans import history, monitor
+    latest = history.latest_rows(load(spark, sf_dir, "readings",
+                                      ["sensor_id", "reading_id", "ts", "value"]))
+    tree = extras.zone_monitor_tree(latest, load(spark, sf_dir, "sensors"))
+    flat = {r.zone_code: r for r in monitor.zone_rollup(spark, sf_dir).collect()}
+    for r in tree.collect():
+        assert len(r.sensors) == flat[r.zone_code].sensors
+        assert r.emergency == flat[r.zone_code].emergency
