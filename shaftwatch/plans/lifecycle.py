@@ -28,9 +28,14 @@ LIFECYCLE_STEPS = (
 
 def applied_steps(actions: DataFrame) -> DataFrame:
     """Per alert_no, the applied action of each step (struct or null)."""
+    # Log order is (created_at, action_id); repeated rows that share both
+    # are ordered by operator and recovery time so the order is total.
     acts = actions.select(
         "alert_no", "action_type",
-        F.struct("created_at", "action_id").alias("k"),
+        F.struct("created_at", "action_id",
+                 F.coalesce("operator", F.lit("")).alias("o"),
+                 F.coalesce("recovery_time", "created_at").alias("r"))
+        .alias("k"),
         F.struct("created_at", "action_id", "operator", "recovery_time")
         .alias("a"))
     result, after = None, None
@@ -96,3 +101,44 @@ def alert_lifecycle_fold(spark: SparkSession, base_dir: str) -> DataFrame:
         load(spark, base_dir, "alert_actions",
              ["action_id", "alert_no", "action_type", "operator",
               "recovery_time", "created_at"]))
+
+
+ALERT_LIFECYCLE_FOLD_SQL = """
+WITH a AS (
+  SELECT alert_no, action_type, operator, recovery_time, created_at,
+         {'t': created_at, 'i': action_id, 'o': coalesce(operator, ''),
+          'r': coalesce(recovery_time, created_at)} AS k
+  FROM alert_actions
+), c1 AS (
+  SELECT alert_no, min(k) AS k, arg_min({'v': operator}, k).v AS op, arg_min(created_at, k) AS at
+  FROM a WHERE action_type IN ('CONFIRM', 'ACKNOWLEDGE') GROUP BY alert_no
+), c2 AS (
+  SELECT a.alert_no, min(a.k) AS k, arg_min({'v': a.operator}, a.k).v AS op, arg_min(a.created_at, a.k) AS at
+  FROM a JOIN c1 ON a.alert_no = c1.alert_no AND a.k > c1.k
+  WHERE a.action_type = 'PROCESS' GROUP BY a.alert_no
+), c3 AS (
+  SELECT a.alert_no, min(a.k) AS k,
+         arg_min(coalesce(a.recovery_time, a.created_at), a.k) AS at
+  FROM a JOIN c2 ON a.alert_no = c2.alert_no AND a.k > c2.k
+  WHERE a.action_type = 'RECOVER' GROUP BY a.alert_no
+), c4 AS (
+  SELECT a.alert_no, min(a.k) AS k, arg_min({'v': a.operator}, a.k).v AS op, arg_min(a.created_at, a.k) AS at
+  FROM a JOIN c3 ON a.alert_no = c3.alert_no AND a.k > c3.k
+  WHERE a.action_type = 'CLOSE' GROUP BY a.alert_no
+), n AS (
+  SELECT alert_no, count(*) FILTER (WHERE action_type <> 'ESCALATE') AS acts
+  FROM alert_actions GROUP BY alert_no
+)
+SELECT al.alert_no,
+       CASE WHEN c4.k IS NOT NULL THEN 6 WHEN c3.k IS NOT NULL THEN 5
+            WHEN c2.k IS NOT NULL THEN 1 WHEN c1.k IS NOT NULL THEN 4 ELSE 0 END AS status,
+       c1.op AS confirmed_by, c1.at AS confirmed_at, c2.op AS processing_by, c2.at AS processing_at,
+       c3.at AS recovered_at, c4.op AS closed_by, c4.at AS closed_at,
+       CAST((c1.k IS NOT NULL)::INT + (c2.k IS NOT NULL)::INT + (c3.k IS NOT NULL)::INT
+            + (c4.k IS NOT NULL)::INT AS BIGINT) AS applied_count,
+       CAST(coalesce(n.acts, 0) - ((c1.k IS NOT NULL)::INT + (c2.k IS NOT NULL)::INT
+            + (c3.k IS NOT NULL)::INT + (c4.k IS NOT NULL)::INT) AS BIGINT) AS rejected_count
+FROM alerts al LEFT JOIN c1 ON al.alert_no = c1.alert_no LEFT JOIN c2 ON al.alert_no = c2.alert_no
+     LEFT JOIN c3 ON al.alert_no = c3.alert_no LEFT JOIN c4 ON al.alert_no = c4.alert_no
+     LEFT JOIN n ON al.alert_no = n.alert_no
+"""

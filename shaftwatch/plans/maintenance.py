@@ -250,3 +250,26 @@ def import_sensors(sheet: DataFrame, existing: DataFrame) -> DataFrame:
             "sampling_interval"),
         F.coalesce(F.col("status"), F.lit(1)).alias("status"),
         reason.alias("skip_reason"), reason.isNull().alias("accepted"))
+
+
+MAINTENANCE_HISTORY_SQL = """
+SELECT sensor_id, order_no, fault_type, fault_level, fault_time, resolution_time, assignee,
+       epoch_us(resolution_time - fault_time) / 3.6e9 AS repair_hours,
+       row_number() OVER (PARTITION BY sensor_id ORDER BY resolution_time DESC, order_id DESC) AS seq,
+       sum(epoch_us(resolution_time - fault_time) / 3.6e9) OVER (PARTITION BY sensor_id) AS total_repair_hours
+FROM fault_orders WHERE status IN (2, 3) AND resolution_time IS NOT NULL
+"""
+
+OPERATION_AUDIT_SQL = """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY created_at DESC, action_id DESC) AS position,
+         action_id, operator AS username, action_type AS operation_type,
+         'ALERT' AS operation_module, alert_no,
+         CASE WHEN length(measures) > 2000 THEN substr(measures, 1, 2000) || '...'
+              ELSE measures END AS new_value,
+         created_at
+  FROM alert_actions
+  WHERE created_at >= TIMESTAMPTZ '2025-09-01 00:00:00+00'
+    AND created_at <= TIMESTAMPTZ '2025-11-03 00:00:00+00')
+WHERE position <= 20
+"""

@@ -64,3 +64,17 @@ def test_rejected_actions_cover_unknown_alerts(spark):
 def test_trend_check_matches_sql(spark, folder):
     base = os.path.join(data_root(), folder)
     check_against_sql(TR.trend_check(spark, base), base, TR.TREND_CHECK_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_lifecycle_fold_matches_sql(spark, folder):
+    base = os.path.join(data_root(), folder)
+    check_against_sql(LC.alert_lifecycle_fold(spark, base), base, LC.ALERT_LIFECYCLE_FOLD_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_maintenance_queries_match_sql(spark, folder):
+    from shaftwatch.plans import maintenance as M
+    base = os.path.join(data_root(), folder)
+    check_against_sql(M.maintenance_history(spark, base), base, M.MAINTENANCE_HISTORY_SQL)
+    check_against_sql(M.operation_audit(spark, base), base, M.OPERATION_AUDIT_SQL)
