@@ -13,3 +13,13 @@ def test_stream_cleaning_equals_batch(spark, sf_dir):
     got = spark_rows(spark.read.parquet(os.path.join(out, "cleaned")).drop("batch_id"))
     want = spark_rows(cleaning.clean_and_store_readings(spark, sf_dir))
     assert_same_rows(got, want, tol=1e-9)
+
+
+def test_stream_rule_engine_equals_batch(spark, sf_dir):
+    from shaftwatch.streaming import rules as SR
+    out = tempfile.mkdtemp(prefix="rules-stream-")
+    SR.rule_engine_stream_job(spark, table_path(sf_dir, "readings"),
+                              table_path(sf_dir, "sensors"), out)
+    got = spark_rows(spark.read.parquet(os.path.join(out, "rule_hits")).drop("batch_id"))
+    want = spark_rows(cleaning.rule_engine_alerts(spark, sf_dir))
+    assert_same_rows(got, want)
