@@ -88,3 +88,39 @@ SELECT run_id, alert_id, blocked, coalesce(status IN (1, 2, 3, 4), false) AS ran
        CAST(coalesce(retry_count, 0) + 1 AS INT) AS attempts
 FROM c
 """
+
+
+def plan_actions(fired: DataFrame, catalogue: DataFrame, sensors: DataFrame,
+                 devices: DataFrame | None = None) -> DataFrame:
+    """Field actions to run for fired rules.
+
+    ``fired``: (alert_no, rule_def_id, sensor_id); ``catalogue``: the enabled
+    actions of each rule (rule_def_id, action_code, action_type,
+    execution_mode, execution_order, priority, target_zone or null).  The
+    target is the action's own zone, else the zone of the alert's sensor.
+    Actions are numbered in execution order per alert, with SERIAL and
+    PARALLEL actions in separate groups.  With a device table (device_type,
+    zone_code, enabled) each step carries the number of enabled devices of
+    its type in the target zone, and a step without any is marked NO_DEVICE.
+    """
+    zone = sensors.select("sensor_id", F.col("zone_code").alias("sensor_zone"))
+    plan = (fired.join(catalogue, "rule_def_id")
+            .join(zone, "sensor_id", "left")
+            .withColumn("target_zone",
+                        F.coalesce("target_zone", "sensor_zone")))
+    w = Window.partitionBy("alert_no", "execution_mode").orderBy(
+        F.col("execution_order").asc_nulls_last(), "action_code")
+    plan = plan.withColumn("step", F.row_number().over(w))
+    if devices is not None:
+        counts = (devices.where(F.col("enabled") == 1)
+                  .groupBy(F.col("device_type").alias("action_type"),
+                           F.col("zone_code").alias("target_zone"))
+                  .agg(F.count(F.lit(1)).alias("devices")))
+        plan = plan.join(counts, ["action_type", "target_zone"], "left")
+    else:
+        plan = plan.withColumn("devices", F.lit(None).cast("bigint"))
+    status = F.when(F.col("devices").isNull() & F.lit(devices is not None),
+                    F.lit("NO_DEVICE")).otherwise(F.lit("READY"))
+    return plan.select("alert_no", "rule_def_id", "execution_mode", "step",
+                       "action_code", "action_type", "priority", "target_zone",
+                       "devices", status.alias("plan_status"))

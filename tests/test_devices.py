@@ -83,3 +83,24 @@ def test_device_shadow_matches_brute_force(spark, folder):
     base = os.path.join(data_root(), folder)
     got = spark_rows(D.device_shadow_sync(spark, base))
     assert_same_rows(got, _shadow_brute_force(base))
+
+
+def test_plan_actions_orders_and_targets(spark):
+    from shaftwatch.plans.linkage import plan_actions
+    # Made-up rules, actions, sensors and devices for the test.
+    fired = spark.createDataFrame([("A1", 7, "s1"), ("A2", 7, "s2")],
+                                  "alert_no string, rule_def_id long, sensor_id string")
+    cat = spark.createDataFrame([
+        (7, "FAN", "VENT", "SERIAL", 2, 1, None), (7, "ALARM", "SOUND", "SERIAL", 1, 2, None),
+        (7, "CUT", "POWER", "PARALLEL", 1, 3, "Z9")],
+        "rule_def_id long, action_code string, action_type string, execution_mode string, "
+        "execution_order int, priority int, target_zone string")
+    sensors = spark.createDataFrame([("s1", "Z1"), ("s2", None)], "sensor_id string, zone_code string")
+    devices = spark.createDataFrame([("VENT", "Z1", 1), ("SOUND", "Z1", 1), ("POWER", "Z9", 0)],
+                                    "device_type string, zone_code string, enabled int")
+    got = {(r.alert_no, r.action_code): (r.step, r.target_zone, r.plan_status)
+           for r in plan_actions(fired, cat, sensors, devices).collect()}
+    assert got[("A1", "ALARM")] == (1, "Z1", "READY")
+    assert got[("A1", "FAN")] == (2, "Z1", "READY")
+    assert got[("A1", "CUT")] == (1, "Z9", "NO_DEVICE")
+    assert got[("A2", "FAN")] == (2, None, "NO_DEVICE")
