@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shaftwatch.functions.expr import (CHANNELS, HANDLED_ALERT_STATUSES,
                                        all_of, fmt4, ts, unit_of)
+from shaftwatch.operators.combine import with_row
 from shaftwatch.operators.ordering import global_position, top_rows
 from shaftwatch.sources.tables import load
 
@@ -220,7 +221,7 @@ def dashboard_overview_rates(spark: SparkSession, base_dir: str,
         return F.when(F.col(den) == 0, F.lit(0.0)).otherwise(
             (ratio * 100).cast("double"))
 
-    return (s.join(a, how="cross")
+    return (with_row(s, a)
             .select("total", "online", "offline", "fault",
                     pct("online", "total").alias("online_rate"),
                     "today_total", "today_handled",
@@ -280,7 +281,7 @@ def alert_page(spark: SparkSession, base_dir: str, page: int = 1,
                    "first_alert_time"])
     rows = top_rows(alerts, newest_first(), size, skip=(page - 1) * size)
     total = alerts.agg(F.count(F.lit(1)).alias("total"))
-    return (rows.join(total, how="cross")
+    return (with_row(rows, total)
             .select("position", "alert_no", "sensor_id", "level",
                     F.col("status").cast("int").alias("status"),
                     "first_alert_time", "total"))

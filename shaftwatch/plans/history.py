@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shaftwatch.functions.expr import day, mean4, round4, sql_mean4, ts
+from shaftwatch.operators.combine import with_row
 from shaftwatch.operators.ordering import first_n_per_key
 from shaftwatch.operators.sequence import exact_group_median
 from shaftwatch.sources.tables import load
@@ -154,7 +155,7 @@ def history_overview(spark: SparkSession, base_dir: str,
     if sensor_type is not None:
         a = a.where(F.col("sensor_type") == sensor_type)
     counts = a.agg(F.count(F.lit(1)).alias("alert_count"))
-    return stats.join(counts, how="cross")
+    return with_row(stats, counts)
 
 
 HISTORY_OVERVIEW_SQL = f"""

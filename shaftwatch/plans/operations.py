@@ -41,10 +41,12 @@ def delay_alarm_changes(delays: DataFrame, raise_ms: int = 5000,
     sig = (F.when(F.col("delay_ms") > raise_ms, F.lit(1))
            .when(F.col("delay_ms") <= clear_ms, F.lit(0)))
     marked = delays.withColumn("_sig", sig)
-    hour = F.date_trunc("hour", "ingest_ts")
+    # One sequence for the whole feed: minute chunks keep each window task
+    # to a minute of messages; the carried summary has one row per minute.
+    minute = F.date_trunc("minute", "ingest_ts")
     order = ["ingest_ts", "msg_offset"]
-    after = running_last(marked, [], hour, order, ["_sig"], suffix="_after")
-    both = running_last(after, [], hour, order, ["_sig"], inclusive=False,
+    after = running_last(marked, [], minute, order, ["_sig"], suffix="_after")
+    both = running_last(after, [], minute, order, ["_sig"], inclusive=False,
                         suffix="_before")
     now = F.coalesce(F.col("_sig_after"), F.lit(0))
     before = F.coalesce(F.col("_sig_before"), F.lit(0))

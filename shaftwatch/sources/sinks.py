@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shaftwatch.operators.combine import with_row
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """One CSV file with a header in the new folder ``path``.
@@ -53,8 +55,8 @@ def append_report_record(spark: SparkSession, path: str, report_no: str,
         "source string, status int").withColumn("recorded_at",
                                                  F.current_timestamp())
     if totals is not None:
-        row = row.join(totals.select(F.to_json(F.struct("*")).alias("totals")),
-                       how="cross")
+        row = with_row(row, totals.select(
+            F.to_json(F.struct("*")).alias("totals")))
     else:
         row = row.withColumn("totals", F.lit(None).cast("string"))
     row.write.mode("append").parquet(path)
