@@ -1,17 +1,17 @@
 """Greedy, order-dependent folds: cooldown suppression and sustained runs.
 
-Both are sequential per key, but each has points where its state provably
-resets, and those split a key's sequence into independent segments:
-
-* cooldown - a candidate whose predecessor (same key) is at least the
-  cooldown earlier is always emitted, whatever happened before it;
-* sustained runs - a reading whose condition does not hold ends the run.
-
-The reset points are found with chunked window scans (``operators.scan``), so
-no key is scanned by a single task.  Rows are then hash-partitioned by
-segment (a hot key's segments spread over all tasks), sorted, and folded by
-one Arrow-batched ``mapInPandas`` pass per partition that carries its small
-state across batches - no per-group call, no group held in memory.
+Both are sequential per key.  They are made parallel in two ways:
+
+* cooldown - split into time chunks; each chunk's effect is summarised for
+  every state it can be entered in, a walk over the small summaries fixes the
+  actual entry of each chunk, and each chunk is then marked independently
+  (see ``cooldown_flags``);
+* sustained runs - a reading whose condition does not hold ends the run, so
+  runs are independent segments; the break points are found with chunked
+  window scans (``operators.scan``), segments are hash-partitioned (a hot
+  key's segments spread over all tasks), sorted, and folded by one
+  Arrow-batched ``mapInPandas`` pass per partition that carries its small
+  state across batches.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shaftwatch.operators.scan import previous_row, running_last
+from shaftwatch.operators.scan import running_last
 
 
 def _segment_scan(df: DataFrame, group_cols: list[str], ts_col: str,
@@ -71,28 +71,129 @@ def cooldown_flags(df: DataFrame, keys: list[str], ts_col: str, id_col: str,
     A row is emitted when no row of its key was emitted before, or the last
     emitted one is at least ``seconds`` older; suppressed rows do not reset
     the clock.  Rows are taken in (ts, id) order.
+
+    Exact and split into time chunks (minutes, or hours for cooldowns over a
+    minute), so neither a key nor a long burst is folded by one task:
+
+    1. per chunk, for every way the chunk can be entered - free, or with the
+       clock still running into its first ``seconds`` - the chain of
+       emissions is fixed, so the clock value on leaving the chunk is
+       computed for each entry (a small summary per chunk);
+    2. per key, a walk over the chunk summaries in time order finds how each
+       chunk is actually entered (one small row per chunk);
+    3. per chunk, the emitted chain from that entry is marked.
     """
     gap_us = int(round(seconds * 1_000_000))
-    day = F.date_trunc("hour", F.col(ts_col))
-    prev = previous_row(df, keys, day, [ts_col, id_col], [ts_col])
-    reset = (F.col(f"prev_{ts_col}").isNull()
-             | ((F.unix_micros(ts_col) - F.unix_micros(f"prev_{ts_col}"))
-                >= gap_us))
-    marked = prev.withColumn("_reset", F.when(reset, F.col(id_col)))
-    seg = running_last(marked, keys, day, [ts_col, id_col], ["_reset"],
-                       suffix="_seg")
-    seg = seg.drop(f"prev_{ts_col}", "_reset")
+    unit = "minute" if seconds <= 60 else "hour"
+
+    # Helpers are defined here so that executors receive them by value and
+    # need only numpy and pandas.  Rows arrive sorted by group; each Arrow
+    # batch is cut into group ranges with numpy, and the last (possibly
+    # incomplete) group is carried into the next batch.
+    def _ranges(batches, group_cols):
+        carry = None
+        for pdf in batches:
+            if carry is not None and len(carry):
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            n = len(pdf)
+            change = np.zeros(n, dtype=bool)
+            change[0] = True
+            for c in group_cols:
+                v = pdf[c].to_numpy()
+                change[1:] |= v[1:] != v[:-1]
+            starts = np.flatnonzero(change)
+            carry = pdf.iloc[starts[-1]:].reset_index(drop=True)
+            if len(starts) > 1:
+                head = pdf.iloc[:starts[-1]].reset_index(drop=True)
+                yield head, starts[:-1], np.append(starts[1:-1], starts[-1])
+        if carry is not None and len(carry):
+            yield carry, np.array([0]), np.array([len(carry)])
+
+    def _micros_of(series: pd.Series) -> np.ndarray:
+        naive = pd.to_datetime(series, utc=True).dt.tz_convert(None)
+        return naive.to_numpy().astype("datetime64[us]").astype("int64")
+
+    part_keys = list(keys) if keys else ["_all"]
+    d = df.withColumn("_chunk", F.date_trunc(unit, F.col(ts_col)))
+    if not keys:
+        d = d.withColumn("_all", F.lit(0))
+    grp = [*part_keys, "_chunk"]
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def ordered(frame: DataFrame) -> DataFrame:
+        return (frame.repartition(n_parts, *grp)
+                .sortWithinPartitions(*grp, ts_col, id_col))
+
+    key_fields = [d.schema[c] for c in grp]
+    summary_schema = T.StructType(key_fields + [
+        T.StructField("head", T.ArrayType(T.LongType())),
+        T.StructField("exits", T.ArrayType(T.LongType()))])
+
+    def summarize(batches):
+        for pdf, starts, ends in _ranges(batches, grp):
+            t = _micros_of(pdf[ts_col])
+            chunk_us = _micros_of(pdf["_chunk"])
+            heads, exits = [], []
+            for a, b in zip(starts, ends):
+                tt = t[a:b]
+                n = len(tt)
+                h = int(np.searchsorted(tt, chunk_us[a] + gap_us, side="left"))
+                nxt = np.searchsorted(tt, tt + gap_us, side="left")
+                last = np.empty(n, dtype="int64")
+                for i in range(n - 1, -1, -1):
+                    last[i] = i if nxt[i] >= n else last[nxt[i]]
+                heads.append(tt[:h].tolist())
+                exits.append([int(tt[last[j]] + gap_us) if j < n else -1
+                              for j in range(h + 1)])
+            out = pdf.iloc[starts][grp].reset_index(drop=True)
+            out["head"] = heads
+            out["exits"] = exits
+            yield out
+
+    summaries = ordered(d.select(*grp, ts_col, id_col)).mapInPandas(
+        summarize, summary_schema)
+    entry_schema = T.StructType(key_fields + [
+        T.StructField("_entry", T.LongType())])
+
+    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_chunk", kind="stable")
+        tau, entries = None, []
+        for head, exits in zip(pdf["head"], pdf["exits"]):
+            head = np.asarray(head if head is not None else [], dtype="int64")
+            j = 0 if tau is None else int(np.searchsorted(head, tau, "left"))
+            entries.append(j)
+            e = int(exits[j])
+            tau = tau if e == -1 else e
+        out = pdf[grp].copy()
+        out["_entry"] = entries
+        return out
+
+    entries = summaries.groupBy(*part_keys).applyInPandas(walk, entry_schema)
+    marked = d.join(entries, grp)
     out_schema = T.StructType(
-        list(seg.schema.fields) + [T.StructField(flag, T.BooleanType())])
-
-    def step(last, t, i, pdf):
-        if last is None or t - last >= gap_us:
-            return t, True, True
-        return last, True, False
-
-    scanned = _segment_scan(seg, [*keys, "_reset_seg"], ts_col, id_col, step,
-                            lambda: None, out_schema)
-    return scanned.drop("_reset_seg")
+        list(marked.schema.fields) + [T.StructField(flag, T.BooleanType())])
+
+    def mark(batches):
+        for pdf, starts, ends in _ranges(batches, grp):
+            t = _micros_of(pdf[ts_col])
+            entry = pdf["_entry"].to_numpy()
+            emitted = np.zeros(len(pdf), dtype=bool)
+            for a, b in zip(starts, ends):
+                tt = t[a:b]
+                nxt = np.searchsorted(tt, tt + gap_us, side="left")
+                i = int(entry[a])
+                while i < len(tt):
+                    emitted[a + i] = True
+                    i = int(nxt[i])
+            pdf = pdf.copy()
+            pdf[flag] = emitted
+            yield pdf
+
+    result = ordered(marked).mapInPandas(mark, out_schema)
+    drop = ["_chunk", "_entry"] + ([] if keys else ["_all"])
+    return result.drop(*drop)
 
 
 def sustained_firings(df: DataFrame, keys: list[str], ts_col: str,

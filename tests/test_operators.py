@@ -53,3 +53,34 @@ def test_running_last_and_previous_row(spark, seed):
                   | ~F.col("v_before").eqNullSafe(F.col("b"))
                   | ~F.col("prev_v").eqNullSafe(F.col("c")))
     assert bad.count() == 0 and j.count() == df.count()
+
+
+@pytest.mark.parametrize("seed,gap", [(5, 30.0), (6, 45.0), (7, 90.0)])
+def test_chunked_cooldown_equals_greedy(spark, seed, gap):
+    from shaftwatch.operators.folds import cooldown_flags
+    rnd = random.Random(seed)
+    rows, rid = [], 0
+    for key in ("hot", "a", "b"):
+        t = rnd.randint(0, 100)
+        for _ in range(400 if key == "hot" else 60):
+            t += rnd.choice([1, 3, 7, 7, 15, 29, 30, 31, 44, 61, 200])
+            rid += 1
+            rows.append((rid, key, t))
+    df = (spark.createDataFrame(rows, "id long, k string, sec long")
+          .withColumn("t", F.timestamp_seconds("sec")))
+    got = {r.id: r.emitted for r in cooldown_flags(df, ["k"], "t", "id", gap).collect()}
+    want, last = {}, {}
+    for rid, key, sec in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
+        ok = key not in last or sec - last[key] >= gap
+        if ok:
+            last[key] = sec
+        want[rid] = ok
+    assert got == want
+    glob = {r.id: r.emitted for r in cooldown_flags(df, [], "t", "id", gap).collect()}
+    want_g, last_g = {}, None
+    for rid, key, sec in sorted(rows, key=lambda r: (r[2], r[0])):
+        ok = last_g is None or sec - last_g >= gap
+        if ok:
+            last_g = sec
+        want_g[rid] = ok
+    assert glob == want_g
