@@ -64,32 +64,12 @@ def _segment_scan(df: DataFrame, group_cols: list[str], ts_col: str,
     return ordered.mapInPandas(scan, out_schema)
 
 
-def cooldown_flags(df: DataFrame, keys: list[str], ts_col: str, id_col: str,
-                   seconds: float, flag: str = "emitted") -> DataFrame:
-    """Add ``flag``: true when the row is emitted by a greedy cooldown.
-
-    A row is emitted when no row of its key was emitted before, or the last
-    emitted one is at least ``seconds`` older; suppressed rows do not reset
-    the clock.  Rows are taken in (ts, id) order.
-
-    Exact and split into time chunks (minutes, or hours for cooldowns over a
-    minute), so neither a key nor a long burst is folded by one task:
-
-    1. per chunk, for every way the chunk can be entered - free, or with the
-       clock still running into its first ``seconds`` - the chain of
-       emissions is fixed, so the clock value on leaving the chunk is
-       computed for each entry (a small summary per chunk);
-    2. per key, a walk over the chunk summaries in time order finds how each
-       chunk is actually entered (one small row per chunk);
-    3. per chunk, the emitted chain from that entry is marked.
+def _batch_helpers():
+    """Helpers for the chunked folds, created per call so that executors
+    receive them by value and need only numpy and pandas.  Rows arrive
+    sorted by group; each Arrow batch is cut into group ranges with numpy,
+    and the last (possibly incomplete) group is carried into the next batch.
     """
-    gap_us = int(round(seconds * 1_000_000))
-    unit = "minute" if seconds <= 60 else "hour"
-
-    # Helpers are defined here so that executors receive them by value and
-    # need only numpy and pandas.  Rows arrive sorted by group; each Arrow
-    # batch is cut into group ranges with numpy, and the last (possibly
-    # incomplete) group is carried into the next batch.
     def _ranges(batches, group_cols):
         carry = None
         for pdf in batches:
@@ -115,6 +95,33 @@ def cooldown_flags(df: DataFrame, keys: list[str], ts_col: str, id_col: str,
         naive = pd.to_datetime(series, utc=True).dt.tz_convert(None)
         return naive.to_numpy().astype("datetime64[us]").astype("int64")
 
+    return _ranges, _micros_of
+
+
+def cooldown_flags(df: DataFrame, keys: list[str], ts_col: str, id_col: str,
+                   seconds: float, flag: str = "emitted") -> DataFrame:
+    """Add ``flag``: true when the row is emitted by a greedy cooldown.
+
+    A row is emitted when no row of its key was emitted before, or the last
+    emitted one is at least ``seconds`` older; suppressed rows do not reset
+    the clock.  Rows are taken in (ts, id) order.
+
+    Exact and split into time chunks (minutes, or hours for cooldowns over a
+    minute), so neither a key nor a long burst is folded by one task:
+
+    1. per chunk, for every way the chunk can be entered - free, or with the
+       clock still running into its first ``seconds`` - the chain of
+       emissions is fixed, so the clock value on leaving the chunk is
+       computed for each entry (a small summary per chunk);
+    2. per key, a walk over the chunk summaries in time order finds how each
+       chunk is actually entered (one small row per chunk);
+    3. per chunk, the emitted chain from that entry is marked.
+    """
+    gap_us = int(round(seconds * 1_000_000))
+    unit = "minute" if seconds <= 60 else "hour"
+
+    _ranges, _micros_of = _batch_helpers()
+
     part_keys = list(keys) if keys else ["_all"]
     d = df.withColumn("_chunk", F.date_trunc(unit, F.col(ts_col)))
     if not keys:
@@ -198,7 +205,8 @@ def cooldown_flags(df: DataFrame, keys: list[str], ts_col: str, id_col: str,
 
 def sustained_firings(df: DataFrame, keys: list[str], ts_col: str,
                       id_col: str, holds_col: str, duration_col: str,
-                      mode: str = "at_least") -> DataFrame:
+                      mode: str = "at_least",
+                      max_duration_s: float = 3600.0) -> DataFrame:
     """Rows at which a condition has held for ``duration`` seconds.
 
     A run is a stretch of consecutive rows (per key, in (ts, id) order) whose
@@ -209,6 +217,12 @@ def sustained_firings(df: DataFrame, keys: list[str], ts_col: str,
     ts - duration (the platform's own behaviour).  Either way the run then
     restarts with the next holding row.  Returns the firing rows with
     ``run_start`` (first ts of the run since its last restart).
+
+    Runs end at failing readings (found by a chunked scan).  In the default
+    mode a run is further cut into time chunks at least ten times the longest
+    duration (``max_duration_s``) and folded exactly like the cooldown: per
+    chunk the exit state for every entry state, a walk over the summaries,
+    then per-chunk marking - so no run of a hot key is one task.
     """
     if mode not in ("at_least", "exact"):
         raise ValueError("mode must be 'at_least' or 'exact'")
@@ -217,6 +231,9 @@ def sustained_firings(df: DataFrame, keys: list[str], ts_col: str,
     runs = running_last(marked, keys, hour, [ts_col, id_col], ["_brk"],
                         suffix="_run")
     holding = runs.where(F.col(holds_col)).drop("_brk")
+    if mode == "at_least":
+        return _sustained_chunked(holding, keys, ts_col, id_col, duration_col,
+                                  max_duration_s)
     out_schema = T.StructType(
         list(holding.schema.fields)
         + [T.StructField("run_start", T.TimestampType())])
@@ -245,3 +262,149 @@ def sustained_firings(df: DataFrame, keys: list[str], ts_col: str,
     scanned = _segment_scan(holding, [*keys, "_brk_run"], ts_col, id_col,
                             step, lambda: (None, 0, []), out_schema)
     return scanned.drop("_brk_run")
+
+
+def _sustained_chunked(holding: DataFrame, keys: list[str], ts_col: str,
+                       id_col: str, duration_col: str,
+                       max_duration_s: float) -> DataFrame:
+    """Chunked exact fold of sustained runs (see ``sustained_firings``).
+
+    State between chunks is "free" (the next reading starts a run) or "run
+    started at s".  Exit codes in summaries: -2 keep the incoming state,
+    -1 free, otherwise the start time of the open run.
+    """
+    _ranges, _micros_of = _batch_helpers()
+    unit = "hour" if max_duration_s * 10 <= 3600 else "day"
+    # The first run of a key has no break before it: give it a sentinel id
+    # so that it groups and joins like the others.
+    d = (holding.withColumn("_brk_run", F.coalesce(
+            F.col("_brk_run"), F.lit(-(2 ** 63)).cast("long")))
+         .withColumn("_chunk", F.date_trunc(unit, F.col(ts_col))))
+    walk_keys = [*keys, "_brk_run"]
+    grp = [*walk_keys, "_chunk"]
+    n_parts = int(holding.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def ordered(frame: DataFrame) -> DataFrame:
+        return (frame.repartition(n_parts, *grp)
+                .sortWithinPartitions(*grp, ts_col, id_col))
+
+    def chain(t, d_us):
+        n = len(t)
+        fire = np.maximum(np.arange(n) + 1,
+                          np.searchsorted(t, t + d_us, side="left"))
+        exit_from = np.empty(n, dtype="int64")
+        for i in range(n - 1, -1, -1):
+            f = fire[i]
+            if f >= n:
+                exit_from[i] = t[i]
+            elif f + 1 >= n:
+                exit_from[i] = -1
+            else:
+                exit_from[i] = exit_from[f + 1]
+        return fire, exit_from
+
+    key_fields = [d.schema[c] for c in grp]
+    summary_schema = T.StructType(key_fields + [
+        T.StructField("head", T.ArrayType(T.LongType())),
+        T.StructField("exits", T.ArrayType(T.LongType())),
+        T.StructField("free_exit", T.LongType()),
+        T.StructField("d_us", T.LongType())])
+
+    def summarize(batches):
+        for pdf, starts, ends in _ranges(batches, grp):
+            t = _micros_of(pdf[ts_col])
+            chunk_us = _micros_of(pdf["_chunk"])
+            dur = pdf[duration_col].astype("float64").to_numpy()
+            heads, exits, frees, ds = [], [], [], []
+            for a, b in zip(starts, ends):
+                tt = t[a:b]
+                n = len(tt)
+                d_us = int(round(dur[a] * 1_000_000))
+                fire, exit_from = chain(tt, d_us)
+                h = int(np.searchsorted(tt, chunk_us[a] + d_us, side="left"))
+                codes = []
+                for j in range(h + 1):
+                    if j >= n:
+                        codes.append(-2)
+                    elif j + 1 >= n:
+                        codes.append(-1)
+                    else:
+                        codes.append(int(exit_from[j + 1]))
+                heads.append(tt[:h].tolist())
+                exits.append(codes)
+                frees.append(int(exit_from[0]))
+                ds.append(d_us)
+            out = pdf.iloc[starts][grp].reset_index(drop=True)
+            out["head"] = heads
+            out["exits"] = exits
+            out["free_exit"] = frees
+            out["d_us"] = ds
+            yield out
+
+    summaries = ordered(d.select(*grp, ts_col, id_col, duration_col)) \
+        .mapInPandas(summarize, summary_schema)
+    entry_schema = T.StructType(key_fields + [
+        T.StructField("_entry", T.LongType()),
+        T.StructField("_s_in", T.LongType())])
+
+    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_chunk", kind="stable")
+        s, entries, s_ins = None, [], []
+        for head, exits, free_exit, d_us in zip(
+                pdf["head"], pdf["exits"], pdf["free_exit"], pdf["d_us"]):
+            if s is None:
+                entries.append(-1)
+                s_ins.append(None)
+                e = int(free_exit)
+                s = None if e == -1 else e
+                continue
+            head = np.asarray(head if head is not None else [], dtype="int64")
+            j = int(np.searchsorted(head, s + int(d_us), "left"))
+            entries.append(j)
+            s_ins.append(s)
+            e = int(exits[j])
+            s = s if e == -2 else (None if e == -1 else e)
+        out = pdf[grp].copy()
+        out["_entry"] = entries
+        out["_s_in"] = pd.array(s_ins, dtype="Int64")
+        return out
+
+    entries = summaries.groupBy(*walk_keys).applyInPandas(walk, entry_schema)
+    joined = d.join(entries, grp)
+    out_schema = T.StructType(
+        [f for f in holding.schema.fields]
+        + [T.StructField("run_start", T.TimestampType())])
+    names = [f.name for f in out_schema.fields]
+
+    def mark(batches):
+        for pdf, starts, ends in _ranges(batches, grp):
+            t = _micros_of(pdf[ts_col])
+            dur = pdf[duration_col].astype("float64").to_numpy()
+            entry = pdf["_entry"].to_numpy()
+            s_in = pdf["_s_in"].to_numpy()
+            rows, run_start = [], []
+            for a, b in zip(starts, ends):
+                tt = t[a:b]
+                n = len(tt)
+                fire, _ = chain(tt, int(round(dur[a] * 1_000_000)))
+                j = int(entry[a])
+                if j == -1:
+                    i = 0
+                else:
+                    if j < n:
+                        rows.append(a + j)
+                        run_start.append(int(s_in[a]))
+                    i = j + 1
+                while i < n:
+                    f = int(fire[i])
+                    if f >= n:
+                        break
+                    rows.append(a + f)
+                    run_start.append(int(tt[i]))
+                    i = f + 1
+            out = pdf.iloc[rows].reset_index(drop=True)
+            out["run_start"] = pd.to_datetime(run_start, unit="us", utc=True)
+            yield out.reindex(columns=names)
+
+    return (ordered(joined).mapInPandas(mark, out_schema)
+            .drop("_brk_run"))

@@ -84,3 +84,35 @@ def test_chunked_cooldown_equals_greedy(spark, seed, gap):
             last_g = sec
         want_g[rid] = ok
     assert glob == want_g
+
+
+@pytest.mark.parametrize("seed,dur", [(8, 20), (9, 600), (10, 4000)])
+def test_chunked_sustained_equals_brute_force(spark, seed, dur):
+    from shaftwatch.operators.folds import sustained_firings
+    rnd = random.Random(seed)
+    rows, rid = [], 0
+    for key in ("hot", "a"):
+        t = rnd.randint(0, 100)
+        for _ in range(500 if key == "hot" else 80):
+            t += rnd.choice([1, 5, 9, 30, 120, 600, 1800])
+            rid += 1
+            rows.append((rid, key, t, rnd.random() > 0.08, dur))
+    df = (spark.createDataFrame(rows, "id long, k string, sec long, holds boolean, d int")
+          .withColumn("t", F.timestamp_seconds("sec")))
+    got = sorted((r.id, int(r.run_start.timestamp())) for r in sustained_firings(
+        df, ["k"], "t", "id", "holds", "d").collect())
+    want, state = [], {}
+    for rid, key, sec, holds, d in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
+        start, count = state.get(key, (None, 0))
+        if not holds:
+            state[key] = (None, 0)
+            continue
+        if start is None:
+            start, count = sec, 1
+        else:
+            count += 1
+        if count >= 2 and start <= sec - d:
+            want.append((rid, start))
+            start, count = None, 0
+        state[key] = (start, count)
+    assert got == sorted(want)
