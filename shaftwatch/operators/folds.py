@@ -348,10 +348,15 @@ def _sustained_chunked(holding: DataFrame, keys: list[str], ts_col: str,
         T.StructField("_s_in", T.LongType())])
 
     def walk(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_chunk", kind="stable")
-        s, entries, s_ins = None, [], []
-        for head, exits, free_exit, d_us in zip(
-                pdf["head"], pdf["exits"], pdf["free_exit"], pdf["d_us"]):
+        # One call per key; runs are independent, so the state is reset
+        # whenever the run changes.
+        pdf = pdf.sort_values(["_brk_run", "_chunk"], kind="stable")
+        s, entries, s_ins, run = None, [], [], object()
+        for r, head, exits, free_exit, d_us in zip(
+                pdf["_brk_run"], pdf["head"], pdf["exits"], pdf["free_exit"],
+                pdf["d_us"]):
+            if r != run:
+                s, run = None, r
             if s is None:
                 entries.append(-1)
                 s_ins.append(None)
@@ -369,7 +374,8 @@ def _sustained_chunked(holding: DataFrame, keys: list[str], ts_col: str,
         out["_s_in"] = pd.array(s_ins, dtype="Int64")
         return out
 
-    entries = summaries.groupBy(*walk_keys).applyInPandas(walk, entry_schema)
+    walk_by = list(keys) if keys else ["_brk_run"]
+    entries = summaries.groupBy(*walk_by).applyInPandas(walk, entry_schema)
     joined = d.join(entries, grp)
     out_schema = T.StructType(
         [f for f in holding.schema.fields]
