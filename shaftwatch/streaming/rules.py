@@ -1,10 +1,14 @@
-"""Streaming form of the reading-level rule engine.
+"""Streaming forms of the reading-level rule engine and of sustained runs.
 
-Each sensor keeps, in checkpointed state, its last 99 readings (time and
-exact decimal value) and its reading count.  A micro-batch's readings of a
-sensor are taken in (ts, reading_id) order and evaluated like the batch
-``cleaning.rule_engine``: banded rules on the sensor's tiers, rate rules over
-the state's readings plus the current one, and the highest-salience match.
+Rule engine: each sensor keeps, in checkpointed state, its last 99 readings
+(time and exact decimal value) and its reading count.  A micro-batch's
+readings of a sensor are taken in (ts, reading_id) order and evaluated like
+the batch ``cleaning.rule_engine``: banded rules on the sensor's tiers, rate
+rules over the state's readings plus the current one, and the
+highest-salience match.
+
+Sustained runs: each (sensor, rule) keeps the start of its open run; a
+failing reading or a firing clears it, as in ``detection``'s batch job.
 """
 
 from __future__ import annotations
@@ -131,3 +135,81 @@ def rule_engine_stream_job(spark: SparkSession, readings_path: str,
 
     run_available_now(rule_engine_stream(readings, sensors),
                       os.path.join(out_dir, "_checkpoint"), on_batch)
+
+
+SUSTAINED_SCHEMA = T.StructType([
+    T.StructField("reading_id", T.LongType()),
+    T.StructField("rule_id", T.LongType()),
+    T.StructField("sensor_id", T.StringType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("run_start", T.TimestampType()),
+    T.StructField("level", T.StringType()),
+])
+
+RUN_STATE_SCHEMA = T.StructType([T.StructField("start_us", T.LongType())])
+
+
+def _sustained_state():
+    def fn(key, pdfs, state):
+        pdf = pd.concat(list(pdfs), ignore_index=True)
+        if pdf.empty:
+            yield pd.DataFrame(columns=SUSTAINED_SCHEMA.fieldNames())
+            return
+        pdf = pdf.sort_values(["ts", "reading_id"], kind="stable")
+        start = state.get[0] if state.exists else None
+        naive = pd.to_datetime(pdf["ts"], utc=True).dt.tz_convert(None)
+        t_us = naive.to_numpy().astype("datetime64[us]").astype("int64")
+        fired, starts = [], []
+        for i, (holds, dur) in enumerate(zip(pdf["holds"], pdf["duration"])):
+            now = int(t_us[i])
+            if not holds:
+                start = None
+                continue
+            if start is None:
+                start = now
+                continue
+            if start <= now - float(dur) * 1_000_000:
+                fired.append(i)
+                starts.append(start)
+                start = None
+        if start is None:
+            if state.exists:
+                state.remove()
+        else:
+            state.update((int(start),))
+        out = pdf.iloc[fired][["reading_id", "rule_id", "sensor_id", "ts",
+                               "level"]].reset_index(drop=True)
+        out["run_start"] = pd.to_datetime(starts, unit="us", utc=True)
+        yield out.reindex(columns=SUSTAINED_SCHEMA.fieldNames())
+
+    return fn
+
+
+def sustained_stream(readings: DataFrame, sensors: DataFrame,
+                     rules: DataFrame) -> DataFrame:
+    """Rules with a duration on the reading stream; per (sensor, rule) the
+    state is the start of the open run (none after a firing or a break)."""
+    from shaftwatch.plans.detection import rules_in_scope
+    typed = readings.select("reading_id", "sensor_id", "ts", "value").join(
+        sensors.select("sensor_id", "type"), "sensor_id")
+    timed = rules.where((F.col("enabled") == 1) & (F.col("duration") > 0))
+    scoped = rules_in_scope(typed, timed).select(
+        "reading_id", "rule_id", "sensor_id", "ts", "level", "duration",
+        "holds")
+    return scoped.groupBy("sensor_id", "rule_id").applyInPandasWithState(
+        _sustained_state(), SUSTAINED_SCHEMA, RUN_STATE_SCHEMA, "append",
+        GroupStateTimeout.NoTimeout)
+
+
+def sustained_stream_job(spark: SparkSession, readings_path: str,
+                         sensors_path: str, rules_path: str,
+                         out_dir: str) -> None:
+    readings = stream_table(spark, readings_path)
+    sensors = spark.read.parquet(sensors_path)
+    rules = spark.read.parquet(rules_path)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, out_dir, "firings", batch_id)
+
+    run_available_now(sustained_stream(readings, sensors, rules),
+                      os.path.join(out_dir, "_checkpoint"), on_batch)
