@@ -136,11 +136,12 @@ def _cooldown_with_state(seconds: float):
 def threshold_alert_job(spark: SparkSession, readings_path: str,
                         sensors_path: str, out_dir: str,
                         cooldown_seconds: float = 30.0) -> None:
-    """Tier alerts with a per-sensor cooldown kept in checkpointed state.
+    """Tier alerts with a per-sensor cooldown kept in the state store.
 
-    The sensor tiers are a static side joined to every micro-batch, so each
-    batch reads the current registry.  Alerts are written as rows and as
-    JSON events keyed by sensor id.
+    The sensor tiers are a static side joined to every micro-batch; its file
+    listing is fixed when the query starts (``threshold_alert_job_refreshing``
+    re-reads the registry for every micro-batch).  Alerts are written as
+    rows and as JSON events keyed by sensor id.
     """
     readings = stream_table(spark, readings_path).withWatermark("ts",
                                                                 "5 seconds")
@@ -165,10 +166,68 @@ def alert_events(alerts: DataFrame) -> DataFrame:
                          F.to_json(F.struct(*alerts.columns)).alias("value"))
 
 
+def threshold_alert_job_refreshing(spark: SparkSession, readings_path: str,
+                                   sensors_path: str, out_dir: str,
+                                   cooldown_seconds: float = 30.0,
+                                   max_files_per_trigger: int | None = None
+                                   ) -> None:
+    """Tier alerts whose registry is re-read for every micro-batch.
+
+    The per-sensor cooldown state (last emitted time) is a small table
+    versioned by batch id next to the outputs.  A candidate less than the
+    cooldown after the sensor's last emitted alert is suppressed whatever its
+    order; the remaining candidates are folded from a free state by the
+    chunked cooldown.  Every output of a batch is written under its batch
+    id, so a replayed batch overwrites its own results and state.
+    """
+    from shaftwatch.operators.folds import cooldown_flags
+    from pyspark.errors import AnalysisException
+    gap_us = int(round(cooldown_seconds * 1_000_000))
+    readings = stream_table(spark, readings_path, max_files_per_trigger) \
+        .withWatermark("ts", "5 seconds")
+
+    def state_path(batch_id: int) -> str:
+        return os.path.join(out_dir, "cooldown_state", f"batch_id={batch_id}")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        sensors = spark.read.parquet(sensors_path)
+        cands = tier_candidates(batch, sensors)
+        prev = None
+        if batch_id > 0:
+            try:
+                prev = spark.read.parquet(state_path(batch_id - 1))
+            except AnalysisException:
+                prev = None
+        if prev is not None:
+            cands = (cands.join(prev, "sensor_id", "left")
+                     .where(F.col("last_us").isNull()
+                            | (F.unix_micros("ts") >= F.col("last_us")
+                               + F.lit(gap_us)))
+                     .drop("last_us"))
+        emitted = (cooldown_flags(cands, ["sensor_id"], "ts", "reading_id",
+                                  cooldown_seconds)
+                   .where("emitted").drop("emitted")
+                   .select(*ALERT_EVENT_SCHEMA.fieldNames())).persist()
+        write_batch(emitted, out_dir, "alerts", batch_id)
+        write_batch(alert_events(emitted), out_dir, "alert_events", batch_id)
+        latest = emitted.groupBy("sensor_id").agg(
+            F.max(F.unix_micros("ts")).alias("last_us"))
+        state = latest if prev is None else (
+            prev.unionByName(latest).groupBy("sensor_id")
+            .agg(F.max("last_us").alias("last_us")))
+        state.write.mode("overwrite").parquet(state_path(batch_id))
+        emitted.unpersist()
+
+    run_available_now(readings.where(F.col("quality") == 1),
+                      os.path.join(out_dir, "_checkpoint"), on_batch)
+
+
 def threshold_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tier alert events from the reading stream (registry re-read per
+    micro-batch, cooldown state versioned with the outputs)."""
     out = run_folder(spark, "threshold_alert_stream")
-    threshold_alert_job(spark, table_path(base_dir, "readings"),
-                        table_path(base_dir, "sensors"), out)
+    threshold_alert_job_refreshing(spark, table_path(base_dir, "readings"),
+                                   table_path(base_dir, "sensors"), out)
     return read_batches(spark, out, "alerts", ALERT_EVENT_SCHEMA.simpleString()
                         ).select(*ALERT_EVENT_SCHEMA.fieldNames())
 

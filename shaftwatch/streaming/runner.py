@@ -17,15 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def stream_table(spark: SparkSession, path: str) -> DataFrame:
+def stream_table(spark: SparkSession, path: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Open a stored table as a stream, with the schema of its files.
 
     A table stored as a folder is streamed as is; a table stored as a single
     file is streamed from its folder, filtered to that file name.
+    ``max_files_per_trigger`` bounds the size of each micro-batch.
     """
     batch = spark.read.parquet(path)
     files = batch.inputFiles()
     reader = spark.readStream.schema(batch.schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     single = len(files) == 1 and files[0].rstrip("/").endswith(
         "/" + os.path.basename(path.rstrip("/")))
     if single:

@@ -102,3 +102,42 @@ def test_streaming_downsample_equals_batch(spark, sf_dir):
 
 def test_feed_metrics_stream(spark, sf_dir):
     check_against_sql(S.feed_metrics(spark, sf_dir), sf_dir, S.FEED_METRICS_SQL)
+
+
+def test_both_threshold_stream_forms_agree(spark, sf_dir):
+    import tempfile
+    from shaftwatch.sources.tables import table_path
+    out = tempfile.mkdtemp(prefix="tier-static-")
+    S.threshold_alert_job(spark, table_path(sf_dir, "readings"), table_path(sf_dir, "sensors"), out)
+    static = spark_rows(spark.read.parquet(os.path.join(out, "alerts")).drop("batch_id"))
+    refreshing = spark_rows(S.threshold_alert_stream(spark, sf_dir))
+    assert_same_rows(static, refreshing)
+
+
+def test_refreshing_stream_carries_state_across_batches(spark, sf_dir):
+    """Feeding the readings as several files (micro-batches in time order)
+    gives the same alerts as one batch."""
+    import tempfile
+    from pyspark.sql import functions as F
+    from shaftwatch.sources.tables import table_path
+    src = tempfile.mkdtemp(prefix="tier-src-")
+    readings = spark.read.parquet(table_path(sf_dir, "readings"))
+    for i, (lo, hi) in enumerate([("2025-09-01", "2025-09-20"), ("2025-09-20", "2025-10-10"),
+                                  ("2025-10-10", "2030-01-01")]):
+        (readings.where((F.col("ts") >= F.lit(lo).cast("timestamp"))
+                        & (F.col("ts") < F.lit(hi).cast("timestamp")))
+         .coalesce(1).write.parquet(os.path.join(src, f"part{i}")))
+    out = tempfile.mkdtemp(prefix="tier-out-")
+    stream_dir = os.path.join(src, "all")
+    os.makedirs(stream_dir)
+    for i in range(3):
+        part = os.path.join(src, f"part{i}")
+        for f in sorted(os.listdir(part)):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(part, f), os.path.join(stream_dir, f"{i}-{f}"))
+    S.threshold_alert_job_refreshing(spark, stream_dir, table_path(sf_dir, "sensors"), out,
+                                     max_files_per_trigger=1)
+    got = spark.read.parquet(os.path.join(out, "alerts"))
+    assert got.select("batch_id").distinct().count() == 3
+    want = spark_rows(S.threshold_alert_stream(spark, sf_dir))
+    assert_same_rows(spark_rows(got.drop("batch_id")), want)
