@@ -68,15 +68,28 @@ def latest_version(df: DataFrame, keys: list[str]) -> DataFrame:
             .select("r.*"))
 
 
+def start_stream(stream: DataFrame, checkpoint: str,
+                 on_batch: Callable[[DataFrame, int], None],
+                 every: str | None = None, output_mode: str = "append"):
+    """Start a checkpointed ``foreachBatch`` query and return its handle.
+
+    ``every`` (e.g. "5 seconds") runs a micro-batch on that processing-time
+    schedule and keeps running; without it the query processes everything
+    available now and stops.
+    """
+    writer = (stream.writeStream.outputMode(output_mode)
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(on_batch))
+    writer = (writer.trigger(processingTime=every) if every
+              else writer.trigger(availableNow=True))
+    return writer.start()
+
+
 def run_available_now(stream: DataFrame, checkpoint: str,
                       on_batch: Callable[[DataFrame, int], None],
                       output_mode: str = "append") -> None:
     """Process everything available now, then stop (restartable)."""
-    query = (stream.writeStream.outputMode(output_mode)
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(on_batch)
-             .trigger(availableNow=True)
-             .start())
+    query = start_stream(stream, checkpoint, on_batch, None, output_mode)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

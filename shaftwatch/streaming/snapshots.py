@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from shaftwatch.functions.expr import tier_level
 from shaftwatch.plans.history import latest_rows
-from shaftwatch.streaming.runner import run_available_now, stream_table, write_batch
+from shaftwatch.streaming.runner import (run_available_now, start_stream,
+                                         stream_table, write_batch)
 
 SNAPSHOT_COLUMNS = ("sensor_id", "reading_id", "ts", "value", "location",
                     "quality")
@@ -39,8 +40,14 @@ def zone_rollup_from(latest: DataFrame, sensors: DataFrame) -> DataFrame:
 
 
 def zone_snapshot_job(spark: SparkSession, readings_path: str,
-                      sensors_path: str, out_dir: str) -> None:
-    """Maintain ``latest`` and ``zones`` versions, one per micro-batch."""
+                      sensors_path: str, out_dir: str,
+                      every: str | None = None):
+    """Maintain ``latest`` and ``zones`` versions, one per micro-batch.
+
+    With ``every`` (e.g. "5 seconds") the query keeps refreshing on that
+    schedule and its handle is returned; without it everything available is
+    processed and the call returns when done.
+    """
     stream = stream_table(spark, readings_path).select(*SNAPSHOT_COLUMNS)
 
     def version(batch_id: int) -> str:
@@ -62,4 +69,8 @@ def zone_snapshot_job(spark: SparkSession, readings_path: str,
         write_batch(zone_rollup_from(spark.read.parquet(version(batch_id)),
                                      sensors), out_dir, "zones", batch_id)
 
-    run_available_now(stream, os.path.join(out_dir, "_checkpoint"), on_batch)
+    checkpoint = os.path.join(out_dir, "_checkpoint")
+    if every:
+        return start_stream(stream, checkpoint, on_batch, every)
+    run_available_now(stream, checkpoint, on_batch)
+    return None

@@ -81,3 +81,17 @@ def test_zone_snapshot_stream_equals_batch_rollup(spark, sf_dir):
     last = zones.agg(F.max("batch_id")).first()[0]
     got = spark_rows(zones.where(F.col("batch_id") == last).drop("batch_id"))
     assert_same_rows(got, spark_rows(monitor.zone_rollup(spark, sf_dir)))
+
+
+def test_zone_snapshot_with_processing_time_trigger(spark, sf_dir):
+    out = tempfile.mkdtemp(prefix="zones-timed-")
+    query = snapshots.zone_snapshot_job(spark, table_path(sf_dir, "readings"),
+                                        table_path(sf_dir, "sensors"), out, every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    zones = spark.read.parquet(os.path.join(out, "zones"))
+    last = zones.agg(F.max("batch_id")).first()[0]
+    got = spark_rows(zones.where(F.col("batch_id") == last).drop("batch_id"))
+    assert_same_rows(got, spark_rows(monitor.zone_rollup(spark, sf_dir)))
