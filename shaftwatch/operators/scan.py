@@ -22,17 +22,22 @@ from pyspark.sql import functions as F
 
 def running_last(df: DataFrame, keys: list[str], chunk: Column,
                  order: list[str], values: list[str],
-                 inclusive: bool = True, suffix: str = "_last") -> DataFrame:
+                 inclusive: bool = True, suffix: str = "_last",
+                 before_suffix: str | None = None) -> DataFrame:
     """Add ``<value><suffix>`` = last non-null value of each column up to the
     row (``inclusive``) or strictly before it, in ``order`` within ``keys``.
 
-    ``order`` must be a total order (end with a unique column).
+    With ``before_suffix`` the strictly-before value is added as well, as
+    ``<value><before_suffix>``, from the same pass.  ``order`` must be a
+    total order (end with a unique column).
     """
     d = df.withColumn("_chunk", chunk)
     part = keys + ["_chunk"]
     frame_end = 0 if inclusive else -1
     w_in = (Window.partitionBy(*part).orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, frame_end))
+    w_before = (Window.partitionBy(*part).orderBy(*order)
+                .rowsBetween(Window.unboundedPreceding, -1))
     ordkey = F.struct(*order)
     summary = d.groupBy(*part).agg(*[
         F.max_by(F.col(v), F.when(F.col(v).isNotNull(), ordkey))
@@ -42,14 +47,21 @@ def running_last(df: DataFrame, keys: list[str], chunk: Column,
     carried = summary.select(*part, *[
         F.last(f"_end_{v}", ignorenulls=True).over(w_chunks).alias(f"_in_{v}")
         for v in values])
+    extra = ([F.last(v, ignorenulls=True).over(w_before).alias(f"_prior_{v}")
+              for v in values] if before_suffix else [])
     out = d.select("*", *[F.last(v, ignorenulls=True).over(w_in)
-                          .alias(f"_here_{v}") for v in values])
+                          .alias(f"_here_{v}") for v in values], *extra)
     out = out.join(carried, part, "left")
     for v in values:
         out = out.withColumn(f"{v}{suffix}",
                              F.coalesce(f"_here_{v}", f"_in_{v}"))
+        if before_suffix:
+            out = out.withColumn(f"{v}{before_suffix}",
+                                 F.coalesce(f"_prior_{v}", f"_in_{v}"))
     return out.drop("_chunk", *[f"_here_{v}" for v in values],
-                    *[f"_in_{v}" for v in values])
+                    *[f"_in_{v}" for v in values],
+                    *([f"_prior_{v}" for v in values] if before_suffix
+                      else []))
 
 
 def previous_row(df: DataFrame, keys: list[str], chunk: Column,

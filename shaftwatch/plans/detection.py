@@ -240,28 +240,26 @@ def compound_edges(readings: DataFrame, sensors: DataFrame,
           for t in types])
     hour = F.date_trunc("hour", "ts")
     order = ["ts", "reading_id"]
+    # One chunked scan gives each type's current value after the reading
+    # and just before it; the rule state before the reading is the state of
+    # the values before it.
     cur = running_last(per_type, ["zone_code"], hour, order,
-                       [tcol[t] for t in types])
+                       [tcol[t] for t in types], before_suffix="_prev")
 
-    def state(parts, zone) -> Column:
-        cond = all_of([_part_holds(F.col(f"{tcol[t]}_last"), op, v)
+    def state(parts, zone, suffix) -> Column:
+        cond = all_of([_part_holds(F.col(f"{tcol[t]}{suffix}"), op, v)
                        for t, op, v in parts])
         if zone is not None:
             cond = cond & (F.col("zone_code") == zone)
         return cond.cast("int")
 
     names = [f"_r{i}" for i in range(len(rules))]
-    states = cur.select(
+    joined = cur.select(
         "reading_id", "zone_code", "ts",
-        *[state(parts, zone).alias(n)
+        *[state(parts, zone, "_last").alias(n)
+          for n, (_, _, parts, zone) in zip(names, rules)],
+        *[state(parts, zone, "_prev").alias(f"{n}_s_before")
           for n, (_, _, parts, zone) in zip(names, rules)])
-    before = running_last(
-        states.select("reading_id", "zone_code", "ts",
-                      *[F.col(n).alias(f"{n}_s") for n in names]),
-        ["zone_code"], hour, order, [f"{n}_s" for n in names],
-        inclusive=False, suffix="_before")
-    joined = states.join(before.select(
-        "reading_id", *[f"{n}_s_before" for n in names]), "reading_id")
     edges = F.array(*[
         F.when((F.col(n) == 1)
                & (F.coalesce(F.col(f"{n}_s_before"), F.lit(0)) == 0),

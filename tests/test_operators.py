@@ -116,3 +116,15 @@ def test_chunked_sustained_equals_brute_force(spark, seed, dur):
             start, count = None, 0
         state[key] = (start, count)
     assert got == sorted(want)
+
+
+def test_running_last_with_previous_in_one_pass(spark):
+    df = _rows(spark, 11)
+    chunk = F.date_trunc("hour", "t")
+    got = running_last(df, ["k"], chunk, ["t", "id"], ["v"], before_suffix="_prev")
+    w = Window.partitionBy("k").orderBy("t", "id")
+    ref = (df.withColumn("a", F.last("v", True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+           .withColumn("b", F.last("v", True).over(w.rowsBetween(Window.unboundedPreceding, -1))))
+    j = got.join(ref.select("id", "a", "b"), "id")
+    bad = j.where(~F.col("v_last").eqNullSafe(F.col("a")) | ~F.col("v_prev").eqNullSafe(F.col("b")))
+    assert bad.count() == 0 and j.count() == df.count()
