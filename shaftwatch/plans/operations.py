@@ -45,9 +45,8 @@ def delay_alarm_changes(delays: DataFrame, raise_ms: int = 5000,
     # to a minute of messages; the carried summary has one row per minute.
     minute = F.date_trunc("minute", "ingest_ts")
     order = ["ingest_ts", "msg_offset"]
-    after = running_last(marked, [], minute, order, ["_sig"], suffix="_after")
-    both = running_last(after, [], minute, order, ["_sig"], inclusive=False,
-                        suffix="_before")
+    both = running_last(marked, [], minute, order, ["_sig"], suffix="_after",
+                        before_suffix="_before")
     now = F.coalesce(F.col("_sig_after"), F.lit(0))
     before = F.coalesce(F.col("_sig_before"), F.lit(0))
     changes = both.where(now != before).select(
