@@ -46,19 +46,49 @@ def sequence_index(df: DataFrame, keys: list[str], order: list[Column],
 
 
 def exact_group_median(df: DataFrame, keys: list[str], value: str,
-                       tiebreak: str, name: str = "median") -> DataFrame:
+                       tiebreak: str | None = None, name: str = "median",
+                       accuracy: int = 10000) -> DataFrame:
     """Exact median of ``value`` per key group (mean of the two middle values
-    for an even count), picked by rank instead of buffering whole groups in
-    an aggregate.  Groups are bounded by the caller's keys (e.g. one sensor
-    and one time window).
+    for an even count) without gathering a group in one task.
+
+    1. A mergeable quantile sketch (``percentile_approx``, rank error at most
+       n / ``accuracy``) gives per group a value band [lo, hi] around the
+       median, widened so that the two middle ranks surely fall inside it;
+    2. values below the band are only counted; values inside the band are
+       reduced to (distinct value, count) - the band holds the ranks of a
+       few n / ``accuracy`` rows plus ties, which collapse to one row each;
+    3. running counts over the band's distinct values locate the two middle
+       ranks.  All steps are partial aggregates or windows over the band.
+    ``tiebreak`` is not needed (equal values are interchangeable).
     """
-    ranked = sequence_index(df.where(F.col(value).isNotNull()), keys,
-                            [F.col(value), F.col(tiebreak)], F.lit(0),
-                            name="_r")
-    counts = ranked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"))
-    lo = F.floor((F.col("_cnt") - 1) / 2)
-    hi = F.floor(F.col("_cnt") / 2)
-    middle = (ranked.join(counts, keys)
-              .where((F.col("_r") == lo) | (F.col("_r") == hi)))
-    return middle.groupBy(*keys).agg(
-        F.avg(F.col(value).cast("double")).alias(name))
+    x = F.col(value).cast("double")
+    rows = df.where(F.col(value).isNotNull()).select(*keys, x.alias("_x"))
+    margin = 2.0 / accuracy
+    bounds = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx("_x", [max(0.0, 0.5 - margin),
+                                   min(1.0, 0.5 + margin)], accuracy)
+        .alias("_b"))
+    j = rows.join(bounds, keys)
+    below = (j.where(F.col("_x") < F.col("_b")[0]).groupBy(*keys)
+             .agg(F.count(F.lit(1)).alias("_below")))
+    band = (j.where((F.col("_x") >= F.col("_b")[0])
+                    & (F.col("_x") <= F.col("_b")[1]))
+            .groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_c"),
+                                      F.first("_n").alias("_n")))
+    w = (Window.partitionBy(*keys).orderBy("_x")
+         .rowsBetween(Window.unboundedPreceding, 0))
+    ranked = (band.join(below, keys, "left")
+              .withColumn("_hi", F.coalesce("_below", F.lit(0))
+                          + F.sum("_c").over(w) - 1)
+              .withColumn("_lo", F.col("_hi") - F.col("_c") + 1))
+    k1 = F.floor((F.col("_n") - 1) / 2)
+    k2 = F.floor(F.col("_n") / 2)
+    hits = ranked.select(
+        *keys, "_x",
+        ((k1 >= F.col("_lo")) & (k1 <= F.col("_hi"))).cast("int").alias("_a"),
+        ((k2 >= F.col("_lo")) & (k2 <= F.col("_hi"))).cast("int").alias("_b2"))
+    return (hits.where((F.col("_a") + F.col("_b2")) > 0)
+            .groupBy(*keys)
+            .agg((F.sum(F.col("_x") * (F.col("_a") + F.col("_b2")))
+                  / F.sum(F.col("_a") + F.col("_b2"))).alias(name)))

@@ -128,3 +128,24 @@ def test_running_last_with_previous_in_one_pass(spark):
     j = got.join(ref.select("id", "a", "b"), "id")
     bad = j.where(~F.col("v_last").eqNullSafe(F.col("a")) | ~F.col("v_prev").eqNullSafe(F.col("b")))
     assert bad.count() == 0 and j.count() == df.count()
+
+
+@pytest.mark.parametrize("accuracy", [50, 10000])
+def test_banded_median_equals_numpy(spark, accuracy):
+    import statistics
+    from shaftwatch.operators.sequence import exact_group_median
+    rnd = random.Random(12)
+    rows, rid = [], 0
+    for key, n in (("hot", 3000), ("a", 7), ("b", 2), ("c", 1), ("ties", 400)):
+        for _ in range(n):
+            rid += 1
+            v = 5.0 if key == "ties" and rnd.random() < 0.8 else round(rnd.gauss(10, 3), 2)
+            rows.append((rid, key, v))
+    df = spark.createDataFrame(rows, "id long, k string, v double")
+    got = {r.k: r.median for r in exact_group_median(df, ["k"], "v", accuracy=accuracy).collect()}
+    want = {}
+    for key in {r[1] for r in rows}:
+        want[key] = statistics.median([r[2] for r in rows if r[1] == key])
+    assert set(got) == set(want)
+    for key in want:
+        assert abs(got[key] - want[key]) < 1e-9, key
