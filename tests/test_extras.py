@@ -76,3 +76,25 @@ def test_zone_monitor_tree(spark, sf_dir):
     for r in tree.collect():
         assert len(r.sensors) == flat[r.zone_code].sensors
         assert r.emergency == flat[r.zone_code].emergency
+
+
+def test_first_forwarded_address(spark):
+    from shaftwatch.plans.maintenance import first_forwarded_address
+    # Made-up addresses for the test.
+    df = spark.createDataFrame([(" 10.0.0.1 , 10.0.0.2",), ("10.1.1.1",), (None,)], "h string")
+    got = [r.a for r in df.select(first_forwarded_address(F.col("h")).alias("a")).collect()]
+    assert got == ["10.0.0.1", "10.1.1.1", None]
+
+
+def test_read_feed_from_files(spark, sf_dir):
+    import tempfile
+    from shaftwatch.sources.tables import table_path
+    stream = extras.read_feed(spark, "files", table_path(sf_dir, "sensor_messages"))
+    assert stream.isStreaming and "payload" in stream.columns
+    out = tempfile.mkdtemp(prefix="feed-")
+    q = (stream.writeStream.format("parquet").option("path", out + "/data")
+         .option("checkpointLocation", out + "/ck").trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert spark.read.parquet(out + "/data").count() == load(spark, sf_dir, "sensor_messages").count()
+    with pytest.raises(ValueError):
+        extras.read_feed(spark, "mqtt")
