@@ -95,3 +95,26 @@ def test_zone_snapshot_with_processing_time_trigger(spark, sf_dir):
     last = zones.agg(F.max("batch_id")).first()[0]
     got = spark_rows(zones.where(F.col("batch_id") == last).drop("batch_id"))
     assert_same_rows(got, spark_rows(monitor.zone_rollup(spark, sf_dir)))
+
+
+def test_refresh_registry_version(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="registry-")
+    path = registry.refresh_registry(spark, small_dir, out)
+    reg = spark.read.parquet(path)
+    seen = {r.sensor_id for r in load(spark, small_dir, "readings").select("sensor_id").distinct().collect()}
+    rows = reg.collect()
+    assert len(rows) == load(spark, small_dir, "sensors").count()
+    assert all(r.status == 1 for r in rows if r.sensor_id in seen)
+
+
+def test_merge_snapshot_newer_row_wins(spark):
+    from shaftwatch.plans.history import merge_snapshot
+    cols = "sensor_id string, reading_id long, ts string, value double"
+    prev = spark.createDataFrame([("a", 1, "2025-09-01 00:00:10", 1.0), ("b", 2, "2025-09-01 00:00:10", 2.0)],
+                                 cols).withColumn("ts", F.to_timestamp("ts"))
+    batch = spark.createDataFrame([("a", 3, "2025-09-01 00:00:05", 9.0),   # late: older ts loses
+                                   ("b", 4, "2025-09-01 00:00:20", 8.0),   # newer wins
+                                   ("c", 5, "2025-09-01 00:00:01", 7.0)], cols
+                                  ).withColumn("ts", F.to_timestamp("ts"))
+    got = {r.sensor_id: r.reading_id for r in merge_snapshot(prev, batch).collect()}
+    assert got == {"a": 1, "b": 4, "c": 5}
