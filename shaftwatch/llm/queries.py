@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shaftwatch.llm.language import learn_languages, with_language
 from shaftwatch.llm.repeats import remove_repeats
 
 
@@ -21,3 +22,17 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r.end - r.start).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of each document: fingerprints within 2 bits, chained."""
+    return near_duplicates(_table(spark, folder, "documents"), shingle=3, radius=2)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, learned from four fifths of the labelled ones."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    model = learn_languages(docs.where(~held_out))
+    return with_language(docs.select("doc_id", "text", held_out.alias("held_out")), model).select(
+        "doc_id", "held_out", "lang_pred", "score", "known_share")

@@ -84,3 +84,41 @@ def mixed(h: np.ndarray) -> np.ndarray:
     h = h ^ (h >> np.uint64(32))
     h = h * np.uint64(0xD6E8FEB86659FD93)
     return h ^ (h >> np.uint64(32))
+
+
+def _letter_table() -> np.ndarray:
+    """Lower-case letters for ASCII, bytes of longer characters as they are, else a blank."""
+    table = np.full(256, 32, np.uint8)
+    for c in range(ord("a"), ord("z") + 1):
+        table[c] = table[c - 32] = c
+    table[128:] = np.arange(128, 256)
+    return table
+
+
+_LETTERS = _letter_table()
+
+
+def letters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts with all but letters turned into single blanks, and in lower case.
+
+    Lower case reaches ASCII and the accented Latin letters of the block after
+    it.  Each text ends in a blank, so no word crosses texts.
+    """
+    sizes = np.diff(offsets)
+    new = np.full(len(data) + len(sizes), 32, np.uint8)
+    at = np.arange(len(data)) + np.repeat(np.arange(len(sizes)), sizes)
+    new[at] = _LETTERS[data]
+    upper = (new[:-1] == 0xC3) & (new[1:] >= 0x80) & (new[1:] <= 0x9E) & (new[1:] != 0x97)
+    new[1:][upper] += 32
+    keep = new != 32
+    keep[1:] |= keep[:-1]
+    ends = np.concatenate([[0], np.cumsum(keep)])[offsets + np.arange(len(offsets))]
+    return new[keep], ends
+
+
+def words(clean: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(hash, text number) of every word of texts cleaned by ``letters``."""
+    blank = np.flatnonzero(clean == 32)
+    start = np.concatenate([[0], blank[:-1] + 1])[:len(blank)]
+    hashes = mixed(substring_hashes(prefix_hashes(byte_values(clean)), start, blank))
+    return hashes, np.searchsorted(ends, start, "right") - 1
