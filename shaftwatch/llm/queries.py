@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shaftwatch.llm.language import learn_languages, with_language
 from shaftwatch.llm.repeats import remove_repeats
+from shaftwatch.llm.secrets import find_secrets
+from shaftwatch.llm.simhash import near_duplicates
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,3 +38,20 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = learn_languages(docs.where(~held_out))
     return with_language(docs.select("doc_id", "text", held_out.alias("held_out")), model).select(
         "doc_id", "held_out", "lang_pred", "score", "known_share")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of each document with the number that a single owner or few owners hold."""
+    found = find_secrets(_table(spark, folder, "documents"))
+    base = F.filter("secrets", lambda s: s.kind != "owned")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(listed(base), 256).alias("base_sha256"), listed("secrets").alias("spans"), count("owned"),
+        F.size(F.filter("secrets", lambda s: s.live)).cast("long").alias("n_live"))
