@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shaftwatch.llm.encoding import decode_ids, encode_documents
 from shaftwatch.llm.language import learn_languages, with_language
+from shaftwatch.llm.packing import pack_documents
 from shaftwatch.llm.repeats import remove_repeats
 from shaftwatch.llm.secrets import find_secrets
+from shaftwatch.llm.sharding import assign_shards
 from shaftwatch.llm.simhash import near_duplicates
+from shaftwatch.llm.tokens import read_ranks
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +59,29 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(listed(base), 256).alias("base_sha256"), listed("secrets").alias("spans"), count("owned"),
         F.size(F.filter("secrets", lambda s: s.live)).cast("long").alias("n_live"))
+
+
+def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and slot of each document in a reproducible shuffle into 16 even shards."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = _table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return assign_shards(docs, ["doc_id", "text_crc32", "size"], shards=16).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's tokens and of the bytes that they decode to."""
+    ranks = read_ranks("byte_bpe_multi_50k.tiktoken")
+    encoded = encode_documents(_table(spark, folder, "documents"), ranks)
+    return decode_ids(encoded, ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The pieces of each document in training sequences of at most 1024 tokens."""
+    packed = pack_documents(_table(spark, folder, "documents"), read_ranks("byte_bpe_50k.tiktoken"), longest=1024)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
