@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shaftwatch.llm.encoding import decode_ids, encode_documents
 from shaftwatch.llm.language import learn_languages, with_language
 from shaftwatch.llm.packing import pack_documents
+from shaftwatch.llm.quality import BASE, apply_policy, quality_ledger
 from shaftwatch.llm.repeats import remove_repeats
 from shaftwatch.llm.secrets import find_secrets
 from shaftwatch.llm.sharding import assign_shards
@@ -85,3 +86,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     packed = pack_documents(_table(spark, folder, "documents"), read_ranks("byte_bpe_50k.tiktoken"), longest=1024)
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measurements, failed rules and the current policy's verdict on each document."""
+    ledger = apply_policy(quality_ledger(_table(spark, folder, "documents").select("doc_id", "text")))
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return ledger.select(
+        "doc_id", *[F.col(f"measures.{m}") for m in measures],
+        (F.col("failures").bitwiseAND(BASE.mask) != 0).alias("base_failed"),
+        (F.col("kept") & (F.col("failures").bitwiseAND(BASE.mask) == 0)).alias("kept"), "failures", "policy")
