@@ -14,6 +14,7 @@ from shaftwatch.llm.secrets import find_secrets
 from shaftwatch.llm.sharding import assign_shards
 from shaftwatch.llm.simhash import near_duplicates
 from shaftwatch.llm.tokens import read_ranks
+from shaftwatch.llm.toxicity import learn_toxicity, with_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -96,3 +97,12 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *[F.col(f"measures.{m}") for m in measures],
         (F.col("failures").bitwiseAND(BASE.mask) != 0).alias("base_failed"),
         (F.col("kept") & (F.col("failures").bitwiseAND(BASE.mask) == 0)).alias("kept"), "failures", "policy")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    model = learn_toxicity(docs.where(~held_out), _table(spark, folder, "labels").where(~held_out))
+    return with_toxicity(docs.withColumn("held_out", held_out), model).select(
+        "doc_id", "held_out", "score", "predicted")
