@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shaftwatch.llm.encoding import decode_ids, encode_documents
 from shaftwatch.llm.language import learn_languages, with_language
+from shaftwatch.llm.neighbours import nearest
 from shaftwatch.llm.packing import pack_documents
 from shaftwatch.llm.quality import BASE, apply_policy, quality_ledger
 from shaftwatch.llm.repeats import remove_repeats
@@ -106,3 +107,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = learn_toxicity(docs.where(~held_out), _table(spark, folder, "labels").where(~held_out))
     return with_toxicity(docs.withColumn("held_out", held_out), model).select(
         "doc_id", "held_out", "score", "predicted")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest others of every twentieth embedding."""
+    return nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
