@@ -71,7 +71,9 @@ def encode_documents(docs: DataFrame, ranks: bytes, chunk: int = 1 << 16, overla
     @F.arrow_udf("array<int>")
     def whole(texts: pa.Array) -> pa.Array:
         encode = encoding(shared.value).encode_ordinary
-        return pa.array([encode(t.as_py() or "") for t in texts], pa.list_(pa.int32()))
+        ids = [np.array(encode(t.as_py() or ""), np.int32) for t in texts]  # a tenth of what lists take
+        ends = np.cumsum([0, *map(len, ids)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate([np.zeros(0, np.int32), *ids]))
 
     part = "struct<ids:array<int>,head:array<int>,head_ids:array<int>,tail:array<int>,tail_ids:array<int>>"
 
