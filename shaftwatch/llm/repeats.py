@@ -19,12 +19,12 @@ narrowed first, without losing a repeat:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shaftwatch.llm import textbytes
@@ -208,6 +208,24 @@ def repeated_spans(docs: DataFrame, length: int = 100,
             .select("doc_id", merged("at").alias("removed")))
 
 
+def _kept(raw: Column, part: Callable[[Column], Column], nothing: Column) -> Column:
+    """What ``part`` makes of each stretch of bytes between the removed ranges, joined."""
+    stretches = F.transform(
+        F.sequence(F.lit(0), F.size("_removed")),
+        lambda i: F.struct(
+            F.when(i == 0, F.lit(0).cast("long")).otherwise(F.get("_removed", i - 1)["end"]).alias("a"),
+            F.when(i == F.size("_removed"), F.length(raw).cast("long"))
+            .otherwise(F.get("_removed", i)["start"]).alias("z")))
+    return F.aggregate(stretches, nothing, lambda kept, s: F.concat(
+        kept, part(F.substring(raw, (s.a + 1).cast("int"), (s.z - s.a).cast("int")))))
+
+
+def _with_spans(docs: DataFrame, length: int, group_limit: int = GROUP_LIMIT) -> DataFrame:
+    docs = one_row_per_id(docs)
+    spans = repeated_spans(docs, length, group_limit).withColumnRenamed("removed", "_removed")
+    return docs.join(spans.hint("shuffle_hash"), "doc_id", "left")
+
+
 def remove_repeats(docs: DataFrame, length: int = 100,
                    group_limit: int = GROUP_LIMIT) -> DataFrame:
     """``docs`` with ``removed`` (byte ranges) and ``kept`` (the other bytes, joined).
@@ -218,18 +236,25 @@ def remove_repeats(docs: DataFrame, length: int = 100,
     doc_id are reduced to one (see ``one_row_per_id``); a null doc_id sorts
     before all others.  An empty table gives an empty result.
     """
-    docs = one_row_per_id(docs.drop("removed", "kept"))
-    spans = repeated_spans(docs, length, group_limit)
     raw = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    kept_ranges = F.transform(
-        F.sequence(F.lit(0), F.size("removed")),
-        lambda i: F.struct(
-            F.when(i == 0, F.lit(0).cast("long")).otherwise(F.get("removed", i - 1)["end"]).alias("a"),
-            F.when(i == F.size("removed"), F.length(raw).cast("long"))
-            .otherwise(F.get("removed", i)["start"]).alias("z")))
-    joined = F.aggregate(kept_ranges, F.lit(b""), lambda kept, r: F.concat(
-        kept, F.substring(raw, (r.a + 1).cast("int"), (r.z - r.a).cast("int"))))
-    return (docs.join(spans.hint("shuffle_hash"), "doc_id", "left")
-            .withColumn("kept", F.when(F.col("removed").isNull(), raw).otherwise(joined))
-            .withColumn("removed", F.coalesce("removed", F.array().cast(
-                "array<struct<start:long,end:long>>"))))
+    none = F.array().cast("array<struct<start:long,end:long>>")
+    return (_with_spans(docs.drop("removed", "kept"), length, group_limit)
+            .withColumn("kept", F.when(F.col("_removed").isNull(), raw)
+                        .otherwise(_kept(raw, lambda part: part, F.lit(b""))))
+            .withColumn("removed", F.coalesce("_removed", none)).drop("_removed"))
+
+
+def cut_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+    """``docs`` with the repeated passages cut from ``text``, other columns unchanged.
+
+    A character that a cut would split goes whole.  A text that repeats earlier
+    ones throughout becomes empty.  Odd rows fare as in ``remove_repeats``.
+    """
+    def characters(part: Column) -> Column:
+        """Split characters turn into replacement marks at the ends of a stretch."""
+        return F.trim(F.make_valid_utf8(part.cast("string")), F.lit("\ufffd"))
+
+    text = _kept(F.col("text").cast("binary"), characters, F.lit(""))
+    return (_with_spans(docs, length)
+            .withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(text))
+            .select(*[f"`{c}`" for c in docs.columns]))

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shaftwatch.llm.repeats import remove_repeats
+from shaftwatch.llm.repeats import cut_repeats, remove_repeats
 from shaftwatch.llm.suffix_sort import sort_suffixes
 from shaftwatch.llm.textbytes import byte_values, prefix_hashes
 
@@ -54,6 +54,16 @@ def test_removes_exactly_the_bytes_found_by_brute_force(spark, group_limit):
     assert got == brute_force(rows, 20)
 
 
+def test_cuts_never_split_characters(spark):
+    shared = "0123456789abcdefghijklmnop"
+    rows = [(1, f"xé{shared}"), (2, f"yĩ{shared}é"), (3, "no repeat"), (4, shared), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("removed", F.lit("mine"))
+    got = cut_repeats(docs, length=20).collect()
+    assert {r.removed for r in got} == {"mine"}
+    # é and ĩ end in the same byte, so the repeat begins inside ĩ.
+    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "yé", 3: "no repeat", 4: "", 5: None}
+
+
 def test_empty_table_and_repeated_ids(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeats(empty).count() == 0
