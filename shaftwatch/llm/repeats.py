@@ -26,6 +26,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from shaftwatch.llm import textbytes
 from shaftwatch.llm.suffix_sort import equal_strings
@@ -65,14 +66,32 @@ def segment_text(data: np.ndarray, offsets: np.ndarray, length: int):
     begin = np.flatnonzero(new)
     end = np.append(begin[1:], n)
     begin, end = begin[whole[begin]], end[whole[begin]]
-    content = textbytes.mixed(textbytes.substring_hashes(prefix, begin, end - 1 + length))
+    # A digest of another kind confirms what the polynomial hashes of the keys suggest.
+    view = memoryview(np.ascontiguousarray(data))
+    content = np.fromiter((xxh3_64_intdigest(view[a:z]) for a, z in zip(
+        begin.tolist(), (end - 1 + length).tolist())), np.uint64, len(begin))
     return (document[begin], begin - offsets[document[begin]], end - begin,
             grams[least[begin] & _PLACE].view(np.int64), content.view(np.int64))
 
 
+def _repeats_here(doc_id: np.ndarray, start: np.ndarray, strings: np.ndarray, key: np.ndarray,
+                  content: np.ndarray) -> np.ndarray:
+    """Which segments equal an earlier one of the same slice.
+
+    They need no comparison by key, so a passage that very many documents hold
+    sends one row per slice and not one per copy.
+    """
+    whole = textbytes.mixed((key ^ content).view(np.uint64) + strings.astype(np.uint64))
+    order = np.lexsort((start, doc_id, whole))
+    settled = np.zeros(len(whole), bool)
+    settled[order[1:]] = whole[order[1:]] == whole[order[:-1]]
+    return settled
+
+
 def _segments(docs: DataFrame, length: int) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            ids = batch.column(0).to_numpy()
             data, offsets = textbytes.flat(batch.column(1))
             for a, z in textbytes.slices(offsets):
                 for at in range(offsets[a], offsets[z], textbytes.SLICE_BYTES) if z == a + 1 else (offsets[a],):
@@ -80,14 +99,16 @@ def _segments(docs: DataFrame, length: int) -> DataFrame:
                     end = min(offsets[z], at + textbytes.SLICE_BYTES + length - 1) if z == a + 1 else offsets[z]
                     document, start, strings, key, content = segment_text(
                         data[at:end], np.clip(offsets[a:z + 1], at, end) - at, length)
+                    doc_id = ids[document + a]
+                    settled = _repeats_here(doc_id, start, strings, key, content)
+                    key[settled] = textbytes.mixed((doc_id + start)[settled].view(np.uint64)).view(np.int64)
                     yield pa.record_batch({
-                        "doc_id": batch.column(0).take(pa.array(document + a)),
-                        "start": pa.array(start + (at - offsets[a]), pa.int32()),
-                        "strings": pa.array(strings, pa.int32()),
-                        "key": pa.array(key), "content": pa.array(content)})
+                        "doc_id": pa.array(doc_id), "start": pa.array(start + (at - offsets[a]), pa.int32()),
+                        "strings": pa.array(strings, pa.int32()), "key": pa.array(key),
+                        "content": pa.array(content), "settled": pa.array(settled)})
 
     return docs.select("doc_id", "text").mapInArrow(
-        scan, "doc_id long, start int, strings int, key long, content long")
+        scan, "doc_id long, start int, strings int, key long, content long, settled boolean")
 
 
 def _marks(segments: DataFrame, group_limit: int) -> DataFrame:
@@ -97,7 +118,7 @@ def _marks(segments: DataFrame, group_limit: int) -> DataFrame:
     like_last = ((F.lag("content").over(by_content) == F.col("content"))
                  & (F.lag("strings").over(by_content) == F.col("strings")))
     judged = (segments
-              .withColumn("repeat", F.coalesce(like_last, F.lit(False)))
+              .withColumn("repeat", F.col("settled") | F.coalesce(like_last, F.lit(False)))
               .withColumn("variants", F.sum(F.when(F.col("repeat"), 0).otherwise(1)).over(by_key))
               .where("repeat OR variants > 1"))
     return judged.groupBy("doc_id").agg(
