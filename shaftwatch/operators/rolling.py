@@ -49,25 +49,33 @@ def last_rows(keys: list[str], rows: int) -> WindowSpec:
             .rowsBetween(-(rows - 1), 0))
 
 
-def ema_window_rows(alpha: float, tolerance_exp: float = 40.0) -> int:
-    """Rows after which older inputs weigh less than e^-40 in the smoothing."""
-    return int(math.ceil(tolerance_exp / -math.log(1.0 - alpha)))
+def with_smoothing(df: DataFrame, keys: list[str], value: Column, alpha: float,
+                   name: str = "smoothed") -> DataFrame:
+    """Add s_0 = x_0, s_i = s_(i-1) + alpha (x_i - s_(i-1)) over all rows of a key.
 
-
-def exponential_smoothing(value: Column, seq: Column, keys: list[str],
-                          alpha: float) -> Column:
-    """s_0 = x_0, s_i = s_(i-1) + alpha (x_i - s_(i-1)), as a window.
-
-    Unrolled, s_j = alpha * sum_m (1-alpha)^(j-m) x_m + (1-alpha)^(j+1) x_0.
-    Terms older than ``ema_window_rows(alpha)`` rows weigh below e^-40 of the
-    newest and are left out, so the sum is a fixed-length window evaluated by
-    Horner's rule; within the first rows the x_0 term is added exactly.
-    Requires the chunk halo to be at least ``ema_window_rows(alpha) - 1``.
+    ``df`` needs ``seq``, the row's index in its key.  Unrolled, every input
+    weighs (1 - alpha) ** age, so within a block of rows the smoothing is a
+    running sum of inputs scaled up by their place, and what came before the
+    block enters as one number.  Blocks are as long as the scale stays within
+    double precision; an input two blocks back has faded below its smallest
+    number.  A key is one row per block where blocks are chained.
     """
-    k = ema_window_rows(alpha)
     beta = 1.0 - alpha
-    xs = F.collect_list(value.cast("double")).over(last_rows(keys, k))
-    horner = F.aggregate(xs, F.lit(0.0), lambda acc, x: acc * F.lit(beta) + x)
-    head = F.when(seq < k, F.pow(F.lit(beta), F.size(xs)) * xs[0]).otherwise(
-        F.lit(0.0))
-    return F.lit(alpha) * horner + head
+    rows = max(1, int(150 * math.log(10) / -math.log(beta)))
+    at = F.col("seq") % rows
+    scaled = (value.cast("double") * F.pow(F.lit(beta), -at)
+              * F.when(F.col("seq") == 0, 1.0).otherwise(alpha))
+    blocks = df.withColumn("_block", F.floor(F.col("seq") / rows)).withColumn("_scaled", scaled)
+    inside = (Window.partitionBy(*keys, "_block").orderBy("seq")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    chain = Window.partitionBy(*keys).orderBy("_block")
+    last = F.col("_sum") * beta ** (rows - 1)
+    before = (blocks.groupBy(*keys, "_block").agg(F.sum("_scaled").alias("_sum"))
+              .select(*keys, "_block", F.coalesce(
+                  F.lag(last).over(chain)
+                  + F.coalesce(F.lag(last, 2).over(chain), F.lit(0.0)) * beta ** rows,
+                  F.lit(0.0)).alias("_before")))
+    return (blocks.withColumn("_sum", F.sum("_scaled").over(inside))
+            .join(before, [*keys, "_block"])
+            .withColumn(name, F.pow(F.lit(beta), at) * (F.col("_sum") + beta * F.col("_before")))
+            .drop("_block", "_scaled", "_sum", "_before"))

@@ -535,7 +535,7 @@ def dispatch_rows(alerts: DataFrame, rules: DataFrame) -> DataFrame:
         channels, "rule_id", "left")
     listed = F.filter(
         F.transform(F.split(F.col("notification_channels"), ","),
-                    lambda c: F.trim(c)),
+                    lambda c: F.regexp_replace(c, r"(?U)^\s+|\s+$", "")),
         lambda c: c != "")
     chosen = (F.when(F.col("rule_id") == 0,
                      F.array(*[F.lit(c) for c in CHANNELS]))
@@ -557,16 +557,17 @@ def notification_dispatch(spark: SparkSession, base_dir: str) -> DataFrame:
              ["rule_id", "notification_channels"]))
 
 
-NOTIFICATION_DISPATCH_SQL = """
+NOTIFICATION_DISPATCH_SQL = r"""
 WITH tier AS (
   SELECT a.alert_no, c.channel, a.level
   FROM alerts a, (VALUES ('SMS'), ('EMAIL'), ('VOICE'), ('WEBHOOK')) c(channel)
   WHERE a.rule_id = 0
 ), listed AS (
-  SELECT DISTINCT a.alert_no, trim(u.item) AS channel, a.level
+  SELECT DISTINCT a.alert_no, u.item AS channel, a.level
   FROM alerts a JOIN alert_rules r ON a.rule_id = r.rule_id,
-       LATERAL (SELECT unnest(string_split(r.notification_channels, ',')) AS item) u
-  WHERE a.rule_id <> 0 AND trim(u.item) <> ''
+       LATERAL (SELECT regexp_replace(unnest(string_split(r.notification_channels, ',')), '^\s+|\s+$', '', 'g')
+                AS item) u
+  WHERE a.rule_id <> 0 AND u.item <> ''
 )
 SELECT alert_no, channel, channel IN ('SMS', 'EMAIL', 'VOICE', 'WEBHOOK') AS known,
        coalesce(level IN ('ALERT', 'EMERGENCY'), false) AS urgent
@@ -637,7 +638,8 @@ FROM alert_actions WHERE alert_no IN (SELECT alert_no FROM alerts)
 def _delay_s(step: str) -> Column:
     d = (F.unix_micros(step) - F.unix_micros("first_alert_time")).cast(
         "double") / 1e6
-    return F.greatest(d, F.lit(0.0))
+    # greatest() skips nulls, and a step not taken has no delay.
+    return F.when(d.isNotNull(), F.greatest(d, F.lit(0.0)))
 
 
 def alert_response_times(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -671,10 +673,10 @@ ALERT_RESPONSE_TIMES_SQL = """
 WITH d AS (
   SELECT level,
          CASE level WHEN 'EMERGENCY' THEN 0.0 WHEN 'ALERT' THEN 300.0 WHEN 'WARNING' THEN 1800.0 END AS target,
-         greatest(epoch_us(confirmed_at - first_alert_time) / 1e6, 0.0) AS c,
-         greatest(epoch_us(processing_at - first_alert_time) / 1e6, 0.0) AS p,
-         greatest(epoch_us(recovered_at - first_alert_time) / 1e6, 0.0) AS r,
-         greatest(epoch_us(closed_at - first_alert_time) / 1e6, 0.0) AS x
+         CASE WHEN confirmed_at < first_alert_time THEN 0 ELSE epoch_us(confirmed_at - first_alert_time) / 1e6 END AS c,
+         CASE WHEN processing_at < first_alert_time THEN 0 ELSE epoch_us(processing_at - first_alert_time) / 1e6 END AS p,
+         CASE WHEN recovered_at < first_alert_time THEN 0 ELSE epoch_us(recovered_at - first_alert_time) / 1e6 END AS r,
+         CASE WHEN closed_at < first_alert_time THEN 0 ELSE epoch_us(closed_at - first_alert_time) / 1e6 END AS x
   FROM alerts
 )
 SELECT level, count(*) AS alerts, count(c) AS confirmed,

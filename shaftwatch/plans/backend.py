@@ -55,10 +55,10 @@ def detect_events(readings: DataFrame, sensors: DataFrame, rules: DataFrame,
     matches = match_condition_rules(rest, rules)
     immediate = matches.where(F.coalesce(F.col("duration"), F.lit(0)) <= 0)
     timed_rules = rules.where((F.col("enabled") == 1) & (F.col("duration") > 0))
-    scoped = rules_in_scope(good, timed_rules)
-    sustained = (sustained_firings(scoped, ["sensor_id", "rule_id"], "ts",
-                                   "reading_id", "holds", "duration")
-                 .join(rest.select("reading_id"), "reading_id", "left_semi"))
+    # Readings with a tier alert neither fire nor end a run of the others.
+    scoped = rules_in_scope(rest, timed_rules)
+    sustained = sustained_firings(scoped, ["sensor_id", "rule_id"], "ts",
+                                  "reading_id", "holds", "duration")
     cols = ["reading_id", "sensor_id", "ts", "value", "rule_id", "level",
             F.col("threshold_value").cast("decimal(12,4)")
             .alias("threshold_value")]

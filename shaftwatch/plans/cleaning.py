@@ -15,11 +15,11 @@ Both use row-count windows over each sensor's history, computed by
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shaftwatch.operators.rolling import (chunk_with_halo, ema_window_rows,
-                                          exponential_smoothing, last_rows)
+from shaftwatch.operators.rolling import (chunk_with_halo, last_rows,
+                                          with_smoothing)
 from shaftwatch.sources.tables import load
 
 ORDER = ["ts", "reading_id"]
@@ -36,20 +36,17 @@ def clean_readings(readings: DataFrame, sensors: DataFrame, window: int = 100,
                         "location").join(reg, "sensor_id", "left")
     known = j.where(F.col("known"))
     unknown = j.where(F.col("known").isNull())
-    halo = max(window, ema_window_rows(alpha)) - 1
     chunks = chunk_with_halo(known, ["sensor_id"],
-                             [F.col(c) for c in ORDER], halo, chunk_rows)
+                             [F.col(c) for c in ORDER], window - 1, chunk_rows)
     x = F.col("value").cast("double")
     w = last_rows(["sensor_id"], window)
     n, mean, sd = F.count(x).over(w), F.avg(x).over(w), F.stddev_samp(x).over(w)
     sd1 = F.when(sd == 0, F.lit(1.0)).otherwise(sd)
     quality = F.when(n < min_rows, F.lit(1)).when(
         F.abs(x - mean) / sd1 <= F.lit(k), F.lit(1)).otherwise(F.lit(0))
-    smoothed = exponential_smoothing(F.col("value"), F.col("seq"),
-                                     ["sensor_id"], alpha)
-    cleaned = (chunks.select("*", quality.alias("quality"),
-                             smoothed.alias("smoothed"))
-               .where(~F.col("_halo")))
+    judged = (chunks.select("*", quality.alias("quality"))
+              .where(~F.col("_halo")))
+    cleaned = with_smoothing(judged, ["sensor_id"], F.col("value"), alpha)
     out_cols = [
         "reading_id", "sensor_id", "ts", x.alias("value"),
         F.coalesce("known", F.lit(False)).alias("known"),
@@ -135,20 +132,16 @@ RATE_RULES = (
 )
 
 
-def rate_of_change(history: Column, now_us: Column, now_value: Column,
-                   window_s: int) -> Column:
-    """(last - first) / whole seconds over the points in (now - w, now].
+def rate_of_change(first: Column, now_us: Column, now_value: Column) -> Column:
+    """(now - first) / whole seconds between them.
 
-    ``history`` is the array of (t, v) structs of the last rows, oldest first,
-    ending with the current row.  Fewer than two points or zero whole
-    seconds give 0; the result is rounded to 4 places half up.
+    ``first`` is the oldest point (t, seq, v) taken into account, the current
+    one if there is no other.  Zero whole seconds give 0; the result is
+    rounded to 4 places half up.
     """
-    pts = F.filter(history, lambda p: p["t"] > now_us - F.lit(window_s * 1_000_000))
-    first = pts[0]
     secs = F.floor((now_us - first["t"]) / F.lit(1_000_000))
     rate = F.round((now_value - first["v"]) / secs.cast("decimal(20,0)"), 4)
-    return (F.when((F.size(pts) < 2) | (secs == 0), F.lit(0))
-            .otherwise(rate)).cast("decimal(20,4)")
+    return F.when(secs == 0, F.lit(0)).otherwise(rate).cast("decimal(20,4)")
 
 
 def with_rates(readings: DataFrame, windows: list[int],
@@ -162,15 +155,22 @@ def with_rates(readings: DataFrame, windows: list[int],
     chunks = chunk_with_halo(readings, ["sensor_id"],
                              [F.col(c) for c in ORDER], history_rows - 1,
                              chunk_rows)
-    w = last_rows(["sensor_id"], history_rows)
-    hist = F.collect_list(F.struct(F.unix_micros("ts").alias("t"),
-                                   F.col("value").alias("v"))).over(w)
-    d = chunks.select("*", hist.alias("hist")).where(~F.col("_halo"))
+    part = Window.partitionBy("sensor_id", "_chunk")
+    d = (chunks.withColumn("_t", F.unix_micros("ts"))
+         .withColumn("_point", F.struct(F.col("_t").alias("t"), "seq",
+                                        F.col("value").alias("v"))))
+    back = history_rows - 1
+    d = d.withColumn("_oldest", F.lag("_point", back).over(part.orderBy("seq")))
     for window_s in sorted(set(windows)):
-        d = d.withColumn(f"rate_{window_s}",
-                         rate_of_change(F.col("hist"), F.unix_micros("ts"),
-                                        F.col("value"), window_s))
-    return d.drop("hist", "_chunk", "_halo")
+        recent = part.orderBy("_t").rangeBetween(1 - window_s * 1_000_000, 0)
+        d = d.withColumn(f"_first_{window_s}", F.min("_point").over(recent))
+    for window_s in sorted(set(windows)):
+        first = F.col(f"_first_{window_s}")
+        first = F.when(first["seq"] < F.col("seq") - back, F.col("_oldest")).otherwise(first)
+        d = (d.withColumn(f"rate_{window_s}",
+                          rate_of_change(first, F.col("_t"), F.col("value")))
+             .drop(f"_first_{window_s}"))
+    return d.where(~F.col("_halo")).drop("_t", "_point", "_oldest", "_chunk", "_halo")
 
 
 def rule_engine(readings: DataFrame, sensors: DataFrame,

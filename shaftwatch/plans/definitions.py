@@ -65,7 +65,9 @@ def definition_alerts(readings: DataFrame, sensors: DataFrame,
         reg, "sensor_id")
     out_cols = ["reading_id", "rule_code", "rule_type", "version", "level"]
 
-    single = json_rules(definitions).withColumn(
+    # A code whose newest version is of another kind has no single threshold.
+    current = definitions.join(defs.select("rule_def_id"), "rule_def_id", "left_semi")
+    single = json_rules(current).withColumn(
         "rule_type", F.lit("SINGLE_THRESHOLD"))
     s_hits = (_scoped(typed, single)
               .where(condition_holds(F.col("value"), F.col("operator"),

@@ -21,9 +21,12 @@ from shaftwatch.sources.tables import load
 
 
 def sensor_drift(spark: SparkSession, base_dir: str,
-                 as_of: str = "2025-11-03 00:00:00", days: int = 42,
-                 min_days: int = 14) -> DataFrame:
-    """Slope of daily means per sensor over ``days`` days before ``as_of``."""
+                 as_of: str = "2025-11-03 00:00:00", days: int = 42) -> DataFrame:
+    """Slope of daily means per sensor over ``days`` days before ``as_of``.
+
+    Every registered sensor and every other one with readings has a row; the
+    slope is null where fewer than two days have readings.
+    """
     end = ts(as_of)
     start = end - F.make_dt_interval(days=F.lit(days))
     readings = load(spark, base_dir, "readings", ["sensor_id", "ts", "value"])
@@ -38,9 +41,9 @@ def sensor_drift(spark: SparkSession, base_dir: str,
     sensors = load(spark, base_dir, "sensors",
                    ["sensor_id", "type", "min_value", "max_value"])
     span = (F.col("max_value") - F.col("min_value")).cast("double")
-    return (fit.where(F.col("days") >= min_days)
-            .join(sensors, "sensor_id", "left")
-            .select("sensor_id", "type", "days", "slope_per_day", "r2",
+    return (fit.join(sensors, "sensor_id", "full")
+            .select("sensor_id", "type", F.coalesce("days", F.lit(0)).alias("days"),
+                    "slope_per_day", "r2",
                     F.when(span > 0, F.col("slope_per_day") * F.lit(days) / span)
                     .alias("drift_share_of_range")))
 
@@ -56,11 +59,10 @@ WITH d AS (
          regr_r2(mean, (day - DATE '2025-09-22')::DOUBLE) AS r2
   FROM d GROUP BY sensor_id
 )
-SELECT f.sensor_id, s.type, f.days, f.slope_per_day, f.r2,
+SELECT coalesce(f.sensor_id, s.sensor_id) AS sensor_id, s.type, coalesce(f.days, 0) AS days, f.slope_per_day, f.r2,
        CASE WHEN (s.max_value - s.min_value)::DOUBLE > 0
             THEN f.slope_per_day * 42 / (s.max_value - s.min_value)::DOUBLE END AS drift_share_of_range
-FROM f LEFT JOIN sensors s ON f.sensor_id = s.sensor_id
-WHERE f.days >= 14
+FROM f FULL JOIN sensors s ON f.sensor_id = s.sensor_id
 """
 
 

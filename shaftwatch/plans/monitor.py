@@ -8,6 +8,8 @@ join sides are sized by the number of sensors, not by the readings.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -208,12 +210,15 @@ def zone_type_current(readings: DataFrame, sensors: DataFrame) -> DataFrame:
 
 
 # Default warning levels used by the combined-risk early warning.
-NEAR_WARNING_LEVELS = {"GAS": 0.8, "DUST": 200.0, "CO": 24.0}
+NEAR_WARNING_LEVELS = {"GAS": Decimal("0.8"), "DUST": Decimal(200), "CO": Decimal(24)}
 
 
 def near_threshold_zones(spark: SparkSession, base_dir: str,
-                         factor: float = 0.8) -> DataFrame:
-    """Zones whose current GAS, DUST and CO values are all just below warning."""
+                         factor: str = "0.8") -> DataFrame:
+    """Zones whose current GAS, DUST and CO values are all just below warning.
+
+    Limits are decimals, so a value on the lower edge counts.
+    """
     readings = load(spark, base_dir, "readings",
                     ["sensor_id", "reading_id", "ts", "value"])
     sensors = load(spark, base_dir, "sensors", ["sensor_id", "zone_code", "type"])
@@ -222,10 +227,9 @@ def near_threshold_zones(spark: SparkSession, base_dir: str,
     wide = cur.groupBy("zone_code").pivot(
         "type", list(NEAR_WARNING_LEVELS)).agg(F.first("value"))
 
-    def near(col: str, w: float) -> Column:
-        return (F.col(col) >= F.lit(factor * w)) & (F.col(col) < F.lit(w))
-
-    return (wide.where(near("GAS", 0.8) & near("DUST", 200.0) & near("CO", 24.0))
+    near = [(F.col(c) >= F.lit(Decimal(factor) * w)) & (F.col(c) < F.lit(w))
+            for c, w in NEAR_WARNING_LEVELS.items()]
+    return (wide.where(near[0] & near[1] & near[2])
             .select("zone_code", F.col("GAS").alias("gas_value"),
                     F.col("DUST").alias("dust_value"),
                     F.col("CO").alias("co_value")))
@@ -249,30 +253,35 @@ WHERE g.type = 'GAS'
 """
 
 
-def zone_ancestors(zones: DataFrame, max_depth: int = 64) -> DataFrame:
+def zone_ancestors(zones: DataFrame) -> DataFrame:
     """(zone_code, ancestor, distance) for every zone and each of its
-    ancestors, itself included at distance 0.
+    ancestors, itself included at distance 0, at any depth.
 
-    A zone whose parent is null or not in the table is a root.  The closure is
-    grown one level per round of joins; the tree is configuration (a few
-    hundred rows at most) and the loop stops when a level adds nothing.
+    A zone whose parent is null or not in the table is a root.  Each turn
+    doubles the distance covered, so a chain of n zones takes log2(n) turns.
+    Zones that are their own ancestors raise an error.
     """
-    nodes = zones.select("zone_code", "parent_zone_code")
-    edges = (nodes.alias("c")
-             .join(nodes.select("zone_code").alias("p"),
-                   F.col("c.parent_zone_code") == F.col("p.zone_code"))
-             .select(F.col("c.zone_code").alias("child"),
-                     F.col("p.zone_code").alias("parent")))
+    nodes = zones.select("zone_code").where("zone_code IS NOT NULL")
+    step = (zones.select("zone_code", F.col("parent_zone_code").alias("ancestor"))
+            .join(nodes.withColumnRenamed("zone_code", "ancestor"), "ancestor")
+            .select("zone_code", "ancestor", F.lit(1).alias("distance")))
     closure = nodes.select("zone_code", F.col("zone_code").alias("ancestor"),
                            F.lit(0).alias("distance"))
-    frontier = closure
-    for depth in range(1, max_depth + 1):
-        frontier = (frontier.join(edges, frontier["ancestor"] == edges["child"])
-                    .select("zone_code", F.col("parent").alias("ancestor"),
-                            F.lit(depth).alias("distance")))
-        if frontier.isEmpty():
-            break
-        closure = closure.unionByName(frontier)
+    limit = nodes.count()
+    reach = 1  # step holds the ancestors at exactly this distance
+    while not (step := step.checkpoint()).isEmpty():
+        if reach >= limit:
+            raise ValueError("the zone tree has a cycle")
+        above = step.select(F.col("zone_code").alias("ancestor"),
+                            F.col("ancestor").alias("_above"))
+        further = closure.join(above, "ancestor").select(
+            "zone_code", F.col("_above").alias("ancestor"),
+            (F.col("distance") + reach).alias("distance"))
+        closure = closure.unionByName(further).checkpoint()
+        step = step.join(above, "ancestor").select(
+            "zone_code", F.col("_above").alias("ancestor"),
+            F.lit(2 * reach).alias("distance"))
+        reach *= 2
     return closure
 
 

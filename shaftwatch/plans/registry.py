@@ -57,7 +57,7 @@ def apply_reported(sensors: DataFrame, messages: DataFrame) -> DataFrame:
                      ("dataUploadDelay", "data_upload_delay")):
         dtype = sensors.schema[col].dataType
         out = out.withColumn(col, F.coalesce(
-            F.col("reported")[key].cast("double").cast(dtype), F.col(col)))
+            F.col("reported")[key].try_cast("double").try_cast(dtype), F.col(col)))
     status_type = sensors.schema["status"].dataType
     return (out.withColumn("status", F.when(
                 F.col("_last_report").isNotNull() & (F.col("status") == 0),

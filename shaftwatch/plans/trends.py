@@ -20,6 +20,9 @@ from shaftwatch.sources.tables import load
 
 PERIOD_DAYS = {"DAY": 1, "WEEK": 7, "MONTH": 30}
 
+# Daily values stay decimal until the period's value is rounded half up.
+EXACT = "decimal(30,15)"
+
 
 def trend_alerts(readings: DataFrame, sensors: DataFrame, rules: DataFrame,
                  as_of: str) -> DataFrame:
@@ -57,28 +60,29 @@ def trend_alerts(readings: DataFrame, sensors: DataFrame, rules: DataFrame,
     per_sensor_day = (readings.where((F.col("ts") >= start_all)
                                      & (F.col("ts") < F.to_timestamp(end)))
                       .groupBy("sensor_id", F.to_date("ts").alias("day"))
-                      .agg(F.sum(value.cast("double")).alias("s"),
+                      .agg(F.sum(value).alias("s"),
                            F.count(value).alias("n"),
-                           F.max(value.cast("double")).alias("mx"),
+                           F.max(value).alias("mx"),
                            *[F.count_if(value > F.lit(t)).alias(f"_o{i}")
                              for i, t in enumerate(thresholds)]))
     daily = (per_sensor_day.join(
         placed.select("sensor_id", F.col("type").alias("sensor_type"),
                       "location"), "sensor_id")
         .groupBy("sensor_type", "location", "day")
-        .agg((F.sum("s") / F.sum("n")).alias("day_avg"),
+        .agg((F.sum("s").cast("decimal(26,4)") / F.sum("n").cast("decimal(11,0)"))
+             .cast(EXACT).alias("day_avg"),
              F.max("mx").alias("day_max"),
              *[F.sum(f"_o{i}").alias(f"_o{i}")
                for i in range(len(thresholds))]))
     avg_max = (rule_locs.where(F.col("metric") != "OVER_THRESHOLD_COUNT")
                .join(daily, ["sensor_type", "location"])
                .withColumn("dv", F.when(F.col("metric") == "DAILY_MAX",
-                                        F.col("day_max"))
+                                        F.col("day_max").cast(EXACT))
                            .otherwise(F.col("day_avg"))))
-    over = F.lit(None).cast("double")
+    over = F.lit(None).cast(EXACT)
     for i, t in enumerate(thresholds):
         over = F.when(F.col("thr") == F.lit(t),
-                      F.col(f"_o{i}").cast("double")).otherwise(over)
+                      F.col(f"_o{i}").cast(EXACT)).otherwise(over)
     # A day without any value above the threshold has no value.
     counts = (rule_locs.where(F.col("metric") == "OVER_THRESHOLD_COUNT")
               .join(daily, ["sensor_type", "location"])
@@ -93,7 +97,9 @@ def trend_alerts(readings: DataFrame, sensors: DataFrame, rules: DataFrame,
                .groupBy("trend_rule_id", "rule_code", "sensor_type", "location",
                         "trend_direction", "consecutive_periods", "span",
                         "severity", idx.alias("p"))
-               .agg(F.round(F.avg("dv"), 4).alias("pv")))
+               # Means of thirds and the like end in ...9 or ...1: settle them
+               # before halves are rounded up.
+               .agg(F.round(F.round(F.avg("dv"), 12), 4).cast("double").alias("pv")))
     series = periods.groupBy(
         "trend_rule_id", "rule_code", "sensor_type", "location",
         "trend_direction", "consecutive_periods", "span", "severity").agg(
@@ -116,11 +122,12 @@ def trend_alerts(readings: DataFrame, sensors: DataFrame, rules: DataFrame,
 
 def trend_check(spark: SparkSession, base_dir: str,
                 as_of: str = "2025-11-03 00:00:00") -> DataFrame:
+    """Trend alerts of all enabled rules at ``as_of``, a midnight."""
     return trend_alerts(
         load(spark, base_dir, "readings", ["sensor_id", "ts", "value"]),
         load(spark, base_dir, "sensors",
              ["sensor_id", "type", "zone_code", "location"]),
-        load(spark, base_dir, "trend_rules"), as_of)
+        load(spark, base_dir, "trend_rules"), as_of).drop("rule_code")
 
 
 TREND_CHECK_SQL = """
@@ -152,7 +159,7 @@ WITH r AS (
   FROM rl JOIN a ON a.trend_rule_id = rl.trend_rule_id AND a.location = rl.location
 ), p AS (
   SELECT trend_rule_id, rule_code, sensor_type, location, trend_direction, n, L, severity,
-         CAST(floor((day - (DATE '2025-11-03' - n * L)) / L) AS INT) AS p, round(avg(dv), 4) AS pv
+         CAST(floor((day - (DATE '2025-11-03' - n * L)) / L) AS INT) AS p, round(avg(dv)::DECIMAL(28, 10), 4)::DOUBLE AS pv
   FROM d WHERE dv IS NOT NULL AND NOT (metric = 'OVER_THRESHOLD_COUNT' AND dv = 0)
   GROUP BY ALL
 ), sr AS (
@@ -160,7 +167,7 @@ WITH r AS (
          list(pv ORDER BY p) AS vals, count(*) AS k
   FROM p GROUP BY ALL
 )
-SELECT trend_rule_id, rule_code, location, sensor_type,
+SELECT trend_rule_id, location, sensor_type,
        CAST(DATE '2025-11-03' - n * L AS DATE) AS start_date, DATE '2025-11-02' AS end_date,
        vals AS period_values, severity
 FROM sr

@@ -36,3 +36,16 @@ def test_rule_engine_small_chunks(spark, sf_dir):
                                              "alarm_threshold", "power_off_threshold"])
     check_against_sql(C.rule_engine(readings, sensors, chunk_rows=130), sf_dir,
                       C.RULE_ENGINE_ALERTS_SQL)
+
+
+def test_smoothing_reaches_back_over_all_rows(spark):
+    from pyspark.sql import functions as F
+
+    from shaftwatch.operators.rolling import with_smoothing
+    values = [99999999.0] + [0.0001] * 150 + [0.0] * 900 + [5.0, 0.0]
+    rows = spark.createDataFrame([("s", i, v) for i, v in enumerate(values)], "k string, seq long, value double")
+    got = [r.smoothed for r in with_smoothing(rows, ["k"], F.col("value"), 0.3).orderBy("seq").collect()]
+    state = values[0]
+    for value, smoothed in zip(values, got):
+        state += 0.3 * (value - state)
+        assert abs(smoothed - state) <= 1e-9 * abs(state)
