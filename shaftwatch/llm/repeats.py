@@ -14,7 +14,7 @@ narrowed first, without losing a repeat:
 3. What is left are segments that share a key but differ, as at the edges of a
    copied passage.  Their bytes meet by key, and a hash-compared suffix sort
    finds the equal strings among them.  If very many segments share a key,
-   their strings are compared one by one in a distributed sort instead.
+   their strings are grouped one by one instead.
 """
 
 from __future__ import annotations
@@ -179,14 +179,14 @@ def _equal_in_groups(segments: DataFrame, length: int) -> DataFrame:
 
 
 def _equal_one_by_one(segments: DataFrame, length: int) -> DataFrame:
-    """The same for keys with very many segments: strings are sorted by their bytes."""
+    """The same for keys with very many segments: strings are grouped by their bytes."""
     strings = (segments
                .select("doc_id", "start", "bytes", F.explode(F.sequence(
                    F.lit(0), F.length("bytes") - length)).alias("within"))
                .select("doc_id", (F.col("start") + F.col("within")).alias("start"),
                        F.substring("bytes", F.col("within") + 1, F.lit(length)).alias("string")))
-    order = Window.partitionBy("string").orderBy("doc_id", "start")
-    return (strings.withColumn("place", F.row_number().over(order)).where("place > 1")
+    first = strings.groupBy("string").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+    return (strings.join(first, "string").where(F.struct("doc_id", "start") != F.col("first"))
             .select("doc_id", (F.shiftleft(F.col("start").cast("long"), 32) + 1).alias("at")))
 
 
@@ -195,8 +195,8 @@ def repeated_spans(docs: DataFrame, length: int = 100,
     """doc_id and ``removed``: sorted, disjoint byte ranges that repeat earlier text.
 
     Only documents with such a range have a row.  ``group_limit``: with more
-    different segments of one key than this, they are compared in a
-    distributed sort, with the same result.
+    different segments of one key than this, their strings are grouped one by
+    one, with the same result and no large group in one task.
     """
     marks = _marks(_segments(docs, length), group_limit).checkpoint()
     unsure = (docs.select("doc_id", F.col("text").cast("binary").alias("text"))
