@@ -577,12 +577,8 @@ FROM (SELECT * FROM tier UNION ALL SELECT * FROM listed)
 
 # ------------------------------------------------------------ escalation etc.
 
-def alert_escalation(spark: SparkSession, base_dir: str,
-                     as_of: str = "2025-11-03 00:00:00",
-                     timeout_minutes: int = 2) -> DataFrame:
-    """Pending alerts whose confirmation is overdue move one level up."""
-    alerts = load(spark, base_dir, "alerts",
-                  ["alert_no", "status", "escalation_level", "created_at"])
+def escalations(alerts: DataFrame, as_of: str, timeout_minutes: int = 2) -> DataFrame:
+    """Pending alerts whose confirmation is overdue at ``as_of`` move one level up."""
     now = ts(as_of)
     t = F.make_dt_interval(mins=F.lit(timeout_minutes))
     t2 = F.make_dt_interval(mins=F.lit(2 * timeout_minutes))
@@ -596,6 +592,15 @@ def alert_escalation(spark: SparkSession, base_dir: str,
             .where(F.col("to_level").isNotNull()))
 
 
+def alert_escalation(spark: SparkSession, base_dir: str,
+                     as_of: str = "2025-11-03 00:00:00",
+                     timeout_minutes: int = 2) -> DataFrame:
+    """Escalations due among the stored alerts."""
+    return escalations(load(spark, base_dir, "alerts",
+                            ["alert_no", "status", "escalation_level", "created_at"]),
+                       as_of, timeout_minutes)
+
+
 ALERT_ESCALATION_SQL = """
 SELECT alert_no, escalation_level AS from_level,
        CASE WHEN escalation_level = 'DUTY' THEN 'SHIFT_LEADER' ELSE 'MINE_MANAGER' END AS to_level

@@ -118,7 +118,7 @@ def sensors_back_online(folded: DataFrame, sensors: DataFrame) -> DataFrame:
                         .otherwise(F.col("status"))).drop("_back_at")
 
 
-def maintenance_history(spark: SparkSession, base_dir: str) -> DataFrame:
+def repair_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Completed maintenance per sensor, newest first, with repair hours.
 
     Completed fault orders (done or closed, with a resolution time) are the
@@ -236,9 +236,10 @@ def import_sensors(sheet: DataFrame, existing: DataFrame) -> DataFrame:
     interval 1 and status 1 (online).  ``sheet`` needs row_no (file order).
     """
     sid = F.trim(F.col("sensor_id"))
-    first = F.min("row_no").over(Window.partitionBy(sid))
+    firsts = (sheet.where(sid != "").groupBy(sid.alias("_sid"))
+              .agg(F.min("row_no").alias("_first")))
     known = existing.select(F.col("sensor_id").alias("_known_id")).distinct()
-    j = (sheet.withColumn("_first", F.when(sid != "", first))
+    j = (sheet.join(firsts, sid == F.col("_sid"), "left")
          .join(known, sid == F.col("_known_id"), "left"))
     reason = (F.when(F.col("sensor_id").isNull() | (sid == ""),
                      F.lit("empty_id"))
@@ -252,7 +253,7 @@ def import_sensors(sheet: DataFrame, existing: DataFrame) -> DataFrame:
         reason.alias("skip_reason"), reason.isNull().alias("accepted"))
 
 
-MAINTENANCE_HISTORY_SQL = """
+REPAIR_HISTORY_SQL = """
 SELECT sensor_id, order_no, fault_type, fault_level, fault_time, resolution_time, assignee,
        epoch_us(resolution_time - fault_time) / 3.6e9 AS repair_hours,
        row_number() OVER (PARTITION BY sensor_id ORDER BY resolution_time DESC, order_id DESC) AS seq,
@@ -273,3 +274,42 @@ SELECT * FROM (
     AND created_at <= TIMESTAMPTZ '2025-11-03 00:00:00+00')
 WHERE position <= 20
 """
+
+
+# ------------------------------------------------------------ reliability
+
+def sensor_reliability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Faults, repair time and maintenance cost per sensor type and protocol.
+
+    Orders and records are summed per sensor before they meet the registry,
+    so they don't multiply each other.
+    """
+    sensors = load(spark, base_dir, "sensors", ["sensor_id", "type", "protocol"])
+    hours = (F.unix_micros("resolution_time") - F.unix_micros("fault_time")) / 3.6e9
+    faults = (load(spark, base_dir, "fault_orders", ["sensor_id", "fault_time", "resolution_time"])
+              .groupBy("sensor_id").agg(F.count("*").alias("faults"), F.sum(hours).alias("hours"),
+                                        F.count(hours).alias("repaired")))
+    costs = (load(spark, base_dir, "maintenance_records", ["sensor_id", "cost"])
+             .groupBy("sensor_id").agg(F.sum("cost").alias("cost")))
+    cost = F.coalesce(F.sum("cost"), F.lit(0)).cast("decimal(20,2)")
+    repaired = F.sum("repaired")
+    return (sensors.join(faults, "sensor_id", "left").join(costs, "sensor_id", "left")
+            .groupBy("type", "protocol")
+            .agg(F.count("*").alias("sensors"), F.coalesce(F.sum("faults"), F.lit(0)).alias("faults"),
+                 (F.sum("hours") / F.when(repaired > 0, repaired)).alias("mean_repair_hours"),
+                 cost.alias("maintenance_cost"))
+            .withColumn("cost_per_sensor", F.col("maintenance_cost").cast("double") / F.col("sensors")))
+
+
+def maintenance_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Maintenance done on each sensor, newest first, with the sensor's total cost.
+
+    A sensor's records are few, as each stands for a visit by a person.
+    """
+    records = load(spark, base_dir, "maintenance_records")
+    newest = Window.partitionBy("sensor_id").orderBy(F.desc("maintenance_time"), F.desc("maintenance_id"))
+    total = F.coalesce(F.sum("cost").over(Window.partitionBy("sensor_id")), F.lit(0))
+    return records.select(
+        "sensor_id", F.row_number().over(newest).alias("seq"), "maintenance_id", "maintenance_type",
+        "maintenance_time", "person", "content", "replaced_parts", "cost", "result",
+        total.cast("decimal(20,2)").alias("total_cost"))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shaftwatch.operators.folds import cooldown_flags
-from shaftwatch.operators.scan import running_last
+from shaftwatch.operators.scan import previous_row, running_last
 from shaftwatch.sources.feed import READING_PREFIX, parse_payload
 from shaftwatch.sources.tables import load
 
@@ -63,3 +63,39 @@ def feed_delay_alarm(spark: SparkSession, base_dir: str) -> DataFrame:
     messages = load(spark, base_dir, "sensor_messages",
                     ["msg_offset", "topic", "payload", "ingest_ts"])
     return delay_alarm_changes(message_delays(messages))
+
+
+GATEWAY_STATUS_PREFIX = "mine/system/status/"
+
+
+def duration_text(minutes: Column) -> Column:
+    """Minutes as text: "2 h 5 min", below one hour "5 min"."""
+    rest = F.concat((minutes % 60).cast("string"), F.lit(" min"))
+    return F.when(minutes < 60, rest).otherwise(
+        F.concat(F.floor(minutes / 60).cast("string"), F.lit(" h "), rest))
+
+
+def gateway_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods in which a gateway reported itself offline, by event time.
+
+    Messages that repeat the gateway's last status drop out first; in what is
+    left an outage is an OFFLINE message, and its end the ONLINE one after it.
+    """
+    messages = load(spark, base_dir, "sensor_messages", ["msg_offset", "topic", "payload", "ingest_ts"])
+    doc = F.from_json("payload", "status string, timestamp string")
+    status = (messages.where(F.col("topic").startswith(GATEWAY_STATUS_PREFIX))
+              .select("msg_offset", F.substring("topic", len(GATEWAY_STATUS_PREFIX) + 1, 1 << 20).alias("gateway"),
+                      F.col("ingest_ts"), F.trim("payload").startswith("{").alias("is_object"), doc.alias("doc"))
+              .where((F.col("gateway") != "") & F.col("is_object") & F.col("doc.status").isin("ONLINE", "OFFLINE"))
+              .select("msg_offset", "gateway", F.col("doc.status").alias("status"), F.coalesce(
+                  F.try_to_timestamp(F.col("doc.timestamp")), "ingest_ts").alias("at")))
+    keys, order, day = ["gateway"], ["at", "msg_offset"], F.date_trunc("day", "at")
+    changes = (previous_row(status, keys, day, order, ["status"])
+               .where(F.coalesce(F.col("prev_status") != F.col("status"), F.lit(True))).drop("prev_status"))
+    ends = (previous_row(changes, keys, day, order, ["msg_offset"]).where("status = 'ONLINE'")
+            .select(F.col("prev_msg_offset").alias("first_offset"), F.col("at").alias("end_ts")))
+    minutes = F.floor((F.unix_micros("end_ts") - F.unix_micros("start_ts")) / F.lit(60_000_000)).cast("long")
+    return (changes.where("status = 'OFFLINE'")
+            .select(F.col("msg_offset").alias("first_offset"), "gateway", F.col("at").alias("start_ts"))
+            .join(ends, "first_offset", "left").withColumn("minutes", minutes)
+            .withColumn("duration", duration_text(F.col("minutes"))))

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shaftwatch.operators.combine import with_row
 from shaftwatch.operators.scan import previous_row
 from shaftwatch.plans.history import dedup_readings
 from shaftwatch.sources.tables import load
@@ -31,11 +32,18 @@ def completeness(readings: DataFrame, sensors: DataFrame,
     gap = ((F.unix_micros("ts") - F.unix_micros("prev_ts")).cast("double")
            / 1e6)
     per_day = prev.groupBy("sensor_id", F.to_date("ts").alias("day")).agg(
-        F.first("sampling_interval").alias("interval"),
         F.count(F.lit(1)).alias("readings"),
         F.count_if(gap > F.col("sampling_interval") * F.lit(gap_factor))
         .alias("gaps"),
         F.max(gap).alias("longest_gap_s"))
+    # A day on which a sensor stayed silent is the worst case, so every sensor
+    # has a row for every day between the first and the last reading of all.
+    days = unique.agg(F.to_date(F.min("ts")).alias("_from"), F.to_date(F.max("ts")).alias("_to"))
+    calendar = (with_row(reg, days).where("_from IS NOT NULL")
+                .select("sensor_id", F.col("sampling_interval").alias("interval"),
+                        F.explode(F.sequence("_from", "_to")).alias("day")))
+    per_day = (calendar.join(per_day, ["sensor_id", "day"], "left")
+               .fillna(0, ["readings", "gaps"]))
     expected = F.floor(F.lit(86400) / F.col("interval")).cast("bigint")
     return per_day.select(
         "sensor_id", "day", "readings", expected.alias("expected"),
@@ -60,11 +68,18 @@ WITH u AS (
          epoch_us(u.ts - lag(u.ts) OVER (PARTITION BY u.sensor_id ORDER BY u.ts, u.reading_id)) / 1e6 AS gap
   FROM u JOIN sensors s ON u.sensor_id = s.sensor_id
   WHERE s.sampling_interval > 0
+), d AS (
+  SELECT sensor_id, CAST(ts AS DATE) AS day, count(*) AS n,
+         count(*) FILTER (WHERE gap > sampling_interval * 5.0) AS gaps, max(gap) AS longest
+  FROM g GROUP BY sensor_id, CAST(ts AS DATE)
+), c AS (
+  SELECT s.sensor_id, s.sampling_interval, CAST(t.day AS DATE) AS day
+  FROM sensors s, (SELECT unnest(generate_series(min(ts)::DATE, max(ts)::DATE, INTERVAL 1 DAY)) AS day FROM u) t
+  WHERE s.sampling_interval > 0
 )
-SELECT sensor_id, CAST(ts AS DATE) AS day, count(*) AS readings,
-       CAST(floor(86400 / any_value(sampling_interval)) AS BIGINT) AS expected,
-       round(count(*) / floor(86400 / any_value(sampling_interval)), 4) AS completeness,
-       count(*) FILTER (WHERE gap > sampling_interval * 5.0) AS gaps,
-       max(gap) AS longest_gap_s
-FROM g GROUP BY sensor_id, CAST(ts AS DATE)
+SELECT c.sensor_id, c.day, coalesce(n, 0) AS readings,
+       CAST(floor(86400 / sampling_interval) AS BIGINT) AS expected,
+       round(coalesce(n, 0) / floor(86400 / sampling_interval), 4) AS completeness,
+       coalesce(gaps, 0) AS gaps, longest AS longest_gap_s
+FROM c LEFT JOIN d ON c.sensor_id = d.sensor_id AND c.day = d.day
 """

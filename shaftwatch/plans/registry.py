@@ -13,9 +13,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shaftwatch.plans.devices import SHADOW_PREFIX, reported_state
+from shaftwatch.plans.devices import SHADOW_PREFIX, apply_approved, reported_state
 from shaftwatch.plans.history import latest_rows
 from shaftwatch.sources import sinks
+from shaftwatch.sources.tables import load
 
 
 def reported_values(messages: DataFrame) -> DataFrame:
@@ -67,6 +68,26 @@ def apply_reported(sensors: DataFrame, messages: DataFrame) -> DataFrame:
             .drop("reported", "_last_report"))
 
 
+def with_approved_thresholds(sensors: DataFrame, requests: DataFrame) -> DataFrame:
+    """The registry with the tiers that approved requests replace."""
+    tiers = ["warning_threshold", "alarm_threshold", "power_off_threshold"]
+    applied = apply_approved(requests, sensors).select("sensor_id", *tiers)
+    return sensors.drop(*tiers).join(applied, "sensor_id").select(*sensors.columns)
+
+
+def publish_thresholds(spark: SparkSession, base_dir: str, registry_dir: str,
+                       audit_dir: str) -> str:
+    """Write the registry with approved thresholds as a new version, and its audit rows.
+
+    An alert stream that reads ``registry_dir`` uses it from its next batch on.
+    """
+    requests = load(spark, base_dir, "threshold_requests")
+    path = sinks.write_version(with_approved_thresholds(
+        load(spark, base_dir, "sensors"), requests), registry_dir)
+    sinks.write_version(threshold_audit_rows(requests), audit_dir)
+    return path
+
+
 def threshold_audit_rows(requests: DataFrame) -> DataFrame:
     """One audit row per decided change request: APPROVE or REJECT."""
     decided = requests.where(F.col("status").isin(1, 2))
@@ -113,7 +134,6 @@ def store_cleaned(cleaned: DataFrame, sensors: DataFrame, out_dir: str,
 
 def refresh_registry(spark: SparkSession, base_dir: str, out_dir: str) -> str:
     """Registry with readings and shadow reports applied, as a new version."""
-    from shaftwatch.sources.tables import load
     sensors = load(spark, base_dir, "sensors")
     readings = load(spark, base_dir, "readings", ["sensor_id", "ts"])
     messages = load(spark, base_dir, "sensor_messages",

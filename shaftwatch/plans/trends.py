@@ -120,14 +120,20 @@ def trend_alerts(readings: DataFrame, sensors: DataFrame, rules: DataFrame,
                     vals.alias("period_values"), "severity"))
 
 
-def trend_check(spark: SparkSession, base_dir: str,
-                as_of: str = "2025-11-03 00:00:00") -> DataFrame:
-    """Trend alerts of all enabled rules at ``as_of``, a midnight."""
+def trend_candidates(spark: SparkSession, base_dir: str,
+                     as_of: str = "2025-11-03 00:00:00") -> DataFrame:
+    """Trend alerts of all enabled rules at ``as_of``, a midnight, with rule codes."""
     return trend_alerts(
         load(spark, base_dir, "readings", ["sensor_id", "ts", "value"]),
         load(spark, base_dir, "sensors",
              ["sensor_id", "type", "zone_code", "location"]),
-        load(spark, base_dir, "trend_rules"), as_of).drop("rule_code")
+        load(spark, base_dir, "trend_rules"), as_of)
+
+
+def trend_check(spark: SparkSession, base_dir: str,
+                as_of: str = "2025-11-03 00:00:00") -> DataFrame:
+    """Rules and locations whose period values rise or fall throughout."""
+    return trend_candidates(spark, base_dir, as_of).drop("rule_code")
 
 
 TREND_CHECK_SQL = """

@@ -34,6 +34,20 @@ def append_history(readings: DataFrame, path: str,
      .write.mode("append").partitionBy("date").parquet(path))
 
 
+def retained_history(spark: SparkSession, path: str, folder: str, as_of: str,
+                     days: int = 30) -> str:
+    """Copy a history without its expired date partitions to a new version.
+
+    A partition is expired if its whole day lies before ``as_of`` minus
+    ``days``.  The old version stays for the storage's own clean-up.
+    """
+    limit = F.to_date(F.to_timestamp(F.lit(as_of)) - F.make_dt_interval(days=F.lit(days)))
+    target = os.path.join(folder, f"version={uuid.uuid4().hex}")
+    (spark.read.parquet(path).where(F.col("date") >= limit)
+     .write.mode("errorifexists").partitionBy("date").parquet(target))
+    return target
+
+
 def write_version(df: DataFrame, folder: str) -> str:
     """Write ``df`` as a new version below ``folder``; returns its path."""
     path = os.path.join(folder, f"version={uuid.uuid4().hex}")
@@ -41,6 +55,16 @@ def write_version(df: DataFrame, folder: str) -> str:
     return path
 
 
+def read_newest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version in a folder of versions; any other table as it is."""
+    rows = spark.read.parquet(path)
+    if "version" not in rows.columns:
+        return rows
+    newest = (rows.select("version", "_metadata.file_modification_time")
+              .agg(F.max_by("version", "file_modification_time")).first()[0])
+    return rows.where(F.col("version") == newest).drop("version")
+
+
 def append_report_record(spark: SparkSession, path: str, report_no: str,
                          period_start: str, period_end: str, source: str,
                          status: int, totals: DataFrame | None = None) -> None:

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "readings", "sensor_messages", "sensors", "zones", "alert_rules",
     "rule_definitions", "trend_rules", "alerts", "alert_actions",
-    "threshold_requests", "fault_orders", "action_runs",
+    "threshold_requests", "fault_orders", "action_runs", "users", "roles",
+    "permissions", "maintenance_records",
 )
 
 

@@ -100,13 +100,23 @@ def cleaned_stream(readings: DataFrame, sensors: DataFrame, window: int = 100,
 
 def clean_stream_job(spark: SparkSession, readings_path: str,
                      sensors_path: str, out_dir: str) -> None:
-    """Clean the reading stream continuously into ``cleaned``."""
+    """Clean the reading stream continuously into the platform's stores.
+
+    ``cleaned`` is the time series with every row, ``history`` leaves out
+    unknown sensors, and ``processed`` holds the rows of good quality that
+    alerting consumes.  A repeated batch replaces what it wrote before.
+    """
     readings = stream_table(spark, readings_path).select(
         "reading_id", "sensor_id", "ts", "value", "location")
     sensors = spark.read.parquet(sensors_path)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         write_batch(batch, out_dir, "cleaned", batch_id)
+        dated = batch.withColumn("date", F.to_date("ts"))
+        write_batch(dated.where("known"), out_dir, "history", batch_id, ["date"])
+        write_batch(dated.where("quality = 1"), out_dir, "processed", batch_id, ["date"])
+        batch.unpersist()
 
     run_available_now(cleaned_stream(readings, sensors),
                       os.path.join(out_dir, "_checkpoint"), on_batch)

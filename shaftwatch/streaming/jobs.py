@@ -11,6 +11,7 @@ written result, so the stream and the batch form can be compared.
 from __future__ import annotations
 
 import os
+from bisect import bisect_right
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,7 @@ from shaftwatch.plans.alerts import dispatch_rows
 from shaftwatch.session import run_folder
 from shaftwatch.sources.feed import (READING_COLUMNS, ROUTES, accepted_readings,
                                      parse_readings, quarantined, with_route)
+from shaftwatch.sources.sinks import read_newest
 from shaftwatch.sources.tables import load, table_path
 from shaftwatch.streaming.runner import (latest_version, read_batches,
                                          run_available_now, stream_table,
@@ -84,7 +86,10 @@ ALERT_EVENT_SCHEMA = T.StructType([
     T.StructField("location", T.StringType()),
 ])
 
-_COOLDOWN_STATE = T.StructType([T.StructField("last_us", T.LongType())])
+_COOLDOWN_STATE = T.StructType([T.StructField("emitted_us", T.ArrayType(T.LongType()))])
+
+# Readings arrive up to two days late.
+LATENESS_DAYS = 3
 
 
 def tier_candidates(readings: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -110,24 +115,31 @@ def tier_candidates(readings: DataFrame, sensors: DataFrame) -> DataFrame:
         "sensor_name", "sensor_type", "location")
 
 
-def _cooldown_with_state(seconds: float):
+def _cooldown_with_state(seconds: float, lateness_days: int = LATENESS_DAYS):
     gap = int(round(seconds * 1_000_000))
+    horizon = lateness_days * 86_400_000_000
 
     def fn(key, pdfs, state):
+        """Emit a row unless an alert was emitted less than the gap before it.
+
+        The state holds the emitted times of the last days in order, so a row
+        that arrives late is held against the alerts around its own time.
+        """
         pdf = pd.concat(list(pdfs), ignore_index=True)
-        last = state.get[0] if state.exists else None
+        emitted = list(state.get[0]) if state.exists else []
         if len(pdf):
             pdf = pdf.sort_values(["ts", "reading_id"], kind="stable")
             naive = pd.to_datetime(pdf["ts"], utc=True).dt.tz_convert(None)
             t = naive.to_numpy().astype("datetime64[us]").astype("int64")
             keep = np.zeros(len(pdf), dtype=bool)
-            for i in range(len(t)):
-                if last is None or t[i] - last >= gap:
+            for i, now in enumerate(t.tolist()):
+                before = bisect_right(emitted, now)
+                if not before or now - emitted[before - 1] >= gap:
                     keep[i] = True
-                    last = int(t[i])
+                    emitted.insert(before, now)
             pdf = pdf[keep]
-        if last is not None:
-            state.update((last,))
+        if emitted:
+            state.update((emitted[bisect_right(emitted, emitted[-1] - horizon - gap):],))
         yield pdf
 
     return fn
@@ -169,19 +181,20 @@ def alert_events(alerts: DataFrame) -> DataFrame:
 def threshold_alert_job_refreshing(spark: SparkSession, readings_path: str,
                                    sensors_path: str, out_dir: str,
                                    cooldown_seconds: float = 30.0,
-                                   max_files_per_trigger: int | None = None
-                                   ) -> None:
+                                   max_files_per_trigger: int | None = None,
+                                   lateness_days: int = LATENESS_DAYS) -> None:
     """Tier alerts whose registry is re-read for every micro-batch.
 
-    The per-sensor cooldown state (last emitted time) is a small table
-    versioned by batch id next to the outputs.  A candidate less than the
-    cooldown after the sensor's last emitted alert is suppressed whatever its
-    order; the remaining candidates are folded from a free state by the
-    chunked cooldown.  Every output of a batch is written under its batch
-    id, so a replayed batch overwrites its own results and state.
+    ``sensors_path`` is a table or a folder of versions, of which every batch
+    takes the newest.  The cooldown state is the table of alerts emitted in the
+    last ``lateness_days``, versioned by batch id next to the outputs: a
+    candidate is suppressed if one lies less than the cooldown before it, in
+    event time, so late readings still raise their alerts.  Candidates later
+    than that go to ``too_late``.  Every output of a batch is written under its
+    batch id, so a replayed batch overwrites its own results and state.  A
+    state that can't be read stops the job.
     """
     from shaftwatch.operators.folds import cooldown_flags
-    from pyspark.errors import AnalysisException
     gap_us = int(round(cooldown_seconds * 1_000_000))
     readings = stream_table(spark, readings_path, max_files_per_trigger) \
         .withWatermark("ts", "5 seconds")
@@ -190,31 +203,33 @@ def threshold_alert_job_refreshing(spark: SparkSession, readings_path: str,
         return os.path.join(out_dir, "cooldown_state", f"batch_id={batch_id}")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        sensors = spark.read.parquet(sensors_path)
-        cands = tier_candidates(batch, sensors)
-        prev = None
+        cands = tier_candidates(batch, read_newest(spark, sensors_path))
+        us, oldest = F.unix_micros("ts"), None
         if batch_id > 0:
-            try:
-                prev = spark.read.parquet(state_path(batch_id - 1))
-            except AnalysisException:
-                prev = None
-        if prev is not None:
-            cands = (cands.join(prev, "sensor_id", "left")
-                     .where(F.col("last_us").isNull()
-                            | (F.unix_micros("ts") >= F.col("last_us")
-                               + F.lit(gap_us)))
-                     .drop("last_us"))
+            before = spark.read.parquet(state_path(batch_id - 1))
+            newest = before.agg(F.max("emitted_us")).first()[0]
+            if newest is not None:
+                oldest = newest - lateness_days * 86_400_000_000
+            slot = F.floor(F.col("emitted_us") / gap_us)
+            recent = before.select(F.col("sensor_id").alias("_sensor"), "emitted_us",
+                                   F.explode(F.array(slot, slot + 1)).alias("_slot"))
+            near = ((F.col("sensor_id") == F.col("_sensor"))
+                    & (F.floor(us / gap_us) == F.col("_slot"))
+                    & (us >= F.col("emitted_us")) & (us - F.col("emitted_us") < gap_us))
+            cands = cands.join(recent, near, "left_anti")
+        if oldest is not None:
+            write_batch(cands.where(us < oldest), out_dir, "too_late", batch_id)
+            cands = cands.where(us >= oldest)
         emitted = (cooldown_flags(cands, ["sensor_id"], "ts", "reading_id",
                                   cooldown_seconds)
                    .where("emitted").drop("emitted")
                    .select(*ALERT_EVENT_SCHEMA.fieldNames())).persist()
         write_batch(emitted, out_dir, "alerts", batch_id)
         write_batch(alert_events(emitted), out_dir, "alert_events", batch_id)
-        latest = emitted.groupBy("sensor_id").agg(
-            F.max(F.unix_micros("ts")).alias("last_us"))
-        state = latest if prev is None else (
-            prev.unionByName(latest).groupBy("sensor_id")
-            .agg(F.max("last_us").alias("last_us")))
+        state = emitted.select("sensor_id", us.alias("emitted_us"))
+        if batch_id > 0:
+            state = state.unionByName(before if oldest is None else before.where(
+                F.col("emitted_us") >= oldest - gap_us))
         state.write.mode("overwrite").parquet(state_path(batch_id))
         emitted.unpersist()
 

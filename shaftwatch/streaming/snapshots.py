@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,12 +57,9 @@ def zone_snapshot_job(spark: SparkSession, readings_path: str,
         # so a restarted query continues from it.
         newest = latest_rows(batch)
         merged = newest
-        if batch_id > 0:
-            try:
-                merged = latest_rows(spark.read.parquet(version(batch_id - 1))
-                                     .unionByName(newest))
-            except AnalysisException:
-                merged = newest
+        if batch_id > 0:  # without it sensors would vanish, so a failed read stops the job
+            merged = latest_rows(spark.read.parquet(version(batch_id - 1))
+                                 .unionByName(newest))
         write_batch(merged, out_dir, "latest", batch_id)
         sensors = spark.read.parquet(sensors_path)
         write_batch(zone_rollup_from(spark.read.parquet(version(batch_id)),

@@ -82,11 +82,11 @@ def test_operation_audit_cut_and_order(spark):
     check_against_sql(M.operation_audit(spark, base), base, sql)
 
 
-def test_maintenance_history_totals(spark):
+def test_repair_history_totals(spark):
     base = os.path.join(data_root(), "sf0.01")
     sql = """SELECT sensor_id, order_no, fault_type, fault_level, fault_time, resolution_time, assignee,
         epoch_us(resolution_time - fault_time) / 3.6e9,
         row_number() OVER (PARTITION BY sensor_id ORDER BY resolution_time DESC, order_id DESC),
         sum(epoch_us(resolution_time - fault_time) / 3.6e9) OVER (PARTITION BY sensor_id)
         FROM fault_orders WHERE status IN (2, 3) AND resolution_time IS NOT NULL"""
-    check_against_sql(M.maintenance_history(spark, base), base, sql)
+    check_against_sql(M.repair_history(spark, base), base, sql)

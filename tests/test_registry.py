@@ -68,7 +68,7 @@ def test_store_cleaned_fans_out(spark, small_dir):
 def test_message_texts(spark, sf_dir):
     f = messages.fault_order_text(load(spark, sf_dir, "fault_orders")).collect()
     assert f and all(r.body.startswith("Fault order ") for r in f)
-    t = messages.trend_alert_text(trends.trend_check(spark, os.path.join(
+    t = messages.trend_alert_text(trends.trend_candidates(spark, os.path.join(
         os.path.dirname(sf_dir), "sf0.1"))).collect()
     assert t and all("Values " in r.body for r in t)
 

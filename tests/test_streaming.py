@@ -141,3 +141,48 @@ def test_refreshing_stream_carries_state_across_batches(spark, sf_dir):
     assert got.select("batch_id").distinct().count() == 3
     want = spark_rows(S.threshold_alert_stream(spark, sf_dir))
     assert_same_rows(spark_rows(got.drop("batch_id")), want)
+
+
+def test_late_alerts_are_emitted_and_a_missing_state_stops_the_job(spark, tmp_path):
+    """Alerts of 10:00 arrive first; those of 08:00 come in the next micro-batch."""
+    day, value = dt.datetime(2025, 10, 1), decimal.Decimal(9)
+    source, sensors, out = (str(tmp_path / x) for x in ("readings", "sensors", "out"))
+    spark.createDataFrame(
+        [("s", "name", "GAS", decimal.Decimal(1), None, None)],
+        "sensor_id string, name string, type string, warning_threshold decimal(10,4), "
+        "alarm_threshold decimal(10,4), power_off_threshold decimal(10,4)").write.parquet(sensors)
+
+    def feed(*rows):
+        (spark.createDataFrame([(i, "s", day + dt.timedelta(seconds=t), value, 1, "here") for i, t in rows],
+                               "reading_id long, sensor_id string, ts timestamp, value decimal(12,4), quality int, "
+                               "location string").coalesce(1).write.mode("append").parquet(source))
+
+    feed((1, 36000), (2, 36040))
+    S.threshold_alert_job_refreshing(spark, source, sensors, out)
+    feed((3, 28800), (4, 28829), (5, 36029), (6, 35990), (7, 36070), (8, -4 * 86400))
+    S.threshold_alert_job_refreshing(spark, source, sensors, out)
+    emitted = {r.reading_id for r in spark.read.parquet(f"{out}/alerts").collect()}
+    assert emitted == {1, 2, 3, 6, 7}
+    assert [r.reading_id for r in spark.read.parquet(f"{out}/too_late").collect()] == [8]
+
+    static = str(tmp_path / "static")
+    S.threshold_alert_job(spark, source, sensors, static)
+    assert {r.reading_id for r in spark.read.parquet(f"{static}/alerts").collect()} >= {3, 7, 8}
+
+    os.rename(f"{out}/cooldown_state", f"{out}/moved")
+    feed((9, 40000))
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        S.threshold_alert_job_refreshing(spark, source, sensors, out)
+
+
+def test_alert_stream_uses_published_thresholds(spark, sf_dir, tmp_path):
+    from shaftwatch.plans import registry
+    from shaftwatch.sources.sinks import read_newest
+    folder = str(tmp_path / "registry")
+    for _ in range(2):
+        registry.publish_thresholds(spark, sf_dir, folder, str(tmp_path / "audit"))
+    published = read_newest(spark, folder)
+    stored = spark.read.parquet(f"{sf_dir}/sensors.parquet")
+    assert published.count() == stored.count() and published.columns == stored.columns
+    assert published.select("sensor_id", "warning_threshold").exceptAll(
+        stored.select("sensor_id", "warning_threshold")).count() > 0

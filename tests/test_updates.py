@@ -37,7 +37,7 @@ def test_lifecycle_applied(spark, sf_dir):
 
 def test_new_trend_alerts_skip_covered(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    cands = trends.trend_check(spark, base).cache()
+    cands = trends.trend_candidates(spark, base).cache()
     first = cands.limit(3).select("trend_rule_id", "location", "start_date", "end_date",
                                   F.lit(1).alias("status"))
     fresh = updates.new_trend_alerts(cands, first)
