@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shaftwatch.llm.tables import one_row_per_id
-from shaftwatch.llm.tokens import PRE_TOKEN, encoding
+from shaftwatch.llm.tokens import PRE_TOKEN, encoding, token_bytes
 
 #: Boundaries this close to a chunk's cut end may move once more text follows.
 _UNSURE = 3
@@ -113,8 +113,8 @@ def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        join = encoding(shared.value).decode_bytes
+        stands_for = token_bytes(shared.value).__getitem__
         flat, offsets = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
-        return pa.array([join(flat[a:z].tolist()) for a, z in pairwise(offsets)], pa.binary())
+        return pa.array([b"".join(map(stands_for, flat[a:z].tolist())) for a, z in pairwise(offsets)], pa.binary())
 
     return encoded.withColumn("decoded", decode(F.coalesce("ids", F.array().cast("array<int>"))))

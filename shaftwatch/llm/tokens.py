@@ -20,9 +20,18 @@ def read_ranks(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
+def _parse(ranks: bytes) -> dict[bytes, int]:
+    pairs = (line.split() for line in ranks.splitlines() if line)
+    return {base64.b64decode(token): int(rank) for token, rank in pairs}
+
+
 @lru_cache(maxsize=4)
 def encoding(ranks: bytes) -> tiktoken.Encoding:
     """The tokenizer of a rank file's content, built once per process; it has no special tokens."""
-    pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens={}, mergeable_ranks={
-        base64.b64decode(token): int(rank) for token, rank in pairs})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens={}, mergeable_ranks=_parse(ranks))
+
+
+@lru_cache(maxsize=4)
+def token_bytes(ranks: bytes) -> dict[int, bytes]:
+    """What each token stands for: all that decoding needs, at a fraction of a tokenizer's memory."""
+    return {rank: token for token, rank in _parse(ranks).items()}
