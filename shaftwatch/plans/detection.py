@@ -320,38 +320,29 @@ def thresholds_in_force(readings: DataFrame, requests: DataFrame,
                         sensors: DataFrame) -> DataFrame:
     """Tiers in force at each reading, from approved changes (as-of join).
 
-    Approved changes and readings are merged into one time line per sensor;
-    a change at the same instant as a reading is already in force (changes
-    sort first at equal times; among changes the greater request id wins).
-    A chunked running ``last`` per tier then carries values forward.
+    People approve changes, so a sensor has few; they travel with it as a list
+    per tier, and each reading picks the latest one up to its own time (of
+    equal times the greater request id).  Readings are neither sorted nor
+    grouped.
     """
     tiers = {"WARNING": "warning_threshold", "ALARM": "alarm_threshold",
              "POWER_OFF": "power_off_threshold"}
-    known = sensors.select("sensor_id", *tiers.values())
+    change = F.struct(F.col("approved_at").alias("at"), "request_id",
+                      F.col("new_value").alias("value"))
     changes = (requests.where((F.col("status") == 1)
-                              & F.col("approved_at").isNotNull()
-                              & F.col("threshold_type").isin(*tiers))
-               .join(known.select("sensor_id"), "sensor_id", "left_semi")
-               .select("sensor_id", F.col("approved_at").alias("t"),
-                       F.lit(0).alias("kind"),
-                       F.col("request_id").alias("k"),
-                       F.lit(None).cast("bigint").alias("reading_id"),
-                       *[F.when(F.col("threshold_type") == name,
-                                F.col("new_value")).alias(f"_{col}")
-                         for name, col in tiers.items()]))
-    rows = (readings.join(known.select("sensor_id"), "sensor_id", "left_semi")
-            .select("sensor_id", F.col("ts").alias("t"), F.lit(1).alias("kind"),
-                    F.col("reading_id").alias("k"), "reading_id",
-                    *[F.lit(None).cast("decimal(10,4)").alias(f"_{col}")
-                      for col in tiers.values()]))
-    line = changes.unionByName(rows)
-    carried = running_last(line, ["sensor_id"], F.date_trunc("hour", "t"),
-                           ["t", "kind", "k"],
-                           [f"_{col}" for col in tiers.values()])
-    out = carried.where(F.col("kind") == 1).join(known, "sensor_id")
-    return out.select("reading_id", "sensor_id", *[
-        F.coalesce(F.col(f"_{col}_last"), F.col(col)).cast("decimal(10,4)")
-        .alias(col) for col in tiers.values()])
+                              & F.col("approved_at").isNotNull())
+               .groupBy("sensor_id")
+               .agg(*[F.collect_list(F.when(F.col("threshold_type") == name, change))
+                      .alias(f"_{col}") for name, col in tiers.items()]))
+    known = (sensors.select("sensor_id", *tiers.values())
+             .join(changes, "sensor_id", "left"))
+
+    def in_force(col: str) -> Column:
+        latest = F.array_max(F.filter(f"_{col}", lambda c: c["at"] <= F.col("ts")))
+        return F.coalesce(latest["value"], F.col(col)).cast("decimal(10,4)").alias(col)
+
+    return readings.join(known, "sensor_id").select(
+        "reading_id", "sensor_id", *[in_force(col) for col in tiers.values()])
 
 
 def thresholds_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
