@@ -16,6 +16,8 @@ Both are sequential per key.  They are made parallel in two ways:
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -98,6 +100,92 @@ def _batch_helpers():
     return _ranges, _micros_of
 
 
+def _pass_through(tau: int | None, heads, exits) -> list[int | None]:
+    """The clock on entering each of a series of chunks."""
+    entered = []
+    for head, exit_ in zip(heads, exits):
+        entered.append(tau)
+        j = 0 if tau is None else bisect_left(head, tau)
+        tau = tau if exit_[j] == -1 else int(exit_[j])
+    return entered
+
+
+def _chunk_entries(summaries: DataFrame, keys: list[str], gap_us: int,
+                   levels: list[str]) -> DataFrame:
+    """How each chunk is entered: the index of the first row past the clock.
+
+    ``summaries`` has a row per key and chunk: head, the times at which a
+    running clock matters, and exits, the clock on leaving for each of them.
+    No task gets more than the chunks of one unit of ``levels`` at once, or the
+    last level's units of a key.
+    """
+    _ranges, _micros_of = _batch_helpers()
+    clock = [T.StructField("_tau", T.LongType())]
+    chunk_fields = [summaries.schema[c] for c in (*keys, "_chunk")]
+    parts = int(summaries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def by_unit(frame: DataFrame) -> DataFrame:
+        return frame.repartition(parts, *keys, "_unit").sortWithinPartitions(*keys, "_unit", "_chunk")
+
+    def combine(batches):
+        """One summary for all chunks of a unit, of the same form as theirs."""
+        for pdf, starts, ends in _ranges(batches, [*keys, "_unit"]):
+            unit_us = _micros_of(pdf["_unit"])
+            heads, exits = [], []
+            for a, z in zip(starts, ends):
+                inner = [[x.tolist() for x in pdf[c].iloc[a:z]] for c in ("head", "exits")]
+                head = [t for times in inner[0] for t in times if t < unit_us[a] + gap_us]
+                path: list = []
+                heads.append(head)
+                exits.append([])
+                for tau in (*head, unit_us[a] + gap_us):
+                    now = tau
+                    for i, (times, exit_) in enumerate(zip(*inner)):
+                        if len(path) > i and path[i] == now:
+                            now = path[-1]  # from here on as for the entry before
+                            break
+                        path[i:i + 1] = [now]
+                        j = bisect_left(times, now)
+                        now = now if exit_[j] == -1 else exit_[j]
+                    path[len(inner[0]):] = [now]
+                    exits[-1].append(-1 if now == tau else now)
+            out = pdf.iloc[starts][[*keys, "_unit"]].rename(columns={"_unit": "_chunk"}).reset_index(drop=True)
+            out["head"], out["exits"] = heads, exits
+            yield out
+
+    def enter(batches):
+        """The clock on entering each chunk of a unit, from that on entering the unit."""
+        for pdf, starts, ends in _ranges(batches, [*keys, "_unit"]):
+            taus = []
+            for a, z in zip(starts, ends):
+                tau = pdf["_tau"].iloc[a]
+                taus += _pass_through(None if pd.isna(tau) else int(tau), pdf["head"].iloc[a:z],
+                                      pdf["exits"].iloc[a:z])
+            out = pdf[[*keys, "_chunk"]].copy()
+            out["_tau"] = pd.array(taus, dtype="Int64")
+            yield out
+
+    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_chunk", kind="stable")
+        out = pdf[[*keys, "_chunk"]].copy()
+        out["_tau"] = pd.array(_pass_through(None, pdf["head"], pdf["exits"]), dtype="Int64")
+        return out
+
+    below = [summaries]
+    for unit in levels:
+        level = below[-1].withColumn("_unit", F.date_trunc(unit, "_chunk"))
+        below.append(by_unit(level).mapInPandas(combine, summaries.schema).checkpoint())
+    entered = below.pop().groupBy(*keys).applyInPandas(walk, T.StructType(chunk_fields + clock))
+    for unit in reversed(levels):
+        level = below.pop().withColumn("_unit", F.date_trunc(unit, "_chunk"))
+        entered = by_unit(level.join(entered.withColumnRenamed("_chunk", "_unit"), [*keys, "_unit"])) \
+            .mapInPandas(enter, T.StructType(chunk_fields + clock))
+    passed = F.size(F.filter("head", lambda t: t < F.col("_tau")))
+    return (summaries.join(entered, [*keys, "_chunk"])
+            .select(*keys, "_chunk", F.when(F.col("_tau").isNull(), 0).otherwise(passed)
+                    .cast("long").alias("_entry")))
+
+
 def cooldown_flags(df: DataFrame, keys: list[str], ts_col: str, id_col: str,
                    seconds: float, flag: str = "emitted") -> DataFrame:
     """Add ``flag``: true when the row is emitted by a greedy cooldown.
@@ -113,8 +201,9 @@ def cooldown_flags(df: DataFrame, keys: list[str], ts_col: str, id_col: str,
        clock still running into its first ``seconds`` - the chain of
        emissions is fixed, so the clock value on leaving the chunk is
        computed for each entry (a small summary per chunk);
-    2. per key, a walk over the chunk summaries in time order finds how each
-       chunk is actually entered (one small row per chunk);
+    2. the summaries of a day's chunks are combined into one for the day; the
+       days of a key are walked in order, and then each day's chunks, which
+       gives the clock on entering every chunk without gathering all of a key;
     3. per chunk, the emitted chain from that entry is marked.
     """
     gap_us = int(round(seconds * 1_000_000))
@@ -160,24 +249,8 @@ def cooldown_flags(df: DataFrame, keys: list[str], ts_col: str, id_col: str,
             yield out
 
     summaries = ordered(d.select(*grp, ts_col, id_col)).mapInPandas(
-        summarize, summary_schema)
-    entry_schema = T.StructType(key_fields + [
-        T.StructField("_entry", T.LongType())])
-
-    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_chunk", kind="stable")
-        tau, entries = None, []
-        for head, exits in zip(pdf["head"], pdf["exits"]):
-            head = np.asarray(head if head is not None else [], dtype="int64")
-            j = 0 if tau is None else int(np.searchsorted(head, tau, "left"))
-            entries.append(j)
-            e = int(exits[j])
-            tau = tau if e == -1 else e
-        out = pdf[grp].copy()
-        out["_entry"] = entries
-        return out
-
-    entries = summaries.groupBy(*part_keys).applyInPandas(walk, entry_schema)
+        summarize, summary_schema).checkpoint()
+    entries = _chunk_entries(summaries, part_keys, gap_us, ["day"])
     marked = d.join(entries, grp)
     out_schema = T.StructType(
         list(marked.schema.fields) + [T.StructField(flag, T.BooleanType())])
@@ -341,22 +414,21 @@ def _sustained_chunked(holding: DataFrame, keys: list[str], ts_col: str,
             out["d_us"] = ds
             yield out
 
-    summaries = ordered(d.select(*grp, ts_col, id_col, duration_col)) \
+    # A run within one chunk is entered free; only the others need summaries.
+    crossing = (d.groupBy(*walk_keys).agg(F.min("_chunk").alias("_a"), F.max("_chunk").alias("_z"))
+                .where("_a < _z").select(*walk_keys))
+    summaries = ordered(d.select(*grp, ts_col, id_col, duration_col)
+                        .join(crossing, walk_keys, "left_semi")) \
         .mapInPandas(summarize, summary_schema)
     entry_schema = T.StructType(key_fields + [
         T.StructField("_entry", T.LongType()),
         T.StructField("_s_in", T.LongType())])
 
     def walk(pdf: pd.DataFrame) -> pd.DataFrame:
-        # One call per key; runs are independent, so the state is reset
-        # whenever the run changes.
-        pdf = pdf.sort_values(["_brk_run", "_chunk"], kind="stable")
-        s, entries, s_ins, run = None, [], [], object()
-        for r, head, exits, free_exit, d_us in zip(
-                pdf["_brk_run"], pdf["head"], pdf["exits"], pdf["free_exit"],
-                pdf["d_us"]):
-            if r != run:
-                s, run = None, r
+        pdf = pdf.sort_values("_chunk", kind="stable")
+        s, entries, s_ins = None, [], []
+        for head, exits, free_exit, d_us in zip(
+                pdf["head"], pdf["exits"], pdf["free_exit"], pdf["d_us"]):
             if s is None:
                 entries.append(-1)
                 s_ins.append(None)
@@ -374,9 +446,8 @@ def _sustained_chunked(holding: DataFrame, keys: list[str], ts_col: str,
         out["_s_in"] = pd.array(s_ins, dtype="Int64")
         return out
 
-    walk_by = list(keys) if keys else ["_brk_run"]
-    entries = summaries.groupBy(*walk_by).applyInPandas(walk, entry_schema)
-    joined = d.join(entries, grp)
+    entries = summaries.groupBy(*walk_keys).applyInPandas(walk, entry_schema)
+    joined = d.join(entries, grp, "left").fillna(-1, ["_entry"])
     out_schema = T.StructType(
         [f for f in holding.schema.fields]
         + [T.StructField("run_start", T.TimestampType())])

@@ -149,3 +149,23 @@ def test_banded_median_equals_numpy(spark, accuracy):
     assert set(got) == set(want)
     for key in want:
         assert abs(got[key] - want[key]) < 1e-9, key
+
+
+def test_cooldown_of_one_long_key_equals_the_greedy_fold(spark):
+    """One key without a pause over several days: its chunks meet day by day only."""
+    import datetime as dt
+    import random
+
+    from shaftwatch.operators.folds import cooldown_flags
+    rng = random.Random(9)
+    t, rows = 0.0, []
+    for i in range(12_000):
+        t += rng.choice([1, 7, 13, 29, 31])
+        rows.append((i, "hot", dt.datetime(2025, 9, 1, 23, 50) + dt.timedelta(seconds=t)))
+    want, last = set(), None
+    for i, _, at in rows:
+        if last is None or (at - last).total_seconds() >= 30:
+            want.add(i)
+            last = at
+    flagged = cooldown_flags(spark.createDataFrame(rows, "id long, k string, ts timestamp"), ["k"], "ts", "id", 30.0)
+    assert {r.id for r in flagged.where("emitted").collect()} == want
