@@ -56,12 +56,15 @@ def stitch(chunks: list[dict], size: int) -> np.ndarray | None:
     return np.concatenate([*parts, chunks[-1]["ids"][begin:]])
 
 
-def encode_documents(docs: DataFrame, ranks: bytes, chunk: int = 1 << 16, overlap: int = 1 << 10) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks: bytes, chunk: int = 1 << 16, overlap: int = 1 << 10,
+                     decode: bool = False) -> DataFrame:
     """doc_id and ``ids`` (array of int) of each document, as if encoded in one go.
 
     Texts of more than ``chunk`` characters are encoded in parts.  Should one
     have no boundary that its chunks agree on, as in a word longer than
     ``overlap``, it is encoded whole.  Null and empty texts have no tokens.
+    With ``decode`` the tokens are decoded at once into ``decoded``, which saves
+    handing them to a second Python worker.
     Rows that share a doc_id become one; other columns are not passed on.
     """
     if not _UNSURE < overlap <= chunk:
@@ -89,6 +92,18 @@ def encode_documents(docs: DataFrame, ranks: bytes, chunk: int = 1 << 16, overla
     def stitched(parts: pa.Array) -> pa.Array:
         return pa.array([stitch(chunks.as_py(), chunk) for chunks in parts], pa.list_(pa.int32()))
 
+    @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        encode, stands_for = encoding(shared.value).encode_ordinary, token_bytes(shared.value).__getitem__
+        ids, decoded = [], []
+        for text in texts:
+            tokens = encode(text.as_py() or "")
+            ids.append(np.array(tokens, np.int32))
+            decoded.append(b"".join(map(stands_for, tokens)))
+        ends = np.cumsum([0, *map(len, ids)])
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate([np.zeros(0, np.int32), *ids]))
+        return pa.StructArray.from_arrays([lists, pa.array(decoded, pa.binary())], names=["ids", "decoded"])
+
     docs = one_row_per_id(docs.select("doc_id", "text"))
     long = F.length("text") > chunk
     chunks = (docs.where(long)
@@ -102,9 +117,12 @@ def encode_documents(docs: DataFrame, ranks: bytes, chunk: int = 1 << 16, overla
     joined = (chunks.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("number", "part"))).alias("parts"))
               .select("doc_id", stitched(F.col("parts.part")).alias("stitched")))
     rest = F.when(F.col("stitched").isNull(), F.col("text"))
-    return (docs.where(F.coalesce(~long, F.lit(True))).select("doc_id", whole("text").alias("ids"))
-            .unionByName(docs.where(long).join(joined, "doc_id")
-                         .select("doc_id", F.coalesce("stitched", whole(rest)).alias("ids"))))
+    short = docs.where(F.coalesce(~long, F.lit(True)))
+    parted = docs.where(long).join(joined, "doc_id").select("doc_id", F.coalesce("stitched", whole(rest)).alias("ids"))
+    if decode:
+        both = short.select("doc_id", there_and_back("text").alias("both")).select("doc_id", "both.*")
+        return both.unionByName(decode_ids(parted, ranks))
+    return short.select("doc_id", whole("text").alias("ids")).unionByName(parted)
 
 
 def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shaftwatch.llm.encoding import decode_ids, encode_documents
+from shaftwatch.llm.encoding import encode_documents
 from shaftwatch.llm.language import learn_languages, with_language
 from shaftwatch.llm.neighbours import nearest
 from shaftwatch.llm.packing import pack_documents
@@ -77,8 +77,7 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's tokens and of the bytes that they decode to."""
     ranks = read_ranks("byte_bpe_multi_50k.tiktoken")
-    encoded = encode_documents(_table(spark, folder, "documents"), ranks)
-    return decode_ids(encoded, ranks).select(
+    return encode_documents(_table(spark, folder, "documents"), ranks, decode=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

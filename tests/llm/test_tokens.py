@@ -28,6 +28,8 @@ def test_chunked_encoding_equals_encoding_at_once(spark):
     got = {r.doc_id: (r.ids, bytes(r.decoded)) for r in decode_ids(encoded, ranks).collect()}
     at_once = encoding(ranks).encode_ordinary
     assert got == {i: (at_once(t or ""), (t or "").encode()) for i, t in rows}
+    together = encode_documents(docs, ranks, chunk=60, overlap=40, decode=True)
+    assert got == {r.doc_id: (r.ids, bytes(r.decoded)) for r in together.collect()}
 
 
 def test_packed_pieces_hold_every_token_once(spark):
