@@ -24,8 +24,6 @@ def build_session(app: str = "shaftwatch", master: str | None = None,
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
-        # Python workers hold whole batches; with long texts 10000 rows are a lot.
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
