@@ -20,7 +20,7 @@ KINDS = [
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 ]
 #: Any other long token; it counts only with letters and digits, and if its owner alone has it.
-OWNED = ("owned", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}", 0, 20)
+OWNED = ("owned", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}", 0, 20)
 PLACEHOLDER = "[secret]"
 
 _SPAN = "struct<start:int,kind:int,end:int,size:int,hash:string>"
