@@ -21,11 +21,22 @@ from shaftwatch.llm.simhash import keep_one_of_each
 from shaftwatch.llm.tokens import read_ranks
 from shaftwatch.session import checkpoint_root
 
+#: Texts with fewer letters have too few n-grams to tell that no language knows them.
+JUDGED_LETTERS = 100
+#: Random letters reach about 0.01; texts in a learned language have far more than this.
+LEAST_KNOWN = 0.05
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: null texts and those without a letter."""
+    """Drop documents in no known language.
+
+    These are null texts, those without a letter, and those with letters enough
+    to judge of which no language knows more than a few n-grams.
+    """
     judged = with_language(docs, learn_languages(docs))
-    return judged.where(judged.lang_pred != UNKNOWN).select(docs.columns)
+    letters = F.length(F.regexp_replace("text", r"\P{L}+", ""))
+    foreign = (judged.known_share < LEAST_KNOWN) & (letters >= JUDGED_LETTERS)
+    return judged.where((judged.lang_pred != UNKNOWN) & ~foreign).select(docs.columns)
 
 
 def near_duplicates_once(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

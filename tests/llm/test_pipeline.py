@@ -33,3 +33,18 @@ def test_stages_keep_clean_documents_and_take_effect(spark, tmp_path):
         ids = b"".join(ids for _, ids in pieces)
         assert join([int.from_bytes(ids[i:i + 4], "little") for i in range(0, len(ids) - 4, 4)]) == text
     assert {r.doc_id for r in packed} == set(texts)
+
+
+def test_texts_that_no_language_knows_are_dropped(spark):
+    rng = random.Random(3)
+
+    def made_up(letters, n):
+        return " ".join("".join(rng.choices(letters, k=6)) for _ in range(n))
+
+    words = [made_up("abcdefghij", 1) for _ in range(50)]
+    rows = [(i, " ".join(rng.choices(words, k=60)), "en") for i in range(40)]
+    rows += [(100, made_up("бвгджзклмн", 60), None), (101, made_up("qrstuvwxyz", 60), None),
+             (102, "жук", None), (103, "Qwrt zxy.", None), (104, " ".join(words), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert kept == {*range(40), 102, 103, 104}
