@@ -11,7 +11,7 @@ every (reading, rule) pair.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shaftwatch.functions.expr import all_of, condition_holds
@@ -316,33 +316,51 @@ UNION ALL SELECT reading_id, 'CO_TEMP', zone_code, ts, 'EMERGENCY' FROM e WHERE
 
 # ------------------------------------------------------- thresholds as of
 
-def thresholds_in_force(readings: DataFrame, requests: DataFrame,
-                        sensors: DataFrame) -> DataFrame:
-    """Tiers in force at each reading, from approved changes (as-of join).
+_TIERS = {"WARNING": "warning_threshold", "ALARM": "alarm_threshold",
+          "POWER_OFF": "power_off_threshold"}
+
 
-    People approve changes, so a sensor has few; they travel with it as a list
-    per tier, and each reading picks the latest one up to its own time (of
-    equal times the greater request id).  Readings are neither sorted nor
-    grouped.
+def threshold_changes_by_day(readings: DataFrame, requests: DataFrame) -> DataFrame:
+    """Approved changes of each sensor and day, as a list per tier.
+
+    Each day with readings or changes has a row.  Its lists begin with the
+    latest change of an earlier day, so no row needs a sensor's whole history.
     """
-    tiers = {"WARNING": "warning_threshold", "ALARM": "alarm_threshold",
-             "POWER_OFF": "power_off_threshold"}
     change = F.struct(F.col("approved_at").alias("at"), "request_id",
                       F.col("new_value").alias("value"))
     changes = (requests.where((F.col("status") == 1)
                               & F.col("approved_at").isNotNull())
-               .groupBy("sensor_id")
+               .groupBy("sensor_id", F.to_date("approved_at").alias("day"))
                .agg(*[F.collect_list(F.when(F.col("threshold_type") == name, change))
-                      .alias(f"_{col}") for name, col in tiers.items()]))
-    known = (sensors.select("sensor_id", *tiers.values())
-             .join(changes, "sensor_id", "left"))
+                      .alias(col) for name, col in _TIERS.items()]))
+    days = readings.select("sensor_id", F.to_date("ts").alias("day")).distinct()
+    earlier = (Window.partitionBy("sensor_id").orderBy("day")
+               .rowsBetween(Window.unboundedPreceding, -1))
+
+    def with_carried(col: str) -> Column:
+        carried = F.max(F.array_max(col)).over(earlier)
+        return F.concat(F.array_compact(F.array(carried)),
+                        F.coalesce(col, F.array())).alias(f"_{col}")
+
+    return days.join(changes, ["sensor_id", "day"], "full").select(
+        "sensor_id", "day", *[with_carried(col) for col in _TIERS.values()])
 
+
+def thresholds_in_force(readings: DataFrame, requests: DataFrame,
+                        sensors: DataFrame) -> DataFrame:
+    """Tiers in force at each reading, from approved changes (as-of join).
+
+    Each reading meets the changes of its sensor and day and picks the latest
+    one up to its own time (of equal times the greater request id).
+    """
     def in_force(col: str) -> Column:
         latest = F.array_max(F.filter(f"_{col}", lambda c: c["at"] <= F.col("ts")))
         return F.coalesce(latest["value"], F.col(col)).cast("decimal(10,4)").alias(col)
 
-    return readings.join(known, "sensor_id").select(
-        "reading_id", "sensor_id", *[in_force(col) for col in tiers.values()])
+    return (readings.withColumn("day", F.to_date("ts"))
+            .join(sensors.select("sensor_id", *_TIERS.values()), "sensor_id")
+            .join(threshold_changes_by_day(readings, requests), ["sensor_id", "day"], "left")
+            .select("reading_id", "sensor_id", *[in_force(col) for col in _TIERS.values()]))
 
 
 def thresholds_as_of(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shaftwatch.functions.expr import all_of, ts
 from shaftwatch.operators.ordering import top_rows
+from shaftwatch.operators.sequence import sequence_index
 from shaftwatch.sources.tables import load
 
 # ------------------------------------------------------------- assignees
@@ -304,12 +305,14 @@ def sensor_reliability(spark: SparkSession, base_dir: str) -> DataFrame:
 def maintenance_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Maintenance done on each sensor, newest first, with the sensor's total cost.
 
-    A sensor's records are few, as each stands for a visit by a person.
+    Records are numbered day by day, so no task holds all records of a sensor.
     """
-    records = load(spark, base_dir, "maintenance_records")
-    newest = Window.partitionBy("sensor_id").orderBy(F.desc("maintenance_time"), F.desc("maintenance_id"))
-    total = F.coalesce(F.sum("cost").over(Window.partitionBy("sensor_id")), F.lit(0))
-    return records.select(
-        "sensor_id", F.row_number().over(newest).alias("seq"), "maintenance_id", "maintenance_type",
-        "maintenance_time", "person", "content", "replaced_parts", "cost", "result",
-        total.cast("decimal(20,2)").alias("total_cost"))
+    # A struct also joins records without a sensor.
+    records = load(spark, base_dir, "maintenance_records").withColumn("_sensor", F.struct("sensor_id"))
+    total = F.coalesce(F.sum("cost"), F.lit(0)).cast("decimal(20,2)")
+    day = F.coalesce(F.to_date("maintenance_time"), F.lit("0001-01-01").cast("date"))
+    numbered = sequence_index(records, ["_sensor"], [F.desc("maintenance_time"), F.desc("maintenance_id")],
+                              day, descending=True)
+    return numbered.join(records.groupBy("_sensor").agg(total.alias("total_cost")), "_sensor").select(
+        "sensor_id", (F.col("seq") + 1).cast("int").alias("seq"), "maintenance_id", "maintenance_type",
+        "maintenance_time", "person", "content", "replaced_parts", "cost", "result", "total_cost")

@@ -135,3 +135,21 @@ def test_sustained_exact_mode_hand_built(spark):
         rows, ["sensor_id"], "ts", "reading_id", "holds", "duration", mode="exact").collect())
     assert at_least == [3, 5, 7]
     assert exact == [5, 7]
+
+
+def test_threshold_changes_meet_only_readings_of_their_day(spark):
+    """One sensor with 20 changes a day over 10 days: rows hold a day's changes and one carried over."""
+    start = dt.datetime(2025, 9, 1)
+    requests = spark.createDataFrame(
+        [(i, "s", "WARNING", float(i), 1, start + dt.timedelta(hours=1.2 * i)) for i in range(200)],
+        "request_id long, sensor_id string, threshold_type string, new_value double, status int, approved_at timestamp")
+    times = [start + dt.timedelta(hours=h) for h in (-5, 0, 13, 100.5, 239, 900)]
+    readings = spark.createDataFrame([(i, "s", t) for i, t in enumerate([*times, None])],
+                                     "reading_id long, sensor_id string, ts timestamp")
+    sensors = spark.createDataFrame([("s", -1.0, 7.0, None)], "sensor_id string, warning_threshold double, "
+                                    "alarm_threshold double, power_off_threshold double")
+    got = {r.reading_id: (r.warning_threshold, r.alarm_threshold, r.power_off_threshold)
+           for r in D.thresholds_in_force(readings, requests, sensors).collect()}
+    assert got == {i: (w, 7, None) for i, w in enumerate([-1, 0, 10, 83, 199, 199, -1])}
+    sizes = D.threshold_changes_by_day(readings, requests).selectExpr("max(size(_warning_threshold))")
+    assert sizes.first()[0] == 21

@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from shaftwatch.plans import maintenance as M
 from tests.conftest import data_root
 from tests.support import check_against_sql
@@ -90,3 +92,18 @@ def test_repair_history_totals(spark):
         sum(epoch_us(resolution_time - fault_time) / 3.6e9) OVER (PARTITION BY sensor_id)
         FROM fault_orders WHERE status IN (2, 3) AND resolution_time IS NOT NULL"""
     check_against_sql(M.repair_history(spark, base), base, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_maintenance_history_is_numbered_without_a_window_over_a_sensor(spark, folder):
+    base = os.path.join(data_root(), folder)
+    got = M.maintenance_history(spark, base)
+    check_against_sql(got, base, """
+        SELECT sensor_id, row_number() OVER (PARTITION BY sensor_id ORDER BY maintenance_time DESC NULLS LAST,
+                                             maintenance_id DESC NULLS LAST) AS seq,
+               maintenance_id, maintenance_type, maintenance_time, person, content, replaced_parts, cost, result,
+               coalesce(sum(cost) OVER (PARTITION BY sensor_id), 0) AS total_cost
+        FROM maintenance_records""")
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    numbering = [line for line in plan.splitlines() if "row_number()" in line and "Window" in line]
+    assert numbering and all("_b#" in line for line in numbering)
