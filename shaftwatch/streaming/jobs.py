@@ -178,6 +178,34 @@ def alert_events(alerts: DataFrame) -> DataFrame:
                          F.to_json(F.struct(*alerts.columns)).alias("value"))
 
 
+def _not_cooling(cands: DataFrame, emitted: DataFrame, gap_us: int) -> DataFrame:
+    """Candidates without an alert in ``emitted`` less than the gap before them."""
+    us, slot = F.unix_micros("ts"), F.floor(F.col("emitted_us") / gap_us)
+    recent = emitted.select(F.col("sensor_id").alias("_sensor"), "emitted_us",
+                            F.explode(F.array(slot, slot + 1)).alias("_slot"))
+    near = ((F.col("sensor_id") == F.col("_sensor"))
+            & (F.floor(us / gap_us) == F.col("_slot"))
+            & (us >= F.col("emitted_us")) & (us - F.col("emitted_us") < gap_us))
+    return cands.join(recent, near, "left_anti")
+
+
+def too_late_alerts(spark: SparkSession, out_dir: str,
+                    cooldown_seconds: float = 30.0) -> DataFrame:
+    """Alerts of the candidates that a threshold alert job set aside as too late.
+
+    One batch pass holds them against all alerts written around their time.  A
+    backlog whose files are not in time order is complete only with these.
+    """
+    from shaftwatch.operators.folds import cooldown_flags
+    schema, columns = ALERT_EVENT_SCHEMA.simpleString(), ALERT_EVENT_SCHEMA.fieldNames()
+    late = read_batches(spark, out_dir, "too_late", schema).select(*columns)
+    written = read_batches(spark, out_dir, "alerts", schema).select(
+        "sensor_id", F.unix_micros("ts").alias("emitted_us"))
+    free = _not_cooling(late, written, int(round(cooldown_seconds * 1_000_000)))
+    return (cooldown_flags(free, ["sensor_id"], "ts", "reading_id", cooldown_seconds)
+            .where("emitted").select(*columns))
+
+
 def threshold_alert_job_refreshing(spark: SparkSession, readings_path: str,
                                    sensors_path: str, out_dir: str,
                                    cooldown_seconds: float = 30.0,
@@ -190,7 +218,8 @@ def threshold_alert_job_refreshing(spark: SparkSession, readings_path: str,
     last ``lateness_days``, versioned by batch id next to the outputs: a
     candidate is suppressed if one lies less than the cooldown before it, in
     event time, so late readings still raise their alerts.  Candidates later
-    than that go to ``too_late``.  Every output of a batch is written under its
+    than that go to ``too_late``, and ``too_late_alerts`` gives their alerts; a
+    backlog read in several batches out of time order needs it.  Every output of a batch is written under its
     batch id, so a replayed batch overwrites its own results and state.  A
     state that can't be read stops the job.
     """
@@ -210,13 +239,7 @@ def threshold_alert_job_refreshing(spark: SparkSession, readings_path: str,
             newest = before.agg(F.max("emitted_us")).first()[0]
             if newest is not None:
                 oldest = newest - lateness_days * 86_400_000_000
-            slot = F.floor(F.col("emitted_us") / gap_us)
-            recent = before.select(F.col("sensor_id").alias("_sensor"), "emitted_us",
-                                   F.explode(F.array(slot, slot + 1)).alias("_slot"))
-            near = ((F.col("sensor_id") == F.col("_sensor"))
-                    & (F.floor(us / gap_us) == F.col("_slot"))
-                    & (us >= F.col("emitted_us")) & (us - F.col("emitted_us") < gap_us))
-            cands = cands.join(recent, near, "left_anti")
+            cands = _not_cooling(cands, before, gap_us)
         if oldest is not None:
             write_batch(cands.where(us < oldest), out_dir, "too_late", batch_id)
             cands = cands.where(us >= oldest)
