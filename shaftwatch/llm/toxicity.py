@@ -7,6 +7,7 @@ insult that comes with the mention of a group from either one alone.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -89,14 +90,13 @@ def fit(present: np.ndarray, labels: np.ndarray, terms: np.ndarray, rank: int =
     return model
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, terms: int = 512,
+def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000,
                    evidence: float = 20.0) -> FactorizationMachine:
     """Fit on ``docs`` (doc_id, text) that have a label in ``labels`` (doc_id, toxic 0 or 1).
 
-    ``sample`` bounds the labelled texts used, chosen by a hash of doc_id.  Of
-    their terms the ``terms`` with the strongest link to the label are kept, if
-    a chi-squared test gives ``evidence`` or more.  Without labels every score
-    is the same.
+    ``sample`` bounds the labelled texts used, chosen by a hash of doc_id.  All
+    of their terms are kept whose link to the label has ``evidence`` or more in a
+    chi-squared test.  Without labels every score is the same.
     """
     labels = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "toxic")
     share = min(1.0, sample / max(labels.count(), 1))
@@ -125,10 +125,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, ter
     chi2 = (total * (t * total - n * toxic) ** 2) / (n * (total - n) * float(toxic) * (total - toxic))
     chosen = (rows.select("toxic", F.explode("terms").alias("term")).groupBy("term")
               .agg(F.count("*").alias("n"), F.sum("toxic").alias("t")).where(n < total)
-              .withColumn("evidence", chi2).where(F.col("evidence") >= evidence)
-              .orderBy(F.desc("evidence"), "term").limit(terms).select("term").toPandas().term)
+              .where(chi2 >= evidence).select("term").toPandas().term)
     known = np.sort(chosen.to_numpy(np.int64))
-    held = F.array_intersect("terms", F.array(*[F.lit(int(x)) for x in known]).cast("array<int>"))
+    held = F.array_intersect("terms", F.from_json(F.lit(json.dumps(known.tolist())), "array<int>"))
     train = rows.select("toxic", held.alias("terms")).toPandas()
     present = np.zeros((len(train), len(known)), np.float32)
     counts = train.terms.map(len).to_numpy()

@@ -43,3 +43,14 @@ def test_odd_texts_and_no_labels(spark):
     got = [r.score for r in with_toxicity(docs, model).collect()]
     assert len(set(got)) == 1 and 0 <= got[0] <= 1
     assert with_toxicity(docs.where("doc_id > 5"), model).count() == 0
+
+
+def test_every_term_with_evidence_is_kept(spark):
+    """600 made-up markers, each in about half of the toxic texts."""
+    rng = random.Random(4)
+    markers = [f"m{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(600)]
+    rows = [(i, " ".join(rng.sample(markers, 300) if i % 2 else ["plain", "x" + markers[i]]), i % 2)
+            for i in range(400)]
+    model = learn_toxicity(spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string"),
+                           spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int"))
+    assert len(model.terms) > 590
