@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shaftwatch.llm.encoding import encode_documents
 from shaftwatch.llm.language import learn_languages, with_language
+from shaftwatch.llm.lexical import search_documents
+from shaftwatch.llm.manifest import folded, merkle_manifest, proof_digest, row_digest
 from shaftwatch.llm.neighbours import nearest
 from shaftwatch.llm.packing import pack_documents
 from shaftwatch.llm.quality import BASE, apply_policy, quality_ledger
@@ -111,3 +115,28 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest others of every twentieth embedding."""
     return nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's leaf, roots and proof in the dataset's Merkle tree, and an audit of the tree.
+
+    For the audit, the texts of about every fifth document are presented in
+    lower case; verified tells whether the presented row still leads to the root.
+    """
+    docs = _table(spark, folder, "documents")
+
+    def leaf(text: Column) -> Column:
+        return row_digest(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars")], text)
+
+    altered = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaves = docs.select("doc_id", "source", leaf(F.col("text")).alias("leaf"),
+                         leaf(F.when(altered, lowered).otherwise(F.col("text"))).alias("presented"))
+    return (merkle_manifest(leaves).withColumn("folded_root", folded("presented", "path"))
+            .select("doc_id", "leaf", "subroot", "root", proof_digest("path").alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=10)

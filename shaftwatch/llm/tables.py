@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Stands for a null key while an operator joins on it; ``given_id`` turns it back.
+NO_ID = -(1 << 63)
+
+
+def given_id(key: str = "doc_id") -> Column:
+    """A key as the table had it, null where it was null."""
+    return F.nullif(F.col(key), F.lit(NO_ID))
+
 
 def one_row_per_id(docs: DataFrame, key: str = "doc_id", by: str = "text") -> DataFrame:
     """Enforce that ``key`` identifies a row; operators that join on it need that.
 
-    Of rows that share a key, the one with the smallest ``by`` stays; a null
-    key is given the smallest number and so is one row, too.  Tables without
-    such rows, the normal case, pass unchanged after a look at the key column.
+    Of rows that share a key, the one with the smallest ``by`` stays.  Null keys
+    share one, too: it becomes ``NO_ID``, the smallest number, until the operator
+    returns it as null.  Tables without such rows, the normal case, pass
+    unchanged after a look at the key column.
     """
     repeated = docs.groupBy(key).count().where((F.col("count") > 1) | F.col(key).isNull())
     if repeated.isEmpty():
         return docs
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    first = F.coalesce(F.col(key), F.lit(-(1 << 63))).alias("_key")
+    first = F.coalesce(F.col(key), F.lit(NO_ID)).alias("_key")
     return (docs.groupBy(first)
             .agg(F.min_by(F.struct(*columns), F.struct(F.col(by).isNull(), F.col(by))).alias("_row"))
             .select(*[F.col("_key").alias(c) if c == key else F.col(f"_row.`{c}`")
