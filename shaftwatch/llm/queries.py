@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shaftwatch.llm.encoding import encode_documents
+from shaftwatch.llm.jaccard import similar_documents
 from shaftwatch.llm.language import learn_languages, with_language
 from shaftwatch.llm.lexical import search_documents
 from shaftwatch.llm.manifest import folded, merkle_manifest, proof_digest, row_digest
@@ -140,3 +141,8 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=10)
+
+
+def similar_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of each document by overlap of its five-word shingles, 80 % or more, chained."""
+    return similar_documents(_table(spark, folder, "documents"), size=5, percent=80)
