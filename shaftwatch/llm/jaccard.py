@@ -10,10 +10,11 @@ To bring partners together without comparing all documents:
 2. Partners must share several of the first hashes of their sets.  These keys
    are counted over the corpus; each text leaves out its most frequent ones, and
    a text that then shares none with another has no partner.
-3. The others meet by one of their keys, twice by different ones, and are
-   searched in groups.  This links nearly all partners.
-4. A key that still joins texts without a link between them has its texts
-   searched together, so no link is missed.
+3. Texts of similar size that hang together over shared keys form a group, which
+   is searched as a whole.
+4. Groups too large for that are dealt at random and searched in parts, twice.
+   This links most copies in them.  What still shares a key without a link
+   between is searched part against part, so no link is missed.
 """
 
 from __future__ import annotations
@@ -33,11 +34,13 @@ from shaftwatch.llm import textbytes
 from shaftwatch.llm.components import connected_components
 from shaftwatch.llm.tables import given_id, one_row_per_id
 
-#: Texts that are searched together; larger groups are dealt into several.
+#: Texts that are searched together, about; larger groups are dealt into parts.
 GROUP_SIZE = 400
 #: Values listed as frequent, which bounds what is broadcast.
 FREQUENT = 10_000
-_MEETINGS = 2
+#: Bits of the filter that spares other texts the second look; a bound for its broadcast of 64 MB.
+FILTER_BITS = 1 << 29
+_BITMAP = 1 << 15
 
 
 def _byte_table() -> np.ndarray:
@@ -101,7 +104,7 @@ def _least_overlap(size, percent: int):
 
 def _spare(size):
     """How many keys more than the necessary one partners are made to share."""
-    return size // 20 + 1
+    return size // 8 + 1
 
 
 def set_links(sets: list[np.ndarray], group: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -116,21 +119,21 @@ def set_links(sets: list[np.ndarray], group: np.ndarray, percent: int) -> list[t
     values, member = values[order], member[order]
     number, length = np.unique(values, return_inverse=True, return_counts=True)[1:]
     start = np.cumsum(length) - length
-    by_member = np.argsort(member, kind="stable")
-    lists = np.split(number[by_member], np.cumsum(sizes)[:-1])
+    entries = np.split(np.argsort(member, kind="stable"), np.cumsum(sizes)[:-1])
 
     def undecided() -> np.ndarray:
         return np.minimum.reduceat(group[member], start) != np.maximum.reduceat(group[member], start)
 
     links, open_ = [], undecided() if len(member) else np.zeros(0, bool)
     for one, need in enumerate(_least_overlap(sizes, percent).tolist()):
-        mine = lists[one][open_[lists[one]]]
-        if len(mine) < need:
+        mine = entries[one]
+        end = (start + length)[number[mine]]
+        later = open_[number[mine]] & (end > mine + 1)  # pairs are judged at their first member
+        if np.count_nonzero(later) < need:
             continue
-        mine = mine[np.argsort(length[mine], kind="stable")]
-        long = min(need - 1, int(need / (1 + np.log2(length[mine[-1]]))))
-        members = [member[start[i]:start[i] + length[i]].tolist() for i in mine]
-        short, probed = members[:len(mine) - long], members[len(mine) - long:]
+        members = sorted((member[i + 1:z].tolist() for i, z in zip(mine[later], end[later])), key=len)
+        long = min(need - 1, int(need / (1 + np.log2(len(members[-1])))))
+        short, probed = members[:len(members) - long], members[len(members) - long:]
         before = len(links)
         for other, found in groupby(merge(*short)):
             common = sum(1 for _ in found)
@@ -147,15 +150,12 @@ def set_links(sets: list[np.ndarray], group: np.ndarray, percent: int) -> list[t
     return links
 
 
-def _search(groups: DataFrame, percent: int, at_most: int | None = None) -> DataFrame:
-    """Links (a, b) among the rows (block, id, root, shingles) of each block, or of each ``at_most`` of its rows."""
-    def judge(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        ids, roots = rows["id"].to_numpy(), rows["root"].to_numpy()
-        for at in range(0, len(ids), at_most or len(ids)):
-            part = slice(at, at + (at_most or len(ids)))
-            sets = [s.values.to_numpy() for s in rows["shingles"][part]]
-            links = np.array(set_links(sets, roots[part], percent), np.int64).reshape(-1, 2)
-            yield pa.record_batch({"a": ids[part][links[:, 0]], "b": ids[part][links[:, 1]]})
+def _search(groups: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) among the rows (block, id, root, shingles) of each block."""
+    def judge(rows: pa.Table) -> pa.RecordBatch:
+        ids, sets = rows["id"].to_numpy(), [s.values.to_numpy() for s in rows["shingles"]]
+        links = np.array(set_links(sets, rows["root"].to_numpy(), percent), np.int64).reshape(-1, 2)
+        return pa.record_batch({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
@@ -164,12 +164,12 @@ def _search(groups: DataFrame, percent: int, at_most: int | None = None) -> Data
             cuts = [0, *(np.flatnonzero(block[1:] != block[:-1]) + 1).tolist(), len(block)]
             for a, z in zip(cuts, cuts[1:]):
                 if waiting and z > a and waiting[0].column(0)[0].as_py() != block[a]:
-                    yield from judge(pa.Table.from_batches(waiting))
+                    yield judge(pa.Table.from_batches(waiting))
                     waiting = []
                 if z > a:
                     waiting.append(batch.slice(a, z - a))
         if waiting:
-            yield from judge(pa.Table.from_batches(waiting))
+            yield judge(pa.Table.from_batches(waiting))
 
     return (groups.select("block", "id", "root", "shingles").repartition("block").sortWithinPartitions("block", "id")
             .mapInArrow(scan, "a long, b long"))
@@ -196,39 +196,66 @@ def _rare_keys(sets: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
     return (shared.groupBy("mark").agg(F.sort_array(F.collect_set(F.struct("times", "key"))).alias("found"))
             .join(firsts.withColumn("mark", F.xxhash64("content")), "mark").withColumn("need", need)
             .where(F.size("found") >= F.col("need"))
-            .select("id", F.slice(F.transform("found", lambda f: f.key), F.lit(1),
-                                  (F.size("found") - F.col("need") + 1).cast("int")).alias("keys")))
+            .select("id", "n", F.slice(F.transform("found", lambda f: f.key), F.lit(1),
+                                       (F.size("found") - F.col("need") + 1).cast("int")).alias("keys")))
 
 
 def _spare_column(size: Column) -> Column:
-    return F.floor(size / 20) + 1
-
-
-def _meet(asked: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Links among texts that agree on the least of their keys in an order of this turn."""
-    least = F.array_min(F.transform("keys", lambda k: F.xxhash64(k, F.lit(turn))))
-    groups = asked.withColumn("block", least).withColumn("root", F.col("id"))
-    crowded = _frequent(groups.select("block"), "block", GROUP_SIZE)
-    part = F.pmod(F.xxhash64("id", F.lit(turn)), F.ceil(F.coalesce("times", F.lit(1)) / GROUP_SIZE))
-    return _search(groups.join(crowded, "block", "left").withColumn("block", F.xxhash64("block", part)),
-                   percent, GROUP_SIZE)
-
-
-def _meet_all(asked: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Links among all texts that share a key although nothing connects them so far."""
-    rows = (asked.select("id", F.explode("keys").alias("key")).join(roots.withColumnRenamed("node", "id"), "id", "left")
-            .withColumn("root", F.coalesce("root", "id")))
-    # Keys that the same texts share make one group.
-    groups = (rows.groupBy("key").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("id")).alias("who"),
-                                      F.min("root").alias("low"), F.max("root").alias("high"))
-              .where("low <> high").select("key", "members", F.xxhash64("who", "members").alias("group")))
-    parts = F.ceil(F.col("members") / GROUP_SIZE).cast("int")
-    dealt = (rows.join(groups, "key").groupBy("group", "id", "root").agg(F.first("members").alias("members"))
-             .withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("id", "root", F.xxhash64("group", F.least("part", "other"), F.greatest("part", "other"))
-                     .alias("block")))
-    return _search(dealt.join(asked.select("id", "shingles"), "id"), percent)
+    return F.floor(size / 8) + 1
+
+
+def _id_filter(ids: DataFrame) -> tuple[int, np.ndarray]:
+    """(size, bits): the bit that an id's hash names is set for all ``ids`` and few others."""
+    size = min(FILTER_BITS, max(_BITMAP, 1 << (16 * ids.count()).bit_length()))
+    bits = np.zeros(size // 8, np.uint8)
+    place = F.pmod(F.xxhash64("id"), F.lit(size))
+    for row in (ids.groupBy(F.floor(place / _BITMAP).alias("part"))
+                .agg(F.bitmap_construct_agg(place % _BITMAP).alias("bits")).toLocalIterator()):
+        at = row.part * _BITMAP // 8
+        bits[at:at + _BITMAP // 8] = np.frombuffer(row.bits, np.uint8)
+    return size, bits
+
+
+def _by_size(rare: DataFrame, percent: int) -> DataFrame:
+    """(id, window, key): partners' sizes lie in the same or in neighbouring classes, which form a window."""
+    size = F.floor(F.log("n") / np.log(100.8 / percent)).cast("int")
+    return (rare.select("id", F.explode("keys").alias("key"), size.alias("size"))
+            .select("id", "key", F.explode(F.array("size", F.col("size") - 1)).alias("window")))
+
+
+def _groups(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """(group, members, id, window, root) of texts that share keys with others although no link joins them."""
+    rows = (rows.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+            .withColumn("node", F.xxhash64("root", "window")))
+    undecided = (rows.groupBy("key", "window").agg(F.min("node").alias("first"), F.max("node").alias("last"))
+                 .where("first <> last").drop("last"))
+    joined = connected_components(rows.join(undecided, ["key", "window"]).select(
+        F.col("node").alias("a"), F.col("first").alias("b"))).withColumnRenamed("root", "group")
+    members = rows.select("id", "window", "root", "node").distinct().join(joined, "node").drop("node").checkpoint()
+    return members.join(members.groupBy("group").agg(F.count("*").alias("members")), "group")
+
+
+def _all_links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that connect all similar sets; ``rows`` from ``_by_size``, ``sets`` has id and shingles."""
+    links = sets.select(F.col("id").alias("a"), F.col("id").alias("b")).where("false")
+    roots = links.toDF("node", "root")
+    for turn in range(3):
+        groups = _groups(rows, roots)
+        parts = F.ceil(F.col("members") / GROUP_SIZE).cast("int")
+        dealt = groups.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("id", F.lit(turn)), "parts"))
+        if turn == 2:
+            dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            block = F.xxhash64("group", F.least("part", "other"), F.greatest("part", "other"))
+        else:
+            block = F.xxhash64("group", "part")
+        links = links.unionByName(
+            _search(dealt.select("id", "root", block.alias("block")).join(sets, "id"), percent)).checkpoint()
+        roots = connected_components(links)
+        crowded = groups.where(F.col("members") > GROUP_SIZE).select("id", "window")
+        if crowded.isEmpty():
+            break
+        rows = rows.join(crowded, ["id", "window"], "left_semi")
+    return roots
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -260,25 +287,25 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
                 "keys": pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                                  pa.array(np.concatenate(keys).view(np.int64)))})
 
+    sets = docs.mapInArrow(describe, "doc_id long, n long, content binary, keys array<long>").checkpoint()
+    firsts = sets.where("n > 0").groupBy("content").agg(F.min("doc_id").alias("id"), F.first("n").alias("n"))
+    rare = _rare_keys(sets, firsts, percent).checkpoint()
+    places, bits = _id_filter(rare)
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
+
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingle_sets(batch.column(2), size))
+            place = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array((shared.value[place >> 3] >> (place & 7) & 1).astype(bool)))
+            sets = list(shingle_sets(batch.column(1), size))
             ends = np.cumsum([0, *map(len, sets)])
             hashes = np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)
-            yield pa.record_batch({"id": batch.column(0), "keys": batch.column(1), "shingles":
-                                   pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes))})
+            yield pa.record_batch({"id": batch.column(0), "shingles": pa.ListArray.from_arrays(
+                pa.array(ends, pa.int32()), pa.array(hashes))})
 
-    sets = docs.mapInArrow(describe, "doc_id long, n long, content binary, keys array<long>").checkpoint()
-    firsts = sets.where("n > 0").groupBy("content").agg(F.min("doc_id").alias("id"), F.first("n").alias("n"))
-    rare = _rare_keys(sets, firsts, percent).withColumnRenamed("id", "doc_id").hint("shuffle_hash")
-    asked = (docs.join(rare, "doc_id").select("doc_id", "keys", "text")
-             .mapInArrow(expand, "id long, keys array<long>, shingles array<long>").checkpoint())
-    links = asked.select(F.col("id").alias("a"), F.col("id").alias("b")).where("false")
-    for turn in range(_MEETINGS):
-        links = links.unionByName(_meet(asked, turn, percent))
-    roots = connected_components(links)
-    links = _meet_all(asked, roots, percent).unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    roots = connected_components(links).withColumnRenamed("node", "id")
+    asked = (docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(places)))
+             .mapInArrow(expand, "id long, shingles array<long>").join(rare.select("id"), "id").checkpoint())
+    roots = _all_links(_by_size(rare, percent), asked, percent).withColumnRenamed("node", "id")
     groups = firsts.join(roots, "id", "left").select("content", F.coalesce("root", "id").alias("component_id"))
     return (sets.select("doc_id", "n", "content").join(groups, "content", "left")
             .withColumn("component_id", F.coalesce("component_id", "doc_id"))
