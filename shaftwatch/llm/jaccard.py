@@ -1,8 +1,8 @@
 """Groups of documents whose sets of word shingles overlap almost wholly.
 
 The join searches inverted lists for documents that occur often enough among a
-text's shingles.  Short lists are merged on a heap; the long ones, of which a
-partner may miss none or few, are only probed for what the merge has found.
+text's shingles.  Short lists are merged, which counts their members; the long
+ones are only probed for those that the merge has found often enough.
 
 To bring partners together without comparing all documents:
 
@@ -19,28 +19,25 @@ To bring partners together without comparing all documents:
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
-from heapq import merge
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from shaftwatch.llm import textbytes
 from shaftwatch.llm.components import connected_components
-from shaftwatch.llm.tables import given_id, one_row_per_id
+from shaftwatch.llm.tables import given_id, one_row_per_id, split_by_ids
 
-#: Texts that are searched together, about; larger groups are dealt into parts.
-GROUP_SIZE = 400
+#: Texts and shingles that are searched together, about; larger groups are dealt into parts.
+GROUP_SIZE = 4000
+GROUP_SHINGLES = 1 << 21
+#: One in so many shingles is a key beyond the fewest that partners need; more of them reject more texts early.
+SPARE = 8
 #: Values listed as frequent, which bounds what is broadcast.
 FREQUENT = 10_000
-#: Bits of the filter that spares other texts the second look; a bound for its broadcast of 64 MB.
-FILTER_BITS = 1 << 29
-_BITMAP = 1 << 15
 
 
 def _byte_table() -> np.ndarray:
@@ -102,9 +99,9 @@ def _least_overlap(size, percent: int):
     return -(-size * percent // 100)
 
 
-def _spare(size):
-    """How many keys more than the necessary one partners are made to share."""
-    return size // 8 + 1
+def _spare(size: int) -> int:
+    """How many common keys partners are made to have."""
+    return size // SPARE + 1
 
 
 def set_links(sets: list[np.ndarray], group: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -124,29 +121,28 @@ def set_links(sets: list[np.ndarray], group: np.ndarray, percent: int) -> list[t
     def undecided() -> np.ndarray:
         return np.minimum.reduceat(group[member], start) != np.maximum.reduceat(group[member], start)
 
-    links, open_ = [], undecided() if len(member) else np.zeros(0, bool)
+    links, seen, open_ = [], 0, undecided() if len(member) else np.zeros(0, bool)
     for one, need in enumerate(_least_overlap(sizes, percent).tolist()):
         mine = entries[one]
         end = (start + length)[number[mine]]
         later = open_[number[mine]] & (end > mine + 1)  # pairs are judged at their first member
         if np.count_nonzero(later) < need:
             continue
-        members = sorted((member[i + 1:z].tolist() for i, z in zip(mine[later], end[later])), key=len)
+        mine, end = mine[later] + 1, end[later]
+        order = np.argsort(end - mine, kind="stable")
+        members = [member[a:z] for a, z in zip(mine[order], end[order])]
         long = min(need - 1, int(need / (1 + np.log2(len(members[-1])))))
-        short, probed = members[:len(members) - long], members[len(members) - long:]
-        before = len(links)
-        for other, found in groupby(merge(*short)):
-            common = sum(1 for _ in found)
-            if common < need - long or group[other] == group[one]:
-                continue
-            for held in probed:
-                at = bisect_left(held, other)
-                common += at < len(held) and held[at] == other
-            if 100 * common >= percent * int(sizes[one] + sizes[other] - common):
+        common = np.bincount(np.concatenate(members[:len(members) - long]), minlength=len(sets))
+        found = np.flatnonzero((common >= need - long) & (group != group[one]))
+        common = common[found]
+        for probed in members[len(members) - long:] if len(found) else ():
+            common += probed[np.searchsorted(probed, found).clip(max=len(probed) - 1)] == found
+        for other in found[100 * common >= percent * (sizes[one] + sizes[found] - common)].tolist():
+            if group[other] != group[one]:
                 links.append((one, other))
                 group[group == group[other]] = group[one]
-        if len(links) > before:
-            open_ = undecided()
+        if len(links) - seen > len(sets) // 50:
+            open_, seen = undecided(), len(links)
     return links
 
 
@@ -177,9 +173,8 @@ def _search(groups: DataFrame, percent: int) -> DataFrame:
 
 def _frequent(table: DataFrame, column: str, least: int) -> DataFrame:
     """(column, times) of the most frequent values, if they occur ``least`` times; fit for a broadcast."""
-    top = table.select(F.expr(f"approx_top_k({column}, {FREQUENT}, {10 * FREQUENT})").alias("top")).first().top
-    rows = [(r["item"], r["count"]) for r in top if r["count"] >= least]
-    return F.broadcast(table.sparkSession.createDataFrame(rows, f"{column} long, times long"))
+    top = table.select(F.expr(f"approx_top_k({column}, {FREQUENT}, {10 * FREQUENT})").alias("top"))
+    return F.broadcast(top.select(F.inline("top")).toDF(column, "times").where(F.col("times") >= least).checkpoint())
 
 
 def _rare_keys(sets: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
@@ -192,7 +187,7 @@ def _rare_keys(sets: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
                       (F.min("mark").over(by_key) != F.max("mark").over(by_key)).alias("shared"))
               .where("shared").drop("shared").unionByName(rows.join(hot, "key")))
     # The smallest partner shares this many keys at least.
-    need = _spare_column(F.ceil(F.col("n") * percent / 100))
+    need = F.floor(F.ceil(F.col("n") * percent / 100) / SPARE) + 1
     return (shared.groupBy("mark").agg(F.sort_array(F.collect_set(F.struct("times", "key"))).alias("found"))
             .join(firsts.withColumn("mark", F.xxhash64("content")), "mark").withColumn("need", need)
             .where(F.size("found") >= F.col("need"))
@@ -200,39 +195,24 @@ def _rare_keys(sets: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
                                        (F.size("found") - F.col("need") + 1).cast("int")).alias("keys")))
 
 
-def _spare_column(size: Column) -> Column:
-    return F.floor(size / 8) + 1
-
-
-def _id_filter(ids: DataFrame) -> tuple[int, np.ndarray]:
-    """(size, bits): the bit that an id's hash names is set for all ``ids`` and few others."""
-    size = min(FILTER_BITS, max(_BITMAP, 1 << (16 * ids.count()).bit_length()))
-    bits = np.zeros(size // 8, np.uint8)
-    place = F.pmod(F.xxhash64("id"), F.lit(size))
-    for row in (ids.groupBy(F.floor(place / _BITMAP).alias("part"))
-                .agg(F.bitmap_construct_agg(place % _BITMAP).alias("bits")).toLocalIterator()):
-        at = row.part * _BITMAP // 8
-        bits[at:at + _BITMAP // 8] = np.frombuffer(row.bits, np.uint8)
-    return size, bits
-
-
 def _by_size(rare: DataFrame, percent: int) -> DataFrame:
-    """(id, window, key): partners' sizes lie in the same or in neighbouring classes, which form a window."""
+    """(id, n, keys, window): partners' sizes lie in the same or in neighbouring classes, which form a window."""
     size = F.floor(F.log("n") / np.log(100.8 / percent)).cast("int")
-    return (rare.select("id", F.explode("keys").alias("key"), size.alias("size"))
-            .select("id", "key", F.explode(F.array("size", F.col("size") - 1)).alias("window")))
+    return rare.select("id", "n", "keys", F.explode(F.array(size, size - 1)).alias("window"))
 
 
 def _groups(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    """(group, members, id, window, root) of texts that share keys with others although no link joins them."""
+    """(group, parts, id, window, root) of texts that share keys with others although no link joins them."""
     rows = (rows.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
             .withColumn("node", F.xxhash64("root", "window")))
-    undecided = (rows.groupBy("key", "window").agg(F.min("node").alias("first"), F.max("node").alias("last"))
+    keys = rows.select("node", F.explode("keys").alias("key"), "window")
+    undecided = (keys.groupBy("key", "window").agg(F.min("node").alias("first"), F.max("node").alias("last"))
                  .where("first <> last").drop("last"))
-    joined = connected_components(rows.join(undecided, ["key", "window"]).select(
+    joined = connected_components(keys.join(undecided, ["key", "window"]).select(
         F.col("node").alias("a"), F.col("first").alias("b"))).withColumnRenamed("root", "group")
-    members = rows.select("id", "window", "root", "node").distinct().join(joined, "node").drop("node").checkpoint()
-    return members.join(members.groupBy("group").agg(F.count("*").alias("members")), "group")
+    members = rows.select("id", "n", "window", "root", "node").join(joined, "node").drop("node").checkpoint()
+    parts = F.ceil(F.greatest(F.count("*") / GROUP_SIZE, F.sum("n") / GROUP_SHINGLES)).cast("int")
+    return members.join(members.groupBy("group").agg(parts.alias("parts")), "group")
 
 
 def _all_links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -241,8 +221,7 @@ def _all_links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     roots = links.toDF("node", "root")
     for turn in range(3):
         groups = _groups(rows, roots)
-        parts = F.ceil(F.col("members") / GROUP_SIZE).cast("int")
-        dealt = groups.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("id", F.lit(turn)), "parts"))
+        dealt = groups.withColumn("part", F.pmod(F.xxhash64("id", F.lit(turn)), "parts"))
         if turn == 2:
             dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
             block = F.xxhash64("group", F.least("part", "other"), F.greatest("part", "other"))
@@ -251,7 +230,7 @@ def _all_links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         links = links.unionByName(
             _search(dealt.select("id", "root", block.alias("block")).join(sets, "id"), percent)).checkpoint()
         roots = connected_components(links)
-        crowded = groups.where(F.col("members") > GROUP_SIZE).select("id", "window")
+        crowded = groups.where("parts > 1").select("id", "window")
         if crowded.isEmpty():
             break
         rows = rows.join(crowded, ["id", "window"], "left_semi")
@@ -290,21 +269,17 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     sets = docs.mapInArrow(describe, "doc_id long, n long, content binary, keys array<long>").checkpoint()
     firsts = sets.where("n > 0").groupBy("content").agg(F.min("doc_id").alias("id"), F.first("n").alias("n"))
     rare = _rare_keys(sets, firsts, percent).checkpoint()
-    places, bits = _id_filter(rare)
-    shared = docs.sparkSession.sparkContext.broadcast(bits)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = batch.column(2).to_numpy()
-            batch = batch.filter(pa.array((shared.value[place >> 3] >> (place & 7) & 1).astype(bool)))
             sets = list(shingle_sets(batch.column(1), size))
             ends = np.cumsum([0, *map(len, sets)])
             hashes = np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)
             yield pa.record_batch({"id": batch.column(0), "shingles": pa.ListArray.from_arrays(
                 pa.array(ends, pa.int32()), pa.array(hashes))})
 
-    asked = (docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(places)))
-             .mapInArrow(expand, "id long, shingles array<long>").join(rare.select("id"), "id").checkpoint())
+    _, maybe = split_by_ids(docs, rare.select(F.col("id").alias("doc_id")))
+    asked = (maybe.mapInArrow(expand, "id long, shingles array<long>").join(rare.select("id"), "id").checkpoint())
     roots = _all_links(_by_size(rare, percent), asked, percent).withColumnRenamed("node", "id")
     groups = firsts.join(roots, "id", "left").select("content", F.coalesce("root", "id").alias("component_id"))
     return (sets.select("doc_id", "n", "content").join(groups, "content", "left")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shaftwatch.llm import textbytes
+from shaftwatch.llm.tables import shielded
 
 GRAM_BYTES = 5
 PROBES = 3
@@ -141,6 +142,7 @@ def with_language(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     def given(field: str, otherwise: object) -> Column:
         return F.when(readable, F.col(f"_language.{field}")).otherwise(F.lit(otherwise))
 
-    return (docs.withColumn("_language", predict("text"))
+    docs, named_back = shielded(docs, "_language")
+    return named_back(docs.withColumn("_language", predict("text"))
             .withColumn("lang_pred", given("lang", UNKNOWN)).withColumn("score", given("score", 0.0))
             .withColumn("known_share", given("known", 0.0)).drop("_language"))

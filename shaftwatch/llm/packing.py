@@ -8,6 +8,8 @@ and no mask, as no sequence holds tokens of two documents.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,10 +26,11 @@ def binary_lengths(total: int, longest: int) -> list[int]:
     return [longest] * (total // longest) + [1 << b for b in reversed(range(rest.bit_length())) if rest >> b & 1]
 
 
-def pack_documents(docs: DataFrame, ranks: bytes, longest: int = 1024) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks: bytes, added: dict[str, int] | None = None, longest: int = 1024) -> DataFrame:
     """One row per sequence: doc_id, start, length, ids, doc_tokens, sequence_id and offset.
 
-    ids: the tokens as little-endian unsigned 32-bit numbers.  length is a
+    ids: the tokens as little-endian unsigned 32-bit numbers; where the text
+    spells one of the ``added`` tokens, it is that token.  length is a
     power of two up to ``longest`` (itself one) and names the sequence's bucket.
     start: the document's tokens before the piece, of doc_tokens in all, the
     end-of-document token included.  A null text counts as empty and gives a
@@ -37,11 +40,11 @@ def pack_documents(docs: DataFrame, ranks: bytes, longest: int = 1024) -> DataFr
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError("longest must be a power of two")
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, tuple((added or {}).items())))
 
     @F.arrow_udf("array<struct<start:long,length:long,ids:binary,doc_tokens:long>>")
     def pieces(texts: pa.Array) -> pa.Array:
-        encode = encoding(shared.value).encode_ordinary
+        encode = partial(encoding(*shared.value).encode, allowed_special="all")
         offsets, starts, lengths, ids, totals = [0], [], [], [], []
         for text in texts:
             tokens = np.array([*encode(text.as_py() or ""), END_OF_DOCUMENT], "<u4")

@@ -19,7 +19,7 @@ from shaftwatch.llm.repeats import remove_repeats
 from shaftwatch.llm.secrets import find_secrets
 from shaftwatch.llm.sharding import assign_shards
 from shaftwatch.llm.simhash import near_duplicates
-from shaftwatch.llm.tokens import read_ranks
+from shaftwatch.llm.tokens import read_added, read_ranks
 from shaftwatch.llm.toxicity import learn_toxicity, with_toxicity
 
 
@@ -46,7 +46,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of each document, learned from four fifths of the labelled ones."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
-    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0, F.lit(True))
     model = learn_languages(docs.where(~held_out))
     return with_language(docs.select("doc_id", "text", held_out.alias("held_out")), model).select(
         "doc_id", "held_out", "lang_pred", "score", "known_share")
@@ -89,7 +89,8 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The pieces of each document in training sequences of at most 1024 tokens."""
-    packed = pack_documents(_table(spark, folder, "documents"), read_ranks("byte_bpe_50k.tiktoken"), longest=1024)
+    packed = pack_documents(_table(spark, folder, "documents"), read_ranks("byte_bpe_50k.tiktoken"),
+                            read_added("byte_bpe_50k.json"), longest=1024)
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
 
@@ -107,7 +108,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of each document, learned from three quarters of the labelled ones."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2, F.lit(True))
     model = learn_toxicity(docs.where(~held_out), _table(spark, folder, "labels").where(~held_out))
     return with_toxicity(docs.withColumn("held_out", held_out), model).select(
         "doc_id", "held_out", "score", "predicted")

@@ -30,7 +30,7 @@ from xxhash import xxh3_64_intdigest
 
 from shaftwatch.llm import textbytes
 from shaftwatch.llm.suffix_sort import equal_strings
-from shaftwatch.llm.tables import one_row_per_id
+from shaftwatch.llm.tables import given_id, one_row_per_id, shielded, split_by_ids
 
 GROUP_LIMIT = 20_000
 _GROUP_BYTES = 1 << 20
@@ -199,7 +199,8 @@ def repeated_spans(docs: DataFrame, length: int = 100,
     one, with the same result and no large group in one task.
     """
     marks = _marks(_segments(docs, length), group_limit).checkpoint()
-    unsure = (docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    _, looked_into = split_by_ids(docs.select("doc_id", "text"), marks.where(F.size("unsure") > 0).select("doc_id"))
+    unsure = (looked_into.select("doc_id", F.col("text").cast("binary").alias("text"))
               .join(marks.where(F.size("unsure") > 0).select("doc_id", "unsure").hint("shuffle_hash"),
                     "doc_id")
               .select("doc_id", "text", F.explode("unsure").alias("s"))
@@ -242,9 +243,11 @@ def _kept(raw: Column, part: Callable[[Column], Column], nothing: Column) -> Col
 
 
 def _with_spans(docs: DataFrame, length: int, group_limit: int = GROUP_LIMIT) -> DataFrame:
-    docs = one_row_per_id(docs)
-    spans = repeated_spans(docs, length, group_limit).withColumnRenamed("removed", "_removed")
-    return docs.join(spans.hint("shuffle_hash"), "doc_id", "left")
+    """``docs`` (one row per id) with _removed, null for texts that stay whole."""
+    spans = repeated_spans(docs, length, group_limit).withColumnRenamed("removed", "_removed").checkpoint()
+    whole, others = split_by_ids(docs, spans.select("doc_id"))
+    return (whole.withColumn("_removed", F.lit(None).cast(spans.schema["_removed"].dataType))
+            .unionByName(others.join(spans.hint("shuffle_hash"), "doc_id", "left")))
 
 
 def remove_repeats(docs: DataFrame, length: int = 100,
@@ -255,14 +258,16 @@ def remove_repeats(docs: DataFrame, length: int = 100,
     bear one of the two new names, which are replaced.  A null text counts as
     empty; texts shorter than ``length`` never lose a byte.  Rows that share a
     doc_id are reduced to one (see ``one_row_per_id``); a null doc_id sorts
-    before all others.  An empty table gives an empty result.
+    before all others and stays null.  An empty table gives an empty result.
     """
     raw = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     none = F.array().cast("array<struct<start:long,end:long>>")
-    return (_with_spans(docs.drop("removed", "kept"), length, group_limit)
-            .withColumn("kept", F.when(F.col("_removed").isNull(), raw)
-                        .otherwise(_kept(raw, lambda part: part, F.lit(b""))))
-            .withColumn("removed", F.coalesce("_removed", none)).drop("_removed"))
+    docs, named_back = shielded(one_row_per_id(docs.drop("removed", "kept")), "_removed")
+    return named_back(_with_spans(docs, length, group_limit)
+                      .withColumn("kept", F.when(F.col("_removed").isNull(), raw)
+                                  .otherwise(_kept(raw, lambda part: part, F.lit(b""))))
+                      .withColumn("removed", F.coalesce("_removed", none))
+                      .drop("_removed")).withColumn("doc_id", given_id())
 
 
 def cut_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -276,6 +281,7 @@ def cut_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         return F.trim(F.make_valid_utf8(part.cast("string")), F.lit("\ufffd"))
 
     text = _kept(F.col("text").cast("binary"), characters, F.lit(""))
-    return (_with_spans(docs, length)
-            .withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(text))
-            .select(*[f"`{c}`" for c in docs.columns]))
+    docs, named_back = shielded(one_row_per_id(docs), "_removed")
+    return named_back(_with_spans(docs, length)
+                      .withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(text))
+                      .select(*[f"`{c}`" for c in docs.columns])).withColumn("doc_id", given_id())

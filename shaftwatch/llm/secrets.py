@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shaftwatch.llm.tables import one_row_per_id
+from shaftwatch.llm.tables import given_id, one_row_per_id, shielded
 
 #: Kind, pattern, the group that holds the secret, and the secret's least length.
 KINDS = [
@@ -19,11 +19,14 @@ KINDS = [
     ("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 ]
-#: Any other long token; it counts only with letters and digits, and if its owner alone has it.
-OWNED = ("owned", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}", 0, 20)
+#: Any other long token that its owner alone has.  It must look random: at three places at least a letter and a
+#: digit meet, which words, dates and paths hardly reach.  What a slash goes before or after is part of a path.
+OWNED = ("owned", r"(?<![A-Za-z0-9+/_-])(?=(?:(?:(?![A-Za-z][0-9]|[0-9][A-Za-z])[A-Za-z0-9+_-])*+[A-Za-z0-9]{2}){3})"
+                  r"[A-Za-z0-9+_-]{20,}+(?!/)", 0, 20)
+HEX = 2
 PLACEHOLDER = "[secret]"
 
-_SPAN = "struct<start:int,kind:int,end:int,size:int,hash:string>"
+_SPAN = "struct<start:int,kind:int,end:int,size:int,number:boolean,hash:string>"
 
 
 def _spans(text: Column, kind: int, pattern: str, group: int, least: int) -> Column:
@@ -40,7 +43,8 @@ def _spans(text: Column, kind: int, pattern: str, group: int, least: int) -> Col
         end = start + F.coalesce(F.length(part["1"]), F.lit(0))
         secret = part["2"]
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
-                        F.length(secret).alias("size"), F.sha2(secret, 256).alias("hash"))
+                        F.length(secret).alias("size"), (~secret.rlike("[^0-9]")).alias("number"),
+                        F.sha2(secret, 256).alias("hash"))
         return F.struct(end.alias("at"), F.when(F.length(secret) >= least, F.array_append(state["found"], span))
                         .otherwise(state["found"]).alias("found"))
 
@@ -55,7 +59,7 @@ def find_secrets(docs: DataFrame, owner: Column | None = None, repository: Colum
 
     secrets: by place, each with kind, start, end (code points, end exclusive),
     size of the secret at the span's end, owners and repositories that hold it,
-    and live (fewer than ``widely`` owners).  By default ``source`` names the
+    and live (fewer than ``widely`` owners, and no bare number).  By default ``source`` names the
     repository, and what stands before its first slash the owner.  Rows without
     an owner count as one owner.  A null text has no secrets; repeated rows
     stay, and count once for their repository.
@@ -79,10 +83,11 @@ def find_secrets(docs: DataFrame, owner: Column | None = None, repository: Colum
     judged = (spans.select("row", "span.*").join(held, "hash")
               .where((F.col("kind") < len(KINDS)) | (F.col("owners") == 1))
               .groupBy("row").agg(F.sort_array(F.collect_list(F.struct(
-                  "start", "kind", "end", "size", "owners", "repositories"))).alias("found")))
+                  "start", "kind", "end", "size", "number", "owners", "repositories"))).alias("found")))
     secrets = F.transform("found", lambda s: F.struct(
         F.get(names, s.kind).alias("kind"), s.start.alias("start"), s.end.alias("end"), s["size"].alias("size"),
-        s.owners.alias("owners"), s.repositories.alias("repositories"), (s.owners < widely).alias("live")))
+        s.owners.alias("owners"), s.repositories.alias("repositories"),
+        ((s.owners < widely) & ~(s.number & (s.kind == HEX))).alias("live")))
     return (rows.select("doc_id", "row").join(judged, "row", "left")
             .select("doc_id", F.coalesce(secrets, F.array()).alias("secrets")))
 
@@ -93,7 +98,7 @@ def hide_live_secrets(docs: DataFrame, widely: int = 3) -> DataFrame:
     Widely copied examples stay, and so do the names of what a secret was
     assigned to.  Columns pass through; rows that share a doc_id become one.
     """
-    docs = one_row_per_id(docs)
+    docs, named_back = shielded(one_row_per_id(docs), "_live")
     live = (find_secrets(docs, widely=widely)
             .select("doc_id", F.filter("secrets", lambda s: s.live).alias("_live")).where("size(_live) > 0"))
 
@@ -110,6 +115,6 @@ def hide_live_secrets(docs: DataFrame, widely: int = 3) -> DataFrame:
     hidden = F.aggregate(
         by_secret, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), hide,
         lambda s: F.concat(s["text"], F.substring("text", s["at"] + 1, F.length("text"))))
-    return (docs.join(live.hint("shuffle_hash"), "doc_id", "left")
-            .withColumn("text", F.when(F.col("_live").isNull(), F.col("text")).otherwise(hidden))
-            .select(*[f"`{c}`" for c in docs.columns]))
+    hidden = F.when(F.col("_live").isNull(), F.col("text")).otherwise(hidden)
+    return named_back(docs.join(live.hint("shuffle_hash"), "doc_id", "left").withColumn("text", hidden)
+                      .select(*[f"`{c}`" for c in docs.columns])).withColumn("doc_id", given_id())

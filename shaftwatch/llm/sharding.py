@@ -12,6 +12,8 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shaftwatch.llm.tables import shielded
+
 ROUNDS = 6
 #: Steps of cycle walking.  The network's domain exceeds n by 2 * sqrt(n) + 1
 #: numbers at most, so for n under 1000 no walk is longer; beyond, one is as
@@ -28,13 +30,14 @@ def with_row_numbers(table: DataFrame, order: list[str], rows: int) -> DataFrame
     sorts more than a bucket.  Rows alike in those columns take any order.
     """
     buckets = -(-rows // _BUCKET_ROWS) or 1
+    table, named_back = shielded(table, "_bucket", "_place", "_start")
     table = table.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (table.groupBy("_bucket").count()
               .select("_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start")))
     place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
-    return (table.withColumn("_place", place).join(starts, "_bucket")
-            .withColumn("row", F.col("_start") + F.col("_place") - 1).drop("_bucket", "_place", "_start"))
+    return named_back(table.withColumn("_place", place).join(starts, "_bucket")
+                      .withColumn("row", F.col("_start") + F.col("_place") - 1).drop("_bucket", "_place", "_start"))
 
 
 def permuted(number: Column, n: int, seed: int) -> Column:
@@ -65,6 +68,5 @@ def assign_shards(table: DataFrame, order: list[str], shards: int, seed: int = 0
     rows = table.count()
     place = permuted(F.col("row"), rows, seed)
     return (with_row_numbers(table.drop("row", "shard", "slot"), order, rows)
-            .withColumn("_to", place)
-            .withColumn("shard", (F.col("_to") % shards).cast("int"))
-            .withColumn("slot", F.expr(f"_to div {shards}")).drop("_to"))
+            .withColumn("slot", place).withColumn("shard", (F.col("slot") % shards).cast("int"))
+            .withColumn("slot", F.expr(f"slot div {shards}")))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from shaftwatch.llm.components import connected_components
-from shaftwatch.llm.tables import one_row_per_id
+from shaftwatch.llm.tables import given_id, one_row_per_id, split_by_ids
 
 TREE_SIZE = 4096
 
@@ -148,5 +148,7 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 2) -> Data
     """``docs`` without those that have a near duplicate with a smaller doc_id in their group."""
     docs = one_row_per_id(docs)
     copies = (near_duplicates(docs, shingle, radius)
-              .where("doc_id <> component_id").select("doc_id"))
-    return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti")
+              .where("doc_id <> component_id").select("doc_id").checkpoint())
+    single, others = split_by_ids(docs, copies)
+    return (single.unionByName(others.join(copies.hint("shuffle_hash"), "doc_id", "left_anti"))
+            .withColumn("doc_id", given_id()))

@@ -42,7 +42,7 @@ def documents():
     return [(i * 37 % 1009 - 50, t) for i, t in enumerate(texts)]
 
 
-@pytest.mark.parametrize("group_size", [400, 7])
+@pytest.mark.parametrize("group_size", [4000, 7])
 def test_query_equals_all_pairs(spark, tmp_path, monkeypatch, group_size):
     monkeypatch.setattr(jaccard, "GROUP_SIZE", group_size)
     rows = documents()

@@ -48,3 +48,17 @@ def test_texts_that_no_language_knows_are_dropped(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()}
     assert kept == {*range(40), 102, 103, 104}
+
+
+def test_unlabelled_and_empty_tables(spark, tmp_path):
+    schema = "doc_id long, text string, lang string, source string, n_chars long, score int, _removed int, _live int"
+    rows = [(i, t, None, None, None, 1, 2, 3) for i, t in enumerate(["Some text.", "жук", None, "12", "Another one"])]
+    table = spark.createDataFrame(rows, schema)
+    kept = table
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, "")
+        assert kept.columns == table.columns
+    assert {r.doc_id: (r.text, r.score, r._removed, r._live) for r in kept.collect()} \
+        == {i: (rows[i][1], 1, 2, 3) for i in (0, 1, 4)}
+    table.where("false").write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from shaftwatch.llm.encoding import decode_ids, encode_documents
 from shaftwatch.llm.packing import binary_lengths, pack_documents
-from shaftwatch.llm.tokens import encoding, read_ranks
+from shaftwatch.llm.tokens import encoding, read_added, read_ranks
 
 ODD = ["a  b", "x\n\n y", "  　 z", "\x85a\x85\x85b", "\x1c\x1d a", "’s don't DON'T we're", "½²³ ①",
        "<|endoftext|>", "᠎​ x", "हिन्दी ab́c", "😀😀 a\r\n\r\nb", "\0\0", "٣٤ 12a", "", None]
@@ -35,9 +35,9 @@ def test_chunked_encoding_equals_encoding_at_once(spark):
 def test_packed_pieces_hold_every_token_once(spark):
     ranks = read_ranks("byte_bpe_50k.tiktoken")
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    rows = list(enumerate(made_up_texts()))
-    packed = pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), ranks, longest=64).collect()
+    rows = list(enumerate([*made_up_texts(), "a <|endoftext|> b", "<|endoftext|><|endoftext|>\n x <|endof"]))
+    packed = pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), ranks,
+                            read_added("byte_bpe_50k.json"), longest=64).collect()
     assert len({r.sequence_id for r in packed}) == len(packed) and {r.offset for r in packed} == {0}
     assert {r.length for r in packed} <= {1, 2, 4, 8, 16, 32, 64}
     for doc_id, text in rows:
