@@ -18,29 +18,42 @@ from shaftwatch.llm.packing import pack_documents
 from shaftwatch.llm.repeats import cut_repeats
 from shaftwatch.llm.secrets import hide_live_secrets
 from shaftwatch.llm.simhash import keep_one_of_each
-from shaftwatch.llm.tokens import read_ranks
+from shaftwatch.llm.tables import shielded
+from shaftwatch.llm.tokens import read_added, read_ranks
 from shaftwatch.session import checkpoint_root
 
-#: Texts with fewer letters have too few n-grams to tell that no language knows them.
-JUDGED_LETTERS = 100
 #: Random letters reach about 0.01; texts in a learned language have far more than this.
 LEAST_KNOWN = 0.05
+#: Standard deviations by which a text's share must lie below that.
+CERTAINTY = 2.0
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no known language.
 
-    These are null texts, those without a letter, and those with letters enough
-    to judge of which no language knows more than a few n-grams.
+    These are null texts, those without a letter, and those of which surely no
+    language knows more than a few n-grams: the upper bound of the known share
+    counts, so the shorter a text, the less it takes to stay.  Without any
+    language label only the first two kinds go.
     """
-    judged = with_language(docs, learn_languages(docs))
-    letters = F.length(F.regexp_replace("text", r"\P{L}+", ""))
-    foreign = (judged.known_share < LEAST_KNOWN) & (letters >= JUDGED_LETTERS)
-    return judged.where((judged.lang_pred != UNKNOWN) & ~foreign).select(docs.columns)
+    model = learn_languages(docs)
+    if model.languages == [UNKNOWN]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged, named_back = shielded(docs, "lang_pred", "score", "known_share")
+    judged = with_language(judged, model)
+    letters, z = F.length(F.regexp_replace("text", r"\P{L}+", "")), CERTAINTY ** 2
+    share = F.col("known_share")
+    bound = (share + z / (2 * letters) + F.sqrt(z * share * (1 - share) / letters + (z / (2 * letters)) ** 2)) \
+        / (1 + z / letters)
+    known = judged.where(F.col("lang_pred") != UNKNOWN).where(bound >= LEAST_KNOWN)
+    return named_back(known.drop("lang_pred", "score", "known_share")).select(*[f"`{c}`" for c in docs.columns])
 
 
 def near_duplicates_once(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
+    """Keep the document with the smallest doc_id of each group of near duplicates.
+
+    Rows that share a doc_id become one; a null doc_id counts as the smallest.
+    """
     return keep_one_of_each(docs, shingle=3, radius=2)
 
 
@@ -54,13 +67,13 @@ def repeats_removed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def secrets_hidden(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets that few owners hold; widely copied examples stay."""
+    """Replace secrets that few owners hold; widely copied examples, null and empty texts stay."""
     return hide_live_secrets(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token sequences of up to 1024, none of which crosses documents."""
-    return pack_documents(docs, read_ranks("byte_bpe_50k.tiktoken"), longest=1024)
+    """Token sequences of up to 1024, none of which crosses documents; a null text gives its end mark alone."""
+    return pack_documents(docs, read_ranks("byte_bpe_50k.tiktoken"), read_added("byte_bpe_50k.json"), longest=1024)
 
 
 STAGES = [
