@@ -81,31 +81,25 @@ def best_assignees(orders: DataFrame, sensors: DataFrame, rules: DataFrame,
 def fold_fault_orders(orders: DataFrame, events: DataFrame) -> DataFrame:
     """Current status of each order from its ASSIGN / RESOLVE / CLOSE events.
 
-    Orders only move forward (open 0 -> in progress 1 -> done 2 -> closed 3;
-    re-assigning keeps 1), so the folded state is a per-order aggregate: the
-    furthest stage reached, the latest assignee and the first resolve and
-    close times.  ``resolved_offline`` marks OFFLINE orders that were
-    resolved: their sensors return online.
+    The last event decides: assigned is 1 (in progress), resolved 2 (done),
+    closed 3, and no event 0 (open).  So an order that is assigned again after
+    its resolution is in progress again.  Of events at the same time the one
+    further on in that order counts.  ``assignee`` is the last one named,
+    ``resolved_at`` and ``closed_at`` are the last such times.
+    ``resolved_offline`` marks OFFLINE orders that were resolved: their sensors
+    return online.
     """
-    e = events.groupBy("order_no").agg(
-        F.max_by("assignee", F.when(F.col("event_type") == "ASSIGN",
-                                    F.struct("event_time"))).alias("assignee"),
-        F.min(F.when(F.col("event_type") == "RESOLVE", F.col("event_time")))
-        .alias("resolved_at"),
-        F.min(F.when(F.col("event_type") == "CLOSE", F.col("event_time")))
-        .alias("closed_at"),
-        F.count_if(F.col("event_type") == "ASSIGN").alias("assigns"))
-    j = orders.select("order_no", "sensor_id", "fault_type").join(
-        e, "order_no", "left")
-    status = (F.when(F.col("closed_at").isNotNull(), 3)
-              .when(F.col("resolved_at").isNotNull(), 2)
-              .when(F.col("assigns") > 0, 1).otherwise(0))
-    return j.select("order_no", "sensor_id", "fault_type",
-                    status.cast("int").alias("status"), "assignee",
+    stage = (F.when(F.col("event_type") == "ASSIGN", 1).when(F.col("event_type") == "RESOLVE", 2)
+             .when(F.col("event_type") == "CLOSE", 3))
+    e = events.withColumn("stage", stage).where("stage IS NOT NULL").groupBy("order_no").agg(
+        F.max(F.struct("event_time", "stage")).alias("last"),
+        F.max_by("assignee", F.when(F.col("stage") == 1, F.col("event_time"))).alias("assignee"),
+        F.max(F.when(F.col("stage") == 2, F.col("event_time"))).alias("resolved_at"),
+        F.max(F.when(F.col("stage") == 3, F.col("event_time"))).alias("closed_at"))
+    return (orders.select("order_no", "sensor_id", "fault_type").join(e, "order_no", "left")
+            .select("order_no", "sensor_id", "fault_type", F.coalesce("last.stage", F.lit(0)).alias("status"), "assignee",
                     "resolved_at", "closed_at",
-                    ((F.col("fault_type") == "OFFLINE")
-                     & F.col("resolved_at").isNotNull()).alias(
-                        "resolved_offline"))
+                    ((F.col("fault_type") == "OFFLINE") & F.col("resolved_at").isNotNull()).alias("resolved_offline")))
 
 
 def sensors_back_online(folded: DataFrame, sensors: DataFrame) -> DataFrame:

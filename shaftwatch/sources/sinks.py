@@ -56,13 +56,15 @@ def write_version(df: DataFrame, folder: str) -> str:
 
 
 def read_newest(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version in a folder of versions; any other table as it is."""
-    rows = spark.read.parquet(path)
-    if "version" not in rows.columns:
-        return rows
-    newest = (rows.select("version", "_metadata.file_modification_time")
-              .agg(F.max_by("version", "file_modification_time")).first()[0])
-    return rows.where(F.col("version") == newest).drop("version")
+    """The newest version in a folder of versions; any other table as it is.
+
+    One listing of the folder finds it, so the files of older versions are never touched.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    entries = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    versions = [(e.getModificationTime(), e.getPath().toString()) for e in entries
+                if e.getPath().getName().startswith("version=")]
+    return spark.read.parquet(max(versions)[1] if versions else path)
 
 
 def append_report_record(spark: SparkSession, path: str, report_no: str,

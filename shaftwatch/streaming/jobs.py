@@ -15,7 +15,7 @@ from bisect import bisect_right
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -189,72 +189,55 @@ def _not_cooling(cands: DataFrame, emitted: DataFrame, gap_us: int) -> DataFrame
     return cands.join(recent, near, "left_anti")
 
 
-def too_late_alerts(spark: SparkSession, out_dir: str,
-                    cooldown_seconds: float = 30.0) -> DataFrame:
-    """Alerts of the candidates that a threshold alert job set aside as too late.
+_EMITTED = "sensor_id string, emitted_us long, batch_id long, day int"
 
-    One batch pass holds them against all alerts written around their time.  A
-    backlog whose files are not in time order is complete only with these.
-    """
-    from shaftwatch.operators.folds import cooldown_flags
-    schema, columns = ALERT_EVENT_SCHEMA.simpleString(), ALERT_EVENT_SCHEMA.fieldNames()
-    late = read_batches(spark, out_dir, "too_late", schema).select(*columns)
-    written = read_batches(spark, out_dir, "alerts", schema).select(
-        "sensor_id", F.unix_micros("ts").alias("emitted_us"))
-    free = _not_cooling(late, written, int(round(cooldown_seconds * 1_000_000)))
-    return (cooldown_flags(free, ["sensor_id"], "ts", "reading_id", cooldown_seconds)
-            .where("emitted").select(*columns))
+
+def _day_of(us: Column) -> Column:
+    return F.floor(us / 86_400_000_000).cast("int")
 
 
 def threshold_alert_job_refreshing(spark: SparkSession, readings_path: str,
                                    sensors_path: str, out_dir: str,
                                    cooldown_seconds: float = 30.0,
-                                   max_files_per_trigger: int | None = None,
-                                   lateness_days: int = LATENESS_DAYS) -> None:
+                                   max_files_per_trigger: int | None = None) -> None:
     """Tier alerts whose registry is re-read for every micro-batch.
 
     ``sensors_path`` is a table or a folder of versions, of which every batch
-    takes the newest.  The cooldown state is the table of alerts emitted in the
-    last ``lateness_days``, versioned by batch id next to the outputs: a
-    candidate is suppressed if one lies less than the cooldown before it, in
-    event time, so late readings still raise their alerts.  Candidates later
-    than that go to ``too_late``, and ``too_late_alerts`` gives their alerts; a
-    backlog read in several batches out of time order needs it.  Every output of a batch is written under its
-    batch id, so a replayed batch overwrites its own results and state.  A
-    state that can't be read stops the job.
+    takes the newest.  The cooldown state is the times of all emitted alerts,
+    stored by day: a batch reads the days of its own candidates only, however
+    old they are, and suppresses a candidate if an alert lies less than the
+    cooldown before it in event time.  So neither a late reading nor one with a
+    wrong date costs another its alert.  Every output of a batch is written
+    under its batch id, so a replayed batch overwrites its own results and
+    state.  A state that can't be read stops the job.
     """
     from shaftwatch.operators.folds import cooldown_flags
     gap_us = int(round(cooldown_seconds * 1_000_000))
     readings = stream_table(spark, readings_path, max_files_per_trigger) \
         .withWatermark("ts", "5 seconds")
 
-    def state_path(batch_id: int) -> str:
-        return os.path.join(out_dir, "cooldown_state", f"batch_id={batch_id}")
-
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         cands = tier_candidates(batch, read_newest(spark, sensors_path))
-        us, oldest = F.unix_micros("ts"), None
+        us = F.unix_micros("ts")
         if batch_id > 0:
-            before = spark.read.parquet(state_path(batch_id - 1))
-            newest = before.agg(F.max("emitted_us")).first()[0]
-            if newest is not None:
-                oldest = newest - lateness_days * 86_400_000_000
-            cands = _not_cooling(cands, before, gap_us)
-        if oldest is not None:
-            write_batch(cands.where(us < oldest), out_dir, "too_late", batch_id)
-            cands = cands.where(us >= oldest)
-        emitted = (cooldown_flags(cands, ["sensor_id"], "ts", "reading_id",
+            cands = cands.persist()
+            days = [r.day for r in cands.select(F.explode(F.array(_day_of(us), _day_of(us - gap_us))).alias("day"))
+                    .distinct().collect()]
+            before = (spark.read.schema(_EMITTED).parquet(os.path.join(out_dir, "cooldown_state"))
+                      .where(F.col("day").isin(days) & (F.col("batch_id") < batch_id)))
+            free = _not_cooling(cands, before, gap_us)
+        else:
+            free = cands
+        emitted = (cooldown_flags(free, ["sensor_id"], "ts", "reading_id",
                                   cooldown_seconds)
                    .where("emitted").drop("emitted")
                    .select(*ALERT_EVENT_SCHEMA.fieldNames())).persist()
         write_batch(emitted, out_dir, "alerts", batch_id)
         write_batch(alert_events(emitted), out_dir, "alert_events", batch_id)
-        state = emitted.select("sensor_id", us.alias("emitted_us"))
-        if batch_id > 0:
-            state = state.unionByName(before if oldest is None else before.where(
-                F.col("emitted_us") >= oldest - gap_us))
-        state.write.mode("overwrite").parquet(state_path(batch_id))
+        state = emitted.select("sensor_id", us.alias("emitted_us")).withColumn("day", _day_of(F.col("emitted_us")))
+        write_batch(state.repartition("day"), out_dir, "cooldown_state", batch_id, ["day"])
         emitted.unpersist()
+        cands.unpersist()
 
     run_available_now(readings.where(F.col("quality") == 1),
                       os.path.join(out_dir, "_checkpoint"), on_batch)

@@ -76,5 +76,5 @@ def test_lifecycle_fold_matches_sql(spark, folder):
 def test_maintenance_queries_match_sql(spark, folder):
     from shaftwatch.plans import maintenance as M
     base = os.path.join(data_root(), folder)
-    check_against_sql(M.maintenance_history(spark, base), base, M.MAINTENANCE_HISTORY_SQL)
+    check_against_sql(M.repair_history(spark, base), base, M.REPAIR_HISTORY_SQL)
     check_against_sql(M.operation_audit(spark, base), base, M.OPERATION_AUDIT_SQL)

@@ -30,19 +30,21 @@ def test_best_assignee_scores_and_shapes(spark):
     assert wide["O3"] == "d"
 
 
-def test_fold_fault_orders_forward_only(spark):
+def test_last_event_of_a_fault_order_decides(spark):
     orders = spark.createDataFrame([("F1", "s1", "OFFLINE"), ("F2", "s2", "LOW_BATTERY"),
-                                    ("F3", "s3", "OFFLINE")],
+                                    ("F3", "s3", "OFFLINE"), ("F4", "s4", "LOW_BATTERY")],
                                    "order_no string, sensor_id string, fault_type string")
     events = spark.createDataFrame([
         ("F1", "ASSIGN", "x", "2025-09-01 00:00:00"), ("F1", "ASSIGN", "y", "2025-09-01 01:00:00"),
         ("F1", "RESOLVE", None, "2025-09-01 02:00:00"), ("F2", "ASSIGN", "z", "2025-09-02 00:00:00"),
-        ("F2", "CLOSE", None, "2025-09-03 00:00:00")],
+        ("F2", "CLOSE", None, "2025-09-03 00:00:00"), ("F4", "ASSIGN", "x", "2025-09-01 00:00:00"),
+        ("F4", "RESOLVE", None, "2025-09-02 00:00:00"), ("F4", "ASSIGN", "w", "2025-09-03 00:00:00")],
         "order_no string, event_type string, assignee string, event_time string"
     ).selectExpr("order_no", "event_type", "assignee", "to_timestamp(event_time) AS event_time")
     got = {r.order_no: (r.status, r.assignee, r.resolved_offline)
            for r in M.fold_fault_orders(orders, events).collect()}
-    assert got == {"F1": (2, "y", True), "F2": (3, "z", False), "F3": (0, None, False)}
+    assert got == {"F1": (2, "y", True), "F2": (3, "z", False), "F3": (0, None, False),
+                   "F4": (1, "w", False)}
     sensors = spark.createDataFrame([("s1", 0), ("s3", 0)], "sensor_id string, status tinyint")
     back = {r.sensor_id: r.status for r in
             M.sensors_back_online(M.fold_fault_orders(orders, events), sensors).collect()}

@@ -162,8 +162,7 @@ def test_late_alerts_are_emitted_and_a_missing_state_stops_the_job(spark, tmp_pa
     feed((3, 28800), (4, 28829), (5, 36029), (6, 35990), (7, 36070), (8, -4 * 86400))
     S.threshold_alert_job_refreshing(spark, source, sensors, out)
     emitted = {r.reading_id for r in spark.read.parquet(f"{out}/alerts").collect()}
-    assert emitted == {1, 2, 3, 6, 7}
-    assert [r.reading_id for r in spark.read.parquet(f"{out}/too_late").collect()] == [8]
+    assert emitted == {1, 2, 3, 6, 7, 8}
 
     static = str(tmp_path / "static")
     S.threshold_alert_job(spark, source, sensors, static)
@@ -175,22 +174,21 @@ def test_late_alerts_are_emitted_and_a_missing_state_stops_the_job(spark, tmp_pa
         S.threshold_alert_job_refreshing(spark, source, sensors, out)
 
 
-def test_backlog_out_of_time_order_keeps_its_alerts(spark, tmp_path):
-    """The second micro-batch holds readings nine days older than the newest alert."""
+def test_no_date_silences_other_alerts(spark, tmp_path):
+    """A reading dated ten years ahead and a backlog out of time order leave all alerts in place."""
     day, value = dt.datetime(2025, 10, 1), decimal.Decimal(9)
     source, sensors, out = (str(tmp_path / x) for x in ("readings", "sensors", "out"))
     spark.createDataFrame(
-        [("s", "name", "GAS", decimal.Decimal(1), None, None)],
+        [(s, "name", "GAS", decimal.Decimal(1), None, None) for s in ("s", "t")],
         "sensor_id string, name string, type string, warning_threshold decimal(10,4), "
         "alarm_threshold decimal(10,4), power_off_threshold decimal(10,4)").write.parquet(sensors)
-    for rows in [(1, 100), (2, 9 * 86400)], [(3, 110), (4, 200), (5, 210), (6, 230)]:
-        (spark.createDataFrame([(i, "s", day + dt.timedelta(seconds=t), value, 1, "here") for i, t in rows],
+    for rows in [(1, "s", 100), (2, "s", 3650 * 86400)], [(3, "s", 110), (4, "s", 200), (5, "s", 210), (6, "t", 230)], \
+            [(7, "t", 250), (8, "t", 260), (9, "s", 86400)]:
+        (spark.createDataFrame([(i, s, day + dt.timedelta(seconds=t), value, 1, "here") for i, s, t in rows],
                                "reading_id long, sensor_id string, ts timestamp, value decimal(12,4), quality int, "
                                "location string").coalesce(1).write.mode("append").parquet(source))
         S.threshold_alert_job_refreshing(spark, source, sensors, out)
-        late = {r.reading_id for r in S.too_late_alerts(spark, out).collect()}
-        assert late == ({4, 6} if len(rows) == 4 else set())
-    assert {r.reading_id for r in spark.read.parquet(f"{out}/alerts").collect()} == {1, 2}
+    assert {r.reading_id for r in spark.read.parquet(f"{out}/alerts").collect()} == {1, 2, 4, 6, 8, 9}
 
 
 def test_alert_stream_uses_published_thresholds(spark, sf_dir, tmp_path):
