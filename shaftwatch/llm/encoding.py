@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shaftwatch.llm.tables import one_row_per_id
+from shaftwatch.llm.tables import given_id, one_row_per_id
 from shaftwatch.llm.tokens import PRE_TOKEN, encoding, token_bytes
 
 #: Boundaries this close to a chunk's cut end may move once more text follows.
@@ -65,7 +65,8 @@ def encode_documents(docs: DataFrame, ranks: bytes, chunk: int = 1 << 16, overla
     ``overlap``, it is encoded whole.  Null and empty texts have no tokens.
     With ``decode`` the tokens are decoded at once into ``decoded``, which saves
     handing them to a second Python worker.
-    Rows that share a doc_id become one; other columns are not passed on.
+    Rows that share a doc_id become one, a null doc_id stays null; other columns
+    are not passed on.
     """
     if not _UNSURE < overlap <= chunk:
         raise ValueError("overlap must be shorter than a chunk")
@@ -121,8 +122,10 @@ def encode_documents(docs: DataFrame, ranks: bytes, chunk: int = 1 << 16, overla
     parted = docs.where(long).join(joined, "doc_id").select("doc_id", F.coalesce("stitched", whole(rest)).alias("ids"))
     if decode:
         both = short.select("doc_id", there_and_back("text").alias("both")).select("doc_id", "both.*")
-        return both.unionByName(decode_ids(parted, ranks))
-    return short.select("doc_id", whole("text").alias("ids")).unionByName(parted)
+        found = both.unionByName(decode_ids(parted, ranks))
+    else:
+        found = short.select("doc_id", whole("text").alias("ids")).unionByName(parted)
+    return found.withColumn("doc_id", given_id())
 
 
 def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:

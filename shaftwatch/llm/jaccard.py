@@ -181,11 +181,13 @@ def _rare_keys(sets: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
     """(id, keys) of the sets that may have a partner: keys that others have, too, without the most frequent."""
     rows = sets.select(F.xxhash64("content").alias("mark"), F.explode("keys").alias("key"))
     hot = _frequent(rows, "key", 1000)
-    by_key = Window.partitionBy("key")
-    shared = (rows.join(hot, "key", "left_anti")
-              .select("mark", "key", F.count("*").over(by_key).alias("times"),
-                      (F.min("mark").over(by_key) != F.max("mark").over(by_key)).alias("shared"))
-              .where("shared").drop("shared").unionByName(rows.join(hot, "key")))
+    # A frequent key is known to be shared, so its rows need not meet.
+    frequent = F.col("times").isNotNull()
+    by_key = Window.partitionBy("key", "apart")
+    shared = (rows.join(hot, "key", "left").withColumn("apart", F.when(frequent, F.xxhash64("mark")))
+              .select("mark", "key", F.coalesce("times", F.count("*").over(by_key)).alias("times"),
+                      (frequent | (F.min("mark").over(by_key) != F.max("mark").over(by_key))).alias("shared"))
+              .where("shared"))
     # The smallest partner shares this many keys at least.
     need = F.floor(F.ceil(F.col("n") * percent / 100) / SPARE) + 1
     return (shared.groupBy("mark").agg(F.sort_array(F.collect_set(F.struct("times", "key"))).alias("found"))

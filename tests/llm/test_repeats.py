@@ -70,7 +70,7 @@ def test_empty_table_and_repeated_ids(spark):
     odd = spark.createDataFrame([(1, "b"), (1, "a"), (None, None), (None, "x" * 300)],
                                 "doc_id long, text string")
     got = {r.doc_id: (r.text, len(r.kept)) for r in remove_repeats(odd).collect()}
-    assert got == {1: ("a", 1), -(1 << 63): ("x" * 300, 1)}  # every string of x but the first repeats it
+    assert got == {1: ("a", 1), None: ("x" * 300, 1)}  # every string of x but the first repeats it
 
 
 def test_suffixes_sort_as_their_bytes_do():
