@@ -67,18 +67,36 @@ class _Buffer(StatefulProcessor):
 
 
 def in_order(events: DataFrame, key: str, order: list[str], step: Step, state: str, output: str,
-             lateness: str = "3 days") -> DataFrame:
+             lateness: str | None = "3 days") -> DataFrame:
     """Stream of what ``step`` makes of each key's ``events``, taken in ``order``.
 
     ``events`` has the column at, the event time that moves the watermark, and
     us, the microseconds at which an event counts; ``order`` starts with us and
-    has no nulls.  Rows without us only move the clock.
+    has no nulls.  Rows without us only move the clock.  ``lateness`` is None
+    for events that have a watermark already.
     """
     kept = StructType([f for f in events.schema if f.name != "at"])
-    return (events.withWatermark("at", lateness).groupBy(key)
+    timed = events.withWatermark("at", lateness) if lateness else events
+    return (timed.groupBy(key)
             .transformWithState(_Buffer(kept, state, order, step), output, "append", "EventTime"))
 
 
+def cool_down(seconds: float, id_column: str, output: Row) -> Step:
+    """Step that drops events less than ``seconds`` after the last one kept.
+
+    The state is time and id of the last event kept; further rows of the same event are kept with it.
+    """
+    gap = round(seconds * 1_000_000)
+
+    def step(state: tuple | None, event: Row) -> tuple[tuple | None, Iterable[Row]]:
+        now = event.us, event[id_column]
+        if state and now != tuple(state) and event.us - state[0] < gap:
+            return state, ()
+        return now, [output(*[event[c] for c in output])]
+
+    return step
+
+
 def clock(spark: SparkSession, out_dir: str, key: str) -> DataFrame:
     """A stream of the times that ``advance_clock`` states, to be added to the events.
 

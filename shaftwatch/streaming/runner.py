@@ -68,6 +68,35 @@ def latest_version(df: DataFrame, keys: list[str]) -> DataFrame:
             .select("r.*"))
 
 
+def read_parts(spark: SparkSession, out_dir: str, table: str, schema: str,
+               before: int | None = None) -> DataFrame:
+    """Current rows of a table that ``merge_parts`` keeps (``before`` a batch, if given)."""
+    rows = read_batches(spark, out_dir, table, f"{schema}, batch_id long, part int")
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
+    newest = rows.groupBy("part").agg(F.max("batch_id").alias("batch_id"))  # at most one row per part
+    return rows.join(F.broadcast(newest), ["part", "batch_id"]).drop("batch_id")
+
+
+def merge_parts(new: DataFrame, out_dir: str, table: str, batch_id: int, key: str,
+                merge: Callable[[DataFrame], DataFrame], parts: int = 64) -> None:
+    """Merge a batch's rows into a table that is split by a hash of ``key``.
+
+    Only the parts that hold one of the batch's keys are read and written
+    again; the files of the others stay as they are.  ``merge`` reduces old and
+    new rows together.
+    """
+    columns = new.columns
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in new.schema)
+    new = new.withColumn("part", F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")).persist()
+    touched = [r.part for r in new.select("part").distinct().collect()]
+    old = read_parts(new.sparkSession, out_dir, table, schema, batch_id).where(F.col("part").isin(touched))
+    merged = merge(old.unionByName(new).select(*columns))
+    write_batch(merged.withColumn("part", F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")).repartition("part"),
+                out_dir, table, batch_id, ["part"])
+    new.unpersist()
+
+
 def start_stream(stream: DataFrame, checkpoint: str,
                  on_batch: Callable[[DataFrame, int], None],
                  every: str | None = None, output_mode: str = "append"):
