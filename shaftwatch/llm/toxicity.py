@@ -26,6 +26,10 @@ def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return (hashes & np.uint64(BUCKETS - 1)).astype(np.int64), text
 
 
+def _probability(logits: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(logits, -50, 50)))
+
+
 @dataclass
 class FactorizationMachine:
     """bias + weights of a text's terms + products of their vectors, as log odds."""
@@ -35,10 +39,12 @@ class FactorizationMachine:
     weights: np.ndarray
     vectors: np.ndarray
 
-    def logits(self, present: np.ndarray) -> np.ndarray:
-        """Log odds for rows of 0 and 1, a column per term."""
-        met = (present @ self.vectors) ** 2 - present @ self.vectors ** 2
-        return self.bias + present @ self.weights + met.sum(axis=1) / 2
+    def logits(self, text: np.ndarray, column: np.ndarray, texts: int) -> np.ndarray:
+        """Log odds of ``texts`` texts, given the pairs of text and term (its column) that occur."""
+        total = self.bias + np.bincount(text, self.weights[column], texts)
+        for vector in self.vectors.T:
+            total += (np.bincount(text, vector[column], texts) ** 2 - np.bincount(text, vector[column] ** 2, texts)) / 2
+        return total
 
     def scores(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Probability for each text; only known terms count, each once."""
@@ -47,22 +53,15 @@ class FactorizationMachine:
         column = np.searchsorted(self.terms, bucket)
         known = np.flatnonzero(self.terms[np.minimum(column, size - 1)] == bucket) if size else []
         pairs = np.unique(text[known] * size + column[known]) if size else np.zeros(0, np.int64)
-        text, column = pairs // max(size, 1), pairs % max(size, 1)
-
-        def per_text(values: np.ndarray) -> np.ndarray:
-            return np.bincount(text, weights=values, minlength=texts)
-
-        logits = self.bias + per_text(self.weights[column])
-        for vector in self.vectors.T:
-            logits += (per_text(vector[column]) ** 2 - per_text(vector[column] ** 2)) / 2
-        return 1 / (1 + np.exp(-np.clip(logits, -50, 50)))
+        return _probability(self.logits(pairs // max(size, 1), pairs % max(size, 1), texts))
 
 
-def fit(present: np.ndarray, labels: np.ndarray, terms: np.ndarray, rank: int = 4, steps: int = 300,
-        rate: float = 0.05, weight_penalty: float = 1e-5, vector_penalty: float = 1e-3,
+def fit(text: np.ndarray, column: np.ndarray, labels: np.ndarray, terms: np.ndarray, rank: int = 4,
+        steps: int = 300, rate: float = 0.05, weight_penalty: float = 1e-5, vector_penalty: float = 1e-3,
         seed: int = 0) -> FactorizationMachine:
     """Fit by gradient descent with per-parameter steps on the penalised log loss.
 
+    ``text`` and ``column`` are the pairs of text and term that occur, so memory grows with these alone.
     Vectors bear the larger penalty, so a term that is toxic by itself shows in its weight.
     """
     rng = np.random.default_rng(seed)
@@ -72,13 +71,14 @@ def fit(present: np.ndarray, labels: np.ndarray, terms: np.ndarray, rank: int =
     if not len(labels) or not len(terms):
         return model
     mean, square = [0.0] * 3, [0.0] * 3
+    texts, size = len(labels), len(terms)
     for step in range(1, steps + 1):
-        error = (1 / (1 + np.exp(-np.clip(model.logits(present), -50, 50))) - labels) / len(labels)
-        error = error.astype(np.float32)
-        weighted = present.T @ error
+        error = (_probability(model.logits(text, column, texts)) - labels) / texts
+        weighted = np.bincount(column, error[text], size)
+        met = [np.bincount(column, (error * np.bincount(text, vector[column], texts))[text], size)
+               for vector in model.vectors.T]
         slopes = [error.sum(), weighted + weight_penalty * model.weights,
-                  present.T @ (error[:, None] * (present @ model.vectors))
-                  - weighted[:, None] * model.vectors + vector_penalty * model.vectors]
+                  np.stack(met, axis=1) - weighted[:, None] * model.vectors + vector_penalty * model.vectors]
         moves = []
         for i, slope in enumerate(slopes):
             mean[i] = 0.9 * mean[i] + 0.1 * slope
@@ -120,7 +120,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000,
             .distinct().checkpoint())  # copies of a text count once
     total, toxic = rows.select(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not 0 < toxic < total:
-        return fit(np.zeros((total, 0), np.float32), np.full(total, toxic / max(total, 1)), np.zeros(0, np.int64))
+        none = np.zeros(0, np.int64)
+        return fit(none, none, np.full(total, toxic / max(total, 1)), none)
     n, t = F.col("n").cast("double"), F.col("t").cast("double")
     chi2 = (total * (t * total - n * toxic) ** 2) / (n * (total - n) * float(toxic) * (total - toxic))
     chosen = (rows.select("toxic", F.explode("terms").alias("term")).groupBy("term")
@@ -129,12 +130,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000,
     known = np.sort(chosen.to_numpy(np.int64))
     held = F.array_intersect("terms", F.from_json(F.lit(json.dumps(known.tolist())), "array<int>"))
     train = rows.select("toxic", held.alias("terms")).toPandas()
-    present = np.zeros((len(train), len(known)), np.float32)
-    counts = train.terms.map(len).to_numpy()
-    if counts.sum():
-        present[np.repeat(np.arange(len(train)), counts),
-                np.searchsorted(known, np.concatenate(train.terms.to_list()))] = 1
-    return fit(present, train.toxic.to_numpy(np.float32), known)
+    text = np.repeat(np.arange(len(train)), train.terms.map(len).to_numpy(np.int64))
+    column = np.searchsorted(known, np.concatenate([np.zeros(0, np.int64), *train.terms]))
+    return fit(text, column, train.toxic.to_numpy(float), known)
 
 
 def with_toxicity(docs: DataFrame, model: FactorizationMachine, threshold: float = 0.3) -> DataFrame:

@@ -32,8 +32,9 @@ def test_learns_that_two_terms_are_toxic_only_together(spark):
 def test_products_of_vectors_fit_what_weights_cannot():
     x = np.array([[0, 0], [0, 1], [1, 0], [1, 1]] * 50, np.float32)
     same = (x[:, 0] == x[:, 1]).astype(np.float32)
-    model = fit(x, same, np.arange(2), steps=800, weight_penalty=0, vector_penalty=0)
-    assert ((model.logits(x) > 0) == same).all()
+    pairs = np.nonzero(x)
+    model = fit(*pairs, same, np.arange(2), steps=800, weight_penalty=0, vector_penalty=0)
+    assert ((model.logits(*pairs, len(x)) > 0) == same).all()
 
 
 def test_odd_texts_and_no_labels(spark):
