@@ -224,8 +224,9 @@ def near_threshold_zones(spark: SparkSession, base_dir: str,
     sensors = load(spark, base_dir, "sensors", ["sensor_id", "zone_code", "type"])
     cur = zone_type_current(readings, sensors).where(
         F.col("type").isin(*NEAR_WARNING_LEVELS))
-    wide = cur.groupBy("zone_code").pivot(
-        "type", list(NEAR_WARNING_LEVELS)).agg(F.first("value"))
+    wide = cur.groupBy("zone_code").agg(*[
+        F.max(F.when(F.col("type") == t, F.col("value"))).alias(t)
+        for t in NEAR_WARNING_LEVELS])
 
     near = [(F.col(c) >= F.lit(Decimal(factor) * w)) & (F.col(c) < F.lit(w))
             for c, w in NEAR_WARNING_LEVELS.items()]

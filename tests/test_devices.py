@@ -1,5 +1,7 @@
 import json
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from shaftwatch.plans import devices as D
@@ -104,3 +106,19 @@ def test_plan_actions_orders_and_targets(spark):
     assert got[("A1", "FAN")] == (2, "Z1", "READY")
     assert got[("A1", "CUT")] == (1, "Z9", "NO_DEVICE")
     assert got[("A2", "FAN")] == (2, None, "NO_DEVICE")
+
+
+def test_approved_value_with_more_digits_than_its_type(spark, tmp_path):
+    """Parquet files can hold such values; they are the thresholds that were approved."""
+    unscaled = pa.array([47_364_465_000, 12_345, 99_999], pa.decimal128(18, 0))  # made up for this test
+    values = pa.Array.from_buffers(pa.decimal128(10, 4), 3, unscaled.buffers())
+    at = pa.array([1, 2, 3], pa.timestamp("us", tz="UTC"))
+    pq.write_table(pa.table({
+        "request_id": pa.array([1, 2, 3]), "sensor_id": ["A", "A", "B"], "threshold_type": ["ALARM", "WARNING", "ALARM"],
+        "new_value": values, "status": pa.array([1, 1, 0], pa.int8()), "approved_at": at}),
+        tmp_path / "threshold_requests.parquet", store_decimal_as_integer=True)
+    none = pa.nulls(2, pa.decimal128(10, 4))
+    pq.write_table(pa.table({"sensor_id": ["A", "B"], "warning_threshold": none, "alarm_threshold": none,
+                             "power_off_threshold": none}), tmp_path / "sensors.parquet")
+    assert sorted(spark_rows(D.threshold_approval_apply(spark, str(tmp_path)))) == [
+        ("A", 1.2345, 4736446.5, None, 2), ("B", None, None, None, 0)]
