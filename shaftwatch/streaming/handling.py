@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shaftwatch.session import run_folder
-from shaftwatch.sources.tables import table_path
+from shaftwatch.sources.tables import load, table_path
 from shaftwatch.streaming.ordered import advance_clock, clock, in_order, run_in_order
 from shaftwatch.streaming.runner import read_batches, stream_table, write_batch
 
@@ -173,25 +173,28 @@ def live_alert_escalation(spark: SparkSession, base_dir: str, as_of: str = AS_OF
 
 #: Settings that a threshold change can ask for, by its type.
 SETTINGS = {"WARNING": "warningThreshold", "ALARM": "alarmThreshold", "POWER_OFF": "powerOffThreshold"}
-DIFFERING = ("source string, event_id long, setting string, sensor_id string, desired decimal(10,4), reported double, "
-             "us long")
-_differing = Row("source", "event_id", "setting", "sensor_id", "desired", "reported", "us")
+#: request_id is the change that asked for the desired value. Stored values can have more digits than their type.
+DIFFERING = ("source string, event_id long, setting string, sensor_id string, desired decimal(18,4), reported double, "
+             "request_id long, us long")
+_differing = Row("source", "event_id", "setting", "sensor_id", "desired", "reported", "request_id", "us")
 _NUMBERS = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 def compare_settings(state: tuple | None, event: Row) -> tuple[tuple, Iterable[Row]]:
-    """Apply a report or a change; state: desired and then reported value of each setting."""
+    """Apply a report or a change; state: desired and reported value of each setting, then who asked for the desired one."""
     count = len(SETTINGS)
-    state, out = list(state or [None] * 2 * count), []
+    state, out = list(state or [None] * 3 * count), []
     for i, name in enumerate(SETTINGS.values()):
         if not event.carries >> i & 1:
             continue
         state[i + (count if event.source == "REPORT" else 0)] = event[f"value{i}"]
+        if event.source == "CHANGE":
+            state[i + 2 * count] = event.event_id
         desired, reported = state[i], state[i + count]
         if desired is not None and desired != reported:
-            out.append((name, desired, reported))
+            out.append((name, desired, reported, state[i + 2 * count]))
     return tuple(state), [_differing(event.source, event.event_id, name, event.sensor_id, _decimal(desired), reported,
-                                     event.us) for name, desired, reported in out]
+                                     request, event.us) for name, desired, reported, request in out]
 
 
 def _decimal(value: float):
@@ -229,7 +232,8 @@ def shadow_job(spark: SparkSession, messages_path: str, requests_path: str, out_
                          for i in range(len(SETTINGS))]))
     events = (reports.unionByName(changes).withColumn("us", F.unix_micros("at"))
               .unionByName(clock(spark, out_dir, "sensor_id"), allowMissingColumns=True))
-    state = ", ".join(f"{side}{i} double" for side in ("desired", "reported") for i in range(len(SETTINGS)))
+    state = ", ".join(f"{part}{i} {kind}" for part, kind in (("desired", "double"), ("reported", "double"),
+                                                             ("request", "long")) for i in range(len(SETTINGS)))
     found = in_order(events, "sensor_id", ["us", "turn", "event_id"], compare_settings, state, DIFFERING, lateness)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -248,4 +252,8 @@ def live_device_shadow(spark: SparkSession, base_dir: str) -> DataFrame:
         if time:
             advance_clock(spark, out, time)
         shadow_job(spark, table_path(base_dir, "sensor_messages"), table_path(base_dir, "threshold_requests"), out)
-    return read_batches(spark, out, "differences", DIFFERING).drop("us", "batch_id")
+    # The requests give the desired values as they are stored, in their own type.
+    asked = (load(spark, base_dir, "threshold_requests", ["request_id", "new_value"]).distinct()
+             .withColumn("desired", F.col("new_value").cast("decimal(18,4)")))
+    return (read_batches(spark, out, "differences", DIFFERING).join(asked, ["request_id", "desired"])
+            .select("source", "event_id", "setting", "sensor_id", F.col("new_value").alias("desired"), "reported"))

@@ -5,6 +5,8 @@ import os
 from collections import defaultdict
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,3 +126,20 @@ def test_confirmation_cancels_the_timer_and_a_restart_keeps_it(spark, tmp_path):
              ("A", "MINE_MANAGER", "2025-09-01 08:04:00")}
     assert run("2025-09-01 08:15:00") == first
     assert run("2025-09-01 09:00:00") == first
+
+
+def test_shadow_keeps_a_desired_value_with_more_digits_than_its_type(spark, tmp_path):
+    unscaled = pa.array([47_364_465_000, 12_345], pa.decimal128(18, 0))  # made up for this test
+    at = pa.array([1_000_000, 2_000_000], pa.timestamp("us", tz="UTC"))
+    pq.write_table(pa.table({
+        "request_id": pa.array([1, 2]), "sensor_id": ["A", "B"], "threshold_type": ["ALARM", "WARNING"],
+        "new_value": pa.Array.from_buffers(pa.decimal128(10, 4), 2, unscaled.buffers()),
+        "status": pa.array([1, 1], pa.int8()), "approved_at": at}),
+        tmp_path / "threshold_requests.parquet", store_decimal_as_integer=True)
+    pq.write_table(pa.table({
+        "msg_offset": pa.array([7]), "topic": ["mine/shadow/reported/A"], "payload": ['{"alarmThreshold": 2}'],
+        "ingest_ts": pa.array([3_000_000], pa.timestamp("us", tz="UTC"))}), tmp_path / "sensor_messages.parquet")
+    found = H.live_device_shadow(spark, str(tmp_path))
+    assert dict(found.dtypes)["desired"] == "decimal(10,4)"
+    assert {(r.source, r.event_id, float(r.desired), r.reported) for r in found.collect()} == {
+        ("CHANGE", 1, 4736446.5, None), ("CHANGE", 2, 1.2345, None), ("REPORT", 7, 4736446.5, 2.0)}
