@@ -6,12 +6,9 @@ Both are sequential per key.  They are made parallel in two ways:
   every state it can be entered in, a walk over the small summaries fixes the
   actual entry of each chunk, and each chunk is then marked independently
   (see ``cooldown_flags``);
-* sustained runs - a reading whose condition does not hold ends the run, so
-  runs are independent segments; the break points are found with chunked
-  window scans (``operators.scan``), segments are hash-partitioned (a hot
-  key's segments spread over all tasks), sorted, and folded by one
-  Arrow-batched ``mapInPandas`` pass per partition that carries its small
-  state across batches.
+* sustained runs - split and summarised in the same way.  In the exact mode
+  the break points are found with chunked window scans (``operators.scan``),
+  and each segment between them is folded by itself.
 """
 
 from __future__ import annotations
@@ -20,6 +17,7 @@ from bisect import bisect_left
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,122 +66,45 @@ def _segment_scan(df: DataFrame, group_cols: list[str], ts_col: str,
 
 def _batch_helpers():
     """Helpers for the chunked folds, created per call so that executors
-    receive them by value and need only numpy and pandas.  Rows arrive
-    sorted by group; each Arrow batch is cut into group ranges with numpy,
-    and the last (possibly incomplete) group is carried into the next batch.
+    receive them by value and need only numpy, pandas and pyarrow.
     """
-    def _ranges(batches, group_cols):
+    def _groups(batches, group_cols: list[str]):
+        """Whole groups of sorted Arrow batches: (table, start of each group, end of the last).
+
+        The last group of a batch may go on in the next one, so it is carried over.
+        """
         carry = None
-        for pdf in batches:
-            if carry is not None and len(carry):
-                pdf = pd.concat([carry, pdf], ignore_index=True)
-            if pdf.empty:
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            if carry is not None:
+                table = pa.concat_tables([carry, table])
+            if not table.num_rows:
                 continue
-            n = len(pdf)
-            change = np.zeros(n, dtype=bool)
+            change = np.zeros(table.num_rows, dtype=bool)
             change[0] = True
             for c in group_cols:
-                v = pdf[c].to_numpy()
-                change[1:] |= v[1:] != v[:-1]
+                v = table[c].to_pandas().to_numpy()
+                change[1:] |= (v[1:] != v[:-1]) & ~(pd.isna(v[1:]) & pd.isna(v[:-1]))
             starts = np.flatnonzero(change)
-            carry = pdf.iloc[starts[-1]:].reset_index(drop=True)
+            carry = table.slice(starts[-1])
             if len(starts) > 1:
-                head = pdf.iloc[:starts[-1]].reset_index(drop=True)
-                yield head, starts[:-1], np.append(starts[1:-1], starts[-1])
-        if carry is not None and len(carry):
-            yield carry, np.array([0]), np.array([len(carry)])
-
-    def _micros_of(series: pd.Series) -> np.ndarray:
-        naive = pd.to_datetime(series, utc=True).dt.tz_convert(None)
-        return naive.to_numpy().astype("datetime64[us]").astype("int64")
+                yield table.slice(0, starts[-1]), starts[:-1]
+        if carry is not None:
+            yield carry, np.array([0])
 
-    return _ranges, _micros_of
+    def _micros(table: pa.Table, column: str) -> np.ndarray:
+        return table[column].cast(pa.int64()).to_numpy()
 
+    return _groups, _micros
 
-def _pass_through(tau: int | None, heads, exits) -> list[int | None]:
-    """The clock on entering each of a series of chunks."""
-    entered = []
-    for head, exit_ in zip(heads, exits):
-        entered.append(tau)
-        j = 0 if tau is None else bisect_left(head, tau)
-        tau = tau if exit_[j] == -1 else int(exit_[j])
-    return entered
 
+def _with_entries(rows: DataFrame, entries: DataFrame, grp: list[str], order: list[str]) -> DataFrame:
+    """Sorted rows with how their chunk is entered.
 
-def _chunk_entries(summaries: DataFrame, keys: list[str], gap_us: int,
-                   levels: list[str]) -> DataFrame:
-    """How each chunk is entered: the index of the first row past the clock.
-
-    ``summaries`` has a row per key and chunk: head, the times at which a
-    running clock matters, and exits, the clock on leaving for each of them.
-    No task gets more than the chunks of one unit of ``levels`` at once, or the
-    last level's units of a key.
+    ``rows`` are dealt out by ``grp`` already, so only the few entries move.
     """
-    _ranges, _micros_of = _batch_helpers()
-    clock = [T.StructField("_tau", T.LongType())]
-    chunk_fields = [summaries.schema[c] for c in (*keys, "_chunk")]
-    parts = int(summaries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def by_unit(frame: DataFrame) -> DataFrame:
-        return frame.repartition(parts, *keys, "_unit").sortWithinPartitions(*keys, "_unit", "_chunk")
-
-    def combine(batches):
-        """One summary for all chunks of a unit, of the same form as theirs."""
-        for pdf, starts, ends in _ranges(batches, [*keys, "_unit"]):
-            unit_us = _micros_of(pdf["_unit"])
-            heads, exits = [], []
-            for a, z in zip(starts, ends):
-                inner = [[x.tolist() for x in pdf[c].iloc[a:z]] for c in ("head", "exits")]
-                head = [t for times in inner[0] for t in times if t < unit_us[a] + gap_us]
-                path: list = []
-                heads.append(head)
-                exits.append([])
-                for tau in (*head, unit_us[a] + gap_us):
-                    now = tau
-                    for i, (times, exit_) in enumerate(zip(*inner)):
-                        if len(path) > i and path[i] == now:
-                            now = path[-1]  # from here on as for the entry before
-                            break
-                        path[i:i + 1] = [now]
-                        j = bisect_left(times, now)
-                        now = now if exit_[j] == -1 else exit_[j]
-                    path[len(inner[0]):] = [now]
-                    exits[-1].append(-1 if now == tau else now)
-            out = pdf.iloc[starts][[*keys, "_unit"]].rename(columns={"_unit": "_chunk"}).reset_index(drop=True)
-            out["head"], out["exits"] = heads, exits
-            yield out
-
-    def enter(batches):
-        """The clock on entering each chunk of a unit, from that on entering the unit."""
-        for pdf, starts, ends in _ranges(batches, [*keys, "_unit"]):
-            taus = []
-            for a, z in zip(starts, ends):
-                tau = pdf["_tau"].iloc[a]
-                taus += _pass_through(None if pd.isna(tau) else int(tau), pdf["head"].iloc[a:z],
-                                      pdf["exits"].iloc[a:z])
-            out = pdf[[*keys, "_chunk"]].copy()
-            out["_tau"] = pd.array(taus, dtype="Int64")
-            yield out
-
-    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_chunk", kind="stable")
-        out = pdf[[*keys, "_chunk"]].copy()
-        out["_tau"] = pd.array(_pass_through(None, pdf["head"], pdf["exits"]), dtype="Int64")
-        return out
-
-    below = [summaries]
-    for unit in levels:
-        level = below[-1].withColumn("_unit", F.date_trunc(unit, "_chunk"))
-        below.append(by_unit(level).mapInPandas(combine, summaries.schema).checkpoint())
-    entered = below.pop().groupBy(*keys).applyInPandas(walk, T.StructType(chunk_fields + clock))
-    for unit in reversed(levels):
-        level = below.pop().withColumn("_unit", F.date_trunc(unit, "_chunk"))
-        entered = by_unit(level.join(entered.withColumnRenamed("_chunk", "_unit"), [*keys, "_unit"])) \
-            .mapInPandas(enter, T.StructType(chunk_fields + clock))
-    passed = F.size(F.filter("head", lambda t: t < F.col("_tau")))
-    return (summaries.join(entered, [*keys, "_chunk"])
-            .select(*keys, "_chunk", F.when(F.col("_tau").isNull(), 0).otherwise(passed)
-                    .cast("long").alias("_entry")))
+    return (rows.join(entries.hint("shuffle_hash"), grp, "left")
+            .sortWithinPartitions(*grp, *order))
 
 
 def cooldown_flags(df: DataFrame, keys: list[str], ts_col: str, id_col: str,
@@ -194,86 +115,99 @@ def cooldown_flags(df: DataFrame, keys: list[str], ts_col: str, id_col: str,
     emitted one is at least ``seconds`` older; suppressed rows do not reset
     the clock.  Rows are taken in (ts, id) order.
 
-    Exact and split into time chunks (minutes, or hours for cooldowns over a
-    minute), so neither a key nor a long burst is folded by one task:
+    Exact and split into time chunks (hours, or days for cooldowns over five
+    minutes), so neither a key nor a long burst is folded by one task.  All
+    rows are dealt out once, by key and chunk:
 
-    1. per chunk, for every way the chunk can be entered - free, or with the
-       clock still running into its first ``seconds`` - the chain of
-       emissions is fixed, so the clock value on leaving the chunk is
-       computed for each entry (a small summary per chunk);
-    2. the summaries of a day's chunks are combined into one for the day; the
-       days of a key are walked in order, and then each day's chunks, which
-       gives the clock on entering every chunk without gathering all of a key;
+    1. chunks with rows near one of their borders give a small summary: the
+       clock on leaving, for each way in which the chunk can be entered;
+    2. a walk over each key's summaries finds the chunks that are entered with
+       the clock running, and how many of their first rows it suppresses;
     3. per chunk, the emitted chain from that entry is marked.
     """
+    _groups, _micros = _batch_helpers()
     gap_us = int(round(seconds * 1_000_000))
-    unit = "minute" if seconds <= 60 else "hour"
-
-    _ranges, _micros_of = _batch_helpers()
-
+    unit, length_us = ("hour", 3_600_000_000) if seconds <= 300 else ("day", 82_800_000_000)
     part_keys = list(keys) if keys else ["_all"]
     d = df.withColumn("_chunk", F.date_trunc(unit, F.col(ts_col)))
     if not keys:
         d = d.withColumn("_all", F.lit(0))
     grp = [*part_keys, "_chunk"]
     n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def ordered(frame: DataFrame) -> DataFrame:
-        return (frame.repartition(n_parts, *grp)
-                .sortWithinPartitions(*grp, ts_col, id_col))
-
+    rows = d.repartition(n_parts, *grp)
     key_fields = [d.schema[c] for c in grp]
-    summary_schema = T.StructType(key_fields + [
-        T.StructField("head", T.ArrayType(T.LongType())),
-        T.StructField("exits", T.ArrayType(T.LongType()))])
+    longs = T.ArrayType(T.LongType())
 
     def summarize(batches):
-        for pdf, starts, ends in _ranges(batches, grp):
-            t = _micros_of(pdf[ts_col])
-            chunk_us = _micros_of(pdf["_chunk"])
+        for table, starts in _groups(batches, grp):
+            t, chunk_us = _micros(table, ts_col), _micros(table, "_chunk")
+            ends = np.append(starts[1:], table.num_rows)
+            near = ((t[starts] < chunk_us[starts] + gap_us)
+                    | (t[ends - 1] + gap_us > chunk_us[starts] + length_us))
             heads, exits = [], []
-            for a, b in zip(starts, ends):
+            for a, b in zip(starts[near], ends[near]):
                 tt = t[a:b]
                 n = len(tt)
                 h = int(np.searchsorted(tt, chunk_us[a] + gap_us, side="left"))
-                nxt = np.searchsorted(tt, tt + gap_us, side="left")
-                last = np.empty(n, dtype="int64")
+                nxt = np.searchsorted(tt, tt + gap_us, side="left").tolist()
+                last = list(range(n))
                 for i in range(n - 1, -1, -1):
-                    last[i] = i if nxt[i] >= n else last[nxt[i]]
+                    if nxt[i] < n:
+                        last[i] = last[nxt[i]]
                 heads.append(tt[:h].tolist())
-                exits.append([int(tt[last[j]] + gap_us) if j < n else -1
-                              for j in range(h + 1)])
-            out = pdf.iloc[starts][grp].reset_index(drop=True)
-            out["head"] = heads
-            out["exits"] = exits
-            yield out
-
-    summaries = ordered(d.select(*grp, ts_col, id_col)).mapInPandas(
-        summarize, summary_schema).checkpoint()
-    entries = _chunk_entries(summaries, part_keys, gap_us, ["day"])
-    marked = d.join(entries, grp)
-    out_schema = T.StructType(
-        list(marked.schema.fields) + [T.StructField(flag, T.BooleanType())])
+                exits.append([int(tt[last[j]] + gap_us) if j < n else -1 for j in range(h + 1)])
+            out = table.select(grp).take(pa.array(starts[near]))
+            out = (out.append_column("head", pa.array(heads, pa.list_(pa.int64())))
+                   .append_column("exits", pa.array(exits, pa.list_(pa.int64()))))
+            yield from out.combine_chunks().to_batches()
+
+    def walk(batches):
+        key, tau = None, None
+        for pdf in batches:
+            entered = []
+            for now, head, exit_ in zip(zip(*[pdf[c] for c in part_keys]), pdf["head"], pdf["exits"]):
+                if now != key:
+                    key, tau = now, None
+                j = 0 if tau is None else bisect_left(head, tau)
+                entered.append(j)
+                tau = tau if exit_[j] == -1 else int(exit_[j])
+            pdf = pdf[grp].assign(_entry=np.array(entered, dtype="int64"))
+            yield pdf[pdf["_entry"] > 0]
 
     def mark(batches):
-        for pdf, starts, ends in _ranges(batches, grp):
-            t = _micros_of(pdf[ts_col])
-            entry = pdf["_entry"].to_numpy()
-            emitted = np.zeros(len(pdf), dtype=bool)
-            for a, b in zip(starts, ends):
-                tt = t[a:b]
-                nxt = np.searchsorted(tt, tt + gap_us, side="left")
-                i = int(entry[a])
-                while i < len(tt):
-                    emitted[a + i] = True
-                    i = int(nxt[i])
-            pdf = pdf.copy()
-            pdf[flag] = emitted
-            yield pdf
-
-    result = ordered(marked).mapInPandas(mark, out_schema)
-    drop = ["_chunk", "_entry"] + ([] if keys else ["_all"])
-    return result.drop(*drop)
+        for table, starts in _groups(batches, grp):
+            t = _micros(table, ts_col)
+            entry = table["_entry"].fill_null(0).to_numpy()
+            # A row that long after the one before is emitted whatever came earlier.
+            first = np.ones(len(t), dtype=bool)
+            first[1:] = t[1:] - t[:-1] >= gap_us
+            first[starts] = True
+            for a in starts[entry[starts] > 0]:
+                first[a] = False
+                if a + entry[a] < len(t):
+                    first[a + entry[a]] = True
+            emitted = first.copy()
+            begin = np.flatnonzero(first)
+            end = np.append(begin[1:], len(t))
+            for a, b in zip(begin[end - begin > 1], end[end - begin > 1]):
+                # Rows that the clock suppresses on entering the next chunk end this one.
+                stop = np.searchsorted(starts, a, side="right")
+                b = min(b, starts[stop]) if stop < len(starts) else b
+                i = a
+                while i < b:
+                    emitted[i] = True
+                    i += int(np.searchsorted(t[i:b], t[i] + gap_us, side="left"))
+            table = table.drop_columns(["_entry"]).append_column(flag, pa.array(emitted))
+            yield from table.combine_chunks().to_batches()
+
+    summaries = rows.sortWithinPartitions(*grp, ts_col, id_col).mapInArrow(
+        summarize, T.StructType(key_fields + [T.StructField("head", longs), T.StructField("exits", longs)]))
+    entries = (summaries.repartition(n_parts, *part_keys).sortWithinPartitions(*grp)
+               .mapInPandas(walk, T.StructType(key_fields + [T.StructField("_entry", T.LongType())])))
+    # The join puts the chunk's keys first.
+    marked = _with_entries(rows, entries, grp, [ts_col, id_col]).select(*d.columns, "_entry")
+    result = marked.mapInArrow(mark, T.StructType(list(d.schema.fields) + [T.StructField(flag, T.BooleanType())]))
+    return result.drop("_chunk", *([] if keys else ["_all"]))
 
 
 def sustained_firings(df: DataFrame, keys: list[str], ts_col: str,
@@ -291,197 +225,148 @@ def sustained_firings(df: DataFrame, keys: list[str], ts_col: str,
     restarts with the next holding row.  Returns the firing rows with
     ``run_start`` (first ts of the run since its last restart).
 
-    Runs end at failing readings (found by a chunked scan).  In the default
-    mode a run is further cut into time chunks at least ten times the longest
-    duration (``max_duration_s``) and folded exactly like the cooldown: per
+    In the default mode keys are cut into time chunks at least ten times the
+    longest duration (``max_duration_s``) and folded like the cooldown: per
     chunk the exit state for every entry state, a walk over the summaries,
     then per-chunk marking - so no run of a hot key is one task.
     """
     if mode not in ("at_least", "exact"):
         raise ValueError("mode must be 'at_least' or 'exact'")
+    if mode == "at_least":
+        return _sustained_chunked(df, keys, ts_col, id_col, holds_col,
+                                  duration_col, max_duration_s)
     hour = F.date_trunc("hour", F.col(ts_col))
     marked = df.withColumn("_brk", F.when(~F.col(holds_col), F.col(id_col)))
     runs = running_last(marked, keys, hour, [ts_col, id_col], ["_brk"],
                         suffix="_run")
     holding = runs.where(F.col(holds_col)).drop("_brk")
-    if mode == "at_least":
-        return _sustained_chunked(holding, keys, ts_col, id_col, duration_col,
-                                  max_duration_s)
     out_schema = T.StructType(
         list(holding.schema.fields)
         + [T.StructField("run_start", T.TimestampType())])
     dur_idx = holding.columns.index(duration_col)
-    exact = mode == "exact"
 
     def step(state, t, i, pdf):
-        start, count, kept = state
-        if start is None:
-            start, count, kept = t, 1, [t]
-        else:
-            count += 1
-            kept = kept + [t]
+        start, kept = state
+        start = t if start is None else start
         dur_us = float(pdf.iat[i, dur_idx]) * 1_000_000
-        if exact:
-            kept = [k for k in kept if k >= t - dur_us]
-            fires = len(kept) >= 2 and kept[0] == t - dur_us
-        else:
-            kept = []
-            fires = count >= 2 and start <= t - dur_us
-        if fires:
-            return (None, 0, []), True, pd.Timestamp(int(start), unit="us",
-                                                      tz="UTC")
-        return (start, count, kept), False, None
+        kept = [k for k in [*kept, t] if k >= t - dur_us]
+        if len(kept) >= 2 and kept[0] == t - dur_us:
+            return (None, []), True, pd.Timestamp(int(start), unit="us", tz="UTC")
+        return (start, kept), False, None
 
     scanned = _segment_scan(holding, [*keys, "_brk_run"], ts_col, id_col,
-                            step, lambda: (None, 0, []), out_schema)
+                            step, lambda: (None, []), out_schema)
     return scanned.drop("_brk_run")
 
 
-def _sustained_chunked(holding: DataFrame, keys: list[str], ts_col: str,
-                       id_col: str, duration_col: str,
+def _sustained_chunked(df: DataFrame, keys: list[str], ts_col: str,
+                       id_col: str, holds_col: str, duration_col: str,
                        max_duration_s: float) -> DataFrame:
     """Chunked exact fold of sustained runs (see ``sustained_firings``).
 
-    State between chunks is "free" (the next reading starts a run) or "run
-    started at s".  Exit codes in summaries: -2 keep the incoming state,
-    -1 free, otherwise the start time of the open run.
+    All rows are dealt out once, by key and chunk.  State between chunks is
+    "free" (the next holding row starts a run) or "run started at s".  Exit
+    codes in summaries: -2 keep the incoming state, -1 free, otherwise the
+    start time of the open run.
     """
-    _ranges, _micros_of = _batch_helpers()
+    _groups, _micros = _batch_helpers()
+    columns = df.columns
     unit = "hour" if max_duration_s * 10 <= 3600 else "day"
-    # The first run of a key has no break before it: give it a sentinel id
-    # so that it groups and joins like the others.
-    d = (holding.withColumn("_brk_run", F.coalesce(
-            F.col("_brk_run"), F.lit(-(2 ** 63)).cast("long")))
-         .withColumn("_chunk", F.date_trunc(unit, F.col(ts_col))))
-    walk_keys = [*keys, "_brk_run"]
-    grp = [*walk_keys, "_chunk"]
-    n_parts = int(holding.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def ordered(frame: DataFrame) -> DataFrame:
-        return (frame.repartition(n_parts, *grp)
-                .sortWithinPartitions(*grp, ts_col, id_col))
-
-    def chain(t, d_us):
-        n = len(t)
-        fire = np.maximum(np.arange(n) + 1,
-                          np.searchsorted(t, t + d_us, side="left"))
-        exit_from = np.empty(n, dtype="int64")
-        for i in range(n - 1, -1, -1):
-            f = fire[i]
-            if f >= n:
-                exit_from[i] = t[i]
-            elif f + 1 >= n:
-                exit_from[i] = -1
-            else:
-                exit_from[i] = exit_from[f + 1]
-        return fire, exit_from
-
+    grp = [*keys, "_chunk"]
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    d = df.where(F.col(holds_col).isNotNull()).withColumn("_chunk", F.date_trunc(unit, F.col(ts_col)))
+    rows = d.repartition(n_parts, *grp)
     key_fields = [d.schema[c] for c in grp]
-    summary_schema = T.StructType(key_fields + [
-        T.StructField("head", T.ArrayType(T.LongType())),
-        T.StructField("exits", T.ArrayType(T.LongType())),
-        T.StructField("free_exit", T.LongType()),
-        T.StructField("d_us", T.LongType())])
+    longs = T.ArrayType(T.LongType())
+
+    def fold(t, i, end, d_us):
+        """Firings of the run that starts at row i, and of those after it up to end; the state then."""
+        fired = []
+        while i < end:
+            f = max(i + 1, i + int(np.searchsorted(t[i:end], t[i] + d_us, side="left")))
+            if f >= end:
+                return fired, int(t[i])
+            fired.append((f, int(t[i])))
+            i = f + 1
+        return fired, -1
+
+    def columns_of(table):
+        return (_micros(table, ts_col), table[holds_col].to_numpy(),
+                np.rint(table[duration_col].cast(pa.float64()).to_numpy() * 1_000_000).astype("int64"))
 
     def summarize(batches):
-        for pdf, starts, ends in _ranges(batches, grp):
-            t = _micros_of(pdf[ts_col])
-            chunk_us = _micros_of(pdf["_chunk"])
-            dur = pdf[duration_col].astype("float64").to_numpy()
-            heads, exits, frees, ds = [], [], [], []
-            for a, b in zip(starts, ends):
-                tt = t[a:b]
-                n = len(tt)
-                d_us = int(round(dur[a] * 1_000_000))
-                fire, exit_from = chain(tt, d_us)
-                h = int(np.searchsorted(tt, chunk_us[a] + d_us, side="left"))
-                codes = []
-                for j in range(h + 1):
-                    if j >= n:
-                        codes.append(-2)
-                    elif j + 1 >= n:
-                        codes.append(-1)
-                    else:
-                        codes.append(int(exit_from[j + 1]))
-                heads.append(tt[:h].tolist())
+        for table, starts in _groups(batches, grp):
+            t, holds, d_us = columns_of(table)
+            chunk_us, ends = _micros(table, "_chunk"), np.append(starts[1:], table.num_rows)
+            failing = np.flatnonzero(~holds)
+            heads, exits, frees = [], [], []
+            for a, b in zip(starts.tolist(), ends.tolist()):
+                x, y = np.searchsorted(failing, [a, b])
+                lead = int(failing[x]) if x < y else b  # end of the run that the chunk begins with
+                h = int(np.searchsorted(t[a:lead], chunk_us[a] + d_us[a], side="left"))
+                if x < y:  # the run after the last failing row decides, however the chunk is entered
+                    free = fold(t, int(failing[y - 1]) + 1, b, d_us[a])[1]
+                    codes = [free] * (h + 1)
+                else:
+                    free = fold(t, a, b, d_us[a])[1]
+                    codes = [-2 if a + j >= b else fold(t, a + j + 1, b, d_us[a])[1] for j in range(h + 1)]
+                heads.append(t[a:a + h].tolist())
                 exits.append(codes)
-                frees.append(int(exit_from[0]))
-                ds.append(d_us)
-            out = pdf.iloc[starts][grp].reset_index(drop=True)
-            out["head"] = heads
-            out["exits"] = exits
-            out["free_exit"] = frees
-            out["d_us"] = ds
-            yield out
-
-    # A run within one chunk is entered free; only the others need summaries.
-    crossing = (d.groupBy(*walk_keys).agg(F.min("_chunk").alias("_a"), F.max("_chunk").alias("_z"))
-                .where("_a < _z").select(*walk_keys))
-    summaries = ordered(d.select(*grp, ts_col, id_col, duration_col)
-                        .join(crossing, walk_keys, "left_semi")) \
-        .mapInPandas(summarize, summary_schema)
-    entry_schema = T.StructType(key_fields + [
-        T.StructField("_entry", T.LongType()),
-        T.StructField("_s_in", T.LongType())])
-
-    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_chunk", kind="stable")
-        s, entries, s_ins = None, [], []
-        for head, exits, free_exit, d_us in zip(
-                pdf["head"], pdf["exits"], pdf["free_exit"], pdf["d_us"]):
-            if s is None:
-                entries.append(-1)
-                s_ins.append(None)
-                e = int(free_exit)
-                s = None if e == -1 else e
-                continue
-            head = np.asarray(head if head is not None else [], dtype="int64")
-            j = int(np.searchsorted(head, s + int(d_us), "left"))
-            entries.append(j)
-            s_ins.append(s)
-            e = int(exits[j])
-            s = s if e == -2 else (None if e == -1 else e)
-        out = pdf[grp].copy()
-        out["_entry"] = entries
-        out["_s_in"] = pd.array(s_ins, dtype="Int64")
-        return out
-
-    entries = summaries.groupBy(*walk_keys).applyInPandas(walk, entry_schema)
-    joined = d.join(entries, grp, "left").fillna(-1, ["_entry"])
-    out_schema = T.StructType(
-        [f for f in holding.schema.fields]
-        + [T.StructField("run_start", T.TimestampType())])
-    names = [f.name for f in out_schema.fields]
+                frees.append(free)
+            out = table.select(grp).take(pa.array(starts))
+            for name, values, kind in (("head", heads, pa.list_(pa.int64())), ("exits", exits, pa.list_(pa.int64())),
+                                       ("free_exit", frees, pa.int64()), ("d_us", d_us[starts], pa.int64())):
+                out = out.append_column(name, pa.array(values, kind))
+            yield from out.combine_chunks().to_batches()
+
+    def walk(batches):
+        key, s = None, None
+        for pdf in batches:
+            entered = []
+            for now, head, exit_, free, d_us in zip(zip(*[pdf[c] for c in keys]), pdf["head"], pdf["exits"],
+                                                    pdf["free_exit"], pdf["d_us"]):
+                if now != key:
+                    key, s = now, None
+                if s is None:
+                    entered.append((-1, 0))
+                    code = int(free)
+                else:
+                    j = bisect_left(head, s + d_us)
+                    entered.append((j, s))
+                    code = int(exit_[j])
+                s = s if code == -2 else None if code == -1 else code
+            pdf = pdf[grp].assign(_entry=np.array([e for e, _ in entered], dtype="int64"),
+                                  _s_in=np.array([s_in for _, s_in in entered], dtype="int64"))
+            yield pdf[pdf["_entry"] >= 0]
 
     def mark(batches):
-        for pdf, starts, ends in _ranges(batches, grp):
-            t = _micros_of(pdf[ts_col])
-            dur = pdf[duration_col].astype("float64").to_numpy()
-            entry = pdf["_entry"].to_numpy()
-            s_in = pdf["_s_in"].to_numpy()
-            rows, run_start = [], []
-            for a, b in zip(starts, ends):
-                tt = t[a:b]
-                n = len(tt)
-                fire, _ = chain(tt, int(round(dur[a] * 1_000_000)))
-                j = int(entry[a])
-                if j == -1:
-                    i = 0
-                else:
-                    if j < n:
-                        rows.append(a + j)
-                        run_start.append(int(s_in[a]))
-                    i = j + 1
-                while i < n:
-                    f = int(fire[i])
-                    if f >= n:
-                        break
-                    rows.append(a + f)
-                    run_start.append(int(tt[i]))
-                    i = f + 1
-            out = pdf.iloc[rows].reset_index(drop=True)
-            out["run_start"] = pd.to_datetime(run_start, unit="us", utc=True)
-            yield out.reindex(columns=names)
-
-    return (ordered(joined).mapInPandas(mark, out_schema)
-            .drop("_brk_run"))
+        for table, starts in _groups(batches, grp):
+            t, holds, d_us = columns_of(table)
+            entry, s_in = (table[c].fill_null(-1).to_numpy() for c in ("_entry", "_s_in"))
+            new = np.zeros(len(t), dtype=bool)
+            new[starts] = True
+            begin = np.flatnonzero(holds & (new | ~np.append(False, holds[:-1])))
+            end = np.flatnonzero(holds & np.append(new[1:] | ~holds[1:], True)) + 1
+            entered = new[begin] & (entry[begin] >= 0)
+            fired = []
+            long_enough = (end - begin > 1) & (t[end - 1] - t[begin] >= d_us[begin])
+            for k in np.flatnonzero(entered | long_enough):
+                a, b = int(begin[k]), int(end[k])
+                if entered[k]:
+                    at = a + int(entry[a])
+                    if at < b:
+                        fired.append((at, int(s_in[a])))
+                    a = at + 1
+                fired += fold(t, a, b, d_us[begin[k]])[0]
+            out = table.select(columns).take(pa.array([f for f, _ in fired], pa.int64()))
+            out = out.append_column("run_start", pa.array([s for _, s in fired], pa.timestamp("us", tz="UTC")))
+            yield from out.combine_chunks().to_batches()
+
+    summaries = rows.sortWithinPartitions(*grp, ts_col, id_col).mapInArrow(summarize, T.StructType(key_fields + [
+        T.StructField("head", longs), T.StructField("exits", longs), T.StructField("free_exit", T.LongType()),
+        T.StructField("d_us", T.LongType())]))
+    entries = (summaries.repartition(n_parts, *keys).sortWithinPartitions(*grp)
+               .mapInPandas(walk, T.StructType(key_fields + [T.StructField("_entry", T.LongType()),
+                                                             T.StructField("_s_in", T.LongType())])))
+    return _with_entries(rows, entries, grp, [ts_col, id_col]).mapInArrow(
+        mark, T.StructType(list(df.schema.fields) + [T.StructField("run_start", T.TimestampType())]))

@@ -169,3 +169,15 @@ def test_cooldown_of_one_long_key_equals_the_greedy_fold(spark):
             last = at
     flagged = cooldown_flags(spark.createDataFrame(rows, "id long, k string, ts timestamp"), ["k"], "ts", "id", 30.0)
     assert {r.id for r in flagged.where("emitted").collect()} == want
+
+
+@pytest.mark.parametrize("rows_per_batch", [7, 100])
+def test_folds_over_groups_that_span_batches(spark, rows_per_batch):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, rows_per_batch)
+    try:
+        test_chunked_sustained_equals_brute_force(spark, 9, 600)
+        test_chunked_cooldown_equals_greedy(spark, 5, 30.0)
+    finally:
+        spark.conf.set(name, before)
