@@ -40,24 +40,30 @@ def detect_events(readings: DataFrame, sensors: DataFrame, rules: DataFrame,
     level = tier_level(F.col("value"), F.col("warning_threshold"),
                        F.col("alarm_threshold"), F.col("power_off_threshold"),
                        F.col("type"))
-    tiers = (good.withColumn("level", level).where(F.col("level").isNotNull())
+    good = good.withColumn("level", level)
+    tiers = (good.where(F.col("level").isNotNull())
              .select("reading_id", "sensor_id", "ts", "value", "level",
                      tier_threshold(F.col("level"), F.col("warning_threshold"),
                                     F.col("alarm_threshold"),
                                     F.col("power_off_threshold"))
                      .cast("decimal(12,4)").alias("threshold_value")))
+    # Checkpointed, as the rules below need these few rows several times.
     tier_events = (cooldown_flags(tiers, ["sensor_id", "level"], "ts",
                                   "reading_id", cooldown_seconds)
                    .where("emitted").drop("emitted")
-                   .withColumn("rule_id", F.lit(0).cast("bigint")))
-    rest = good.join(tier_events.select("reading_id"), "reading_id",
-                     "left_anti")
+                   .withColumn("rule_id", F.lit(0).cast("bigint")).checkpoint())
+    # Only readings that reach a tier can have a tier alert; the others needn't move.
+    kept = ["reading_id", "sensor_id", "ts", "value", "type"]
+    rest = good.where(F.col("level").isNull()).select(*kept).unionByName(
+        good.where(F.col("level").isNotNull()).select(*kept)
+        .join(tier_events.select("reading_id"), "reading_id", "left_anti"))
     matches = match_condition_rules(rest, rules)
     immediate = matches.where(F.coalesce(F.col("duration"), F.lit(0)) <= 0)
     timed_rules = rules.where((F.col("enabled") == 1) & (F.col("duration") > 0))
     # Readings with a tier alert neither fire nor end a run of the others.
     scoped = rules_in_scope(rest, timed_rules)
-    sustained = sustained_firings(scoped, ["sensor_id", "rule_id"], "ts",
+    sustained = sustained_firings(scoped.drop("type", "rule_type", "condition_type", "threshold_value_max"),
+                                  ["sensor_id", "rule_id"], "ts",
                                   "reading_id", "holds", "duration")
     cols = ["reading_id", "sensor_id", "ts", "value", "rule_id", "level",
             F.col("threshold_value").cast("decimal(12,4)")
