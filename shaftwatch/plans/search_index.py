@@ -28,16 +28,12 @@ def _bucket(piece: Column) -> Column:
 
 def text_pieces(alerts: DataFrame) -> DataFrame:
     """piece, alert_id, alert_no, field and place (from 0) of every three characters in a row."""
-    def pieces(field: str) -> Column:
-        letters = F.regexp_extract_all(F.lower(field), F.lit("(?s)."), F.lit(0))  # whole code points
-        return F.when(F.size(letters) >= 3, F.transform(
-            F.sequence(F.lit(1), F.size(letters) - 2),
-            lambda i: F.concat(*[F.element_at(letters, (i + k).cast("int")) for k in range(3)])))
-
-    fields = F.explode(F.array(*[F.struct(F.lit(i).alias("field"), pieces(f).alias("pieces"))
+    fields = F.explode(F.array(*[F.struct(F.lit(i).alias("field"), F.lower(f).alias("text"))
                                  for i, f in enumerate(FIELDS)])).alias("f")
-    return (alerts.select("alert_id", "alert_no", fields)
-            .select("alert_id", "alert_no", "f.field", F.posexplode("f.pieces").alias("place", "piece")))
+    places = F.explode(F.sequence(F.lit(0), F.char_length("text") - 3)).alias("place")
+    return (alerts.select("alert_id", "alert_no", fields).select("alert_id", "alert_no", "f.*")
+            .where(F.char_length("text") >= 3).select("alert_id", "alert_no", "field", "text", places)
+            .select("alert_id", "alert_no", "field", "place", F.substring("text", F.col("place") + 1, 3).alias("piece")))
 
 
 def add_to_index(spark: SparkSession, alerts: DataFrame, index_dir: str, batch_id: int) -> None:

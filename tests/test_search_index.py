@@ -44,3 +44,13 @@ def test_characters_beyond_the_basic_plane_and_short_fields(spark, tmp_path):
     assert S.keyword_scores(spark, str(tmp_path), "aaaaa").count() == 0
     with pytest.raises(ValueError):
         S.keyword_scores(spark, str(tmp_path), "ab")
+
+
+def test_long_text_is_cut_in_one_pass(spark):
+    row = spark.createDataFrame([(1, "A1", None, "", "x" * 30_000 + "y", "Ab\U0001F600c")],
+                                "alert_id long, alert_no string, sensor_name string, location string, "
+                                "description string, rule_name string")
+    pieces = S.text_pieces(row)
+    assert pieces.groupBy("piece").count().collect() and {
+        (r.piece, r["count"]) for r in pieces.groupBy("piece").count().collect()} == {
+        ("xxx", 29_998), ("xxy", 1), ("ab\U0001F600", 1), ("b\U0001F600c", 1)}
