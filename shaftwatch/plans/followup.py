@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shaftwatch.functions.expr import reaches
@@ -38,32 +38,53 @@ def missed_field_actions(spark: SparkSession, base_dir: str) -> DataFrame:
 def recovery_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recoveries held against the readings of the hour after them.
 
-    PREMATURE: the sensor still measured values at its warning tier.  Alerts and
-    readings meet by sensor and hour, so a busy sensor spreads over many tasks.
+    PREMATURE: the sensor still measured values at its warning tier.  The hour
+    after a recovery is the rest of its clock hour and the start of the next, so
+    running figures over each sensor's clock hours answer every alert; no alert
+    meets single readings, and a busy sensor spreads over many tasks.
     """
     sensors = (load(spark, base_dir, "sensors", ["sensor_id", "type", "warning_threshold"])
                .where("warning_threshold IS NOT NULL"))
     alerts = (load(spark, base_dir, "alerts", ["alert_id", "alert_no", "sensor_id", "recovered_at"])
-              .where("recovered_at IS NOT NULL").join(sensors, "sensor_id"))
-    hour = F.floor(F.unix_micros("recovered_at") / 3_600_000_000)
+              .where("recovered_at IS NOT NULL").join(sensors.select("sensor_id", "type"), "sensor_id"))
+    low = F.col("type") == "WIND"
     readings = (load(spark, base_dir, "readings", ["sensor_id", "ts", "value", "quality"]).where("quality = 1")
-                .select("sensor_id", "ts", "value", F.floor(F.unix_micros("ts") / 3_600_000_000).alias("hour")))
-    dangerous = reaches(F.col("value"), F.col("warning_threshold"), F.col("type"))
-    after = (alerts.select("alert_id", "sensor_id", "recovered_at", "type", "warning_threshold",
-                           F.explode(F.array(hour, hour + 1)).alias("hour"))
-             .join(readings, ["sensor_id", "hour"])
-             .where("ts > recovered_at AND ts <= recovered_at + INTERVAL 60 MINUTES")
-             .select("alert_id", "ts", "value", F.when(F.col("type") == "WIND", -F.col("value")).otherwise(F.col("value"))
-                     .alias("danger"), dangerous.alias("dangerous")).distinct()
+                .join(sensors, "sensor_id")
+                .select("sensor_id", "ts", "value", reaches(F.col("value"), F.col("warning_threshold"), F.col("type"))
+                        .alias("dangerous"), F.when(low, -F.col("value")).otherwise(F.col("value")).alias("danger")))
+    ends = F.explode(F.array(F.struct(F.col("recovered_at").alias("ts"), F.lit(True).alias("rest")),
+                             F.struct((F.col("recovered_at") + F.expr("INTERVAL 60 MINUTES")).alias("ts"),
+                                      F.lit(False).alias("rest")))).alias("end")
+    rows = (readings.unionByName(alerts.select("alert_id", "sensor_id", "recovered_at").distinct()
+                                 .select("alert_id", "sensor_id", ends).select("alert_id", "sensor_id", "end.*"),
+                                 allowMissingColumns=True)
+            .withColumn("hour", F.date_trunc("hour", "ts")))
+    # A fixed number of parts, since Spark would join small ones into tasks that sort millions of rows.
+    rows = rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "sensor_id", "hour")
+    # At equal times readings come before alerts: they are no longer after a recovery, but still within its hour.
+    clock_hour = Window.partitionBy("sensor_id", "hour")
+    forth = clock_hour.orderBy("ts", F.col("alert_id").isNotNull(), "value")
+    back = clock_hour.orderBy(F.desc("ts"), F.col("alert_id").isNull(), F.desc("value"))
+    repeated = (F.col("ts") == F.lag("ts").over(forth)) & (F.col("value") == F.lag("value").over(forth))
+    rows = rows.withColumn("counts", F.col("alert_id").isNull() & ~F.coalesce(repeated, F.lit(False)))
+    bad = F.col("counts") & F.col("dangerous")
+    figures = {"readings_after": F.count_if("counts"), "dangerous_after": F.count_if(bad),
+               "first_danger_ts": F.min(F.when(bad, F.col("ts"))), "worst": F.max(F.when(bad, F.col("danger")))}
+
+    def so_far(order: WindowSpec) -> Column:
+        frame = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.struct(*[figure.over(frame).alias(name) for name, figure in figures.items()])
+
+    after = (rows.withColumn("start", so_far(forth)).withColumn("end", so_far(back)).where("alert_id IS NOT NULL")
+             .select("alert_id", F.when(F.col("rest"), F.col("end")).otherwise(F.col("start")).alias("f"))
              .groupBy("alert_id").agg(
-                 F.count("*").alias("readings_after"), F.count_if("dangerous").alias("dangerous_after"),
-                 F.min(F.when(F.col("dangerous"), F.col("ts"))).alias("first_danger_ts"),
-                 F.max_by("value", F.when(F.col("dangerous"), F.col("danger"))).alias("worst_value")))
+                 F.sum("f.readings_after").alias("readings_after"), F.sum("f.dangerous_after").alias("dangerous_after"),
+                 F.min("f.first_danger_ts").alias("first_danger_ts"), F.max("f.worst").alias("worst")))
     return (alerts.join(after, "alert_id", "left")
             .select("alert_id", "alert_no", "sensor_id", "recovered_at",
                     F.coalesce("readings_after", F.lit(0)).cast("long").alias("readings_after"),
                     F.coalesce("dangerous_after", F.lit(0)).cast("long").alias("dangerous_after"), "first_danger_ts",
-                    F.when(F.col("dangerous_after") > 0, F.col("worst_value")).cast("decimal(12,4)").alias("worst_value"),
+                    F.when(low, -F.col("worst")).otherwise(F.col("worst")).cast("decimal(12,4)").alias("worst_value"),
                     F.when(F.col("dangerous_after") > 0, "PREMATURE").when(F.col("readings_after") > 0, "CLEAR")
                     .otherwise("UNKNOWN").alias("verdict")))
 
