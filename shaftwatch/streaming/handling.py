@@ -20,6 +20,8 @@ from shaftwatch.streaming.runner import read_batches, stream_table, write_batch
 AS_OF = "2025-11-03 00:00:00"
 #: A time after all events, for a stream that has ended.
 END = "2100-01-01 00:00:00"
+#: Alerts are many and have few events each, so they share buffers and timers.
+ALERT_GROUPS = 1024
 
 
 def _us(column: str) -> Column:
@@ -70,7 +72,8 @@ def lifecycle_job(spark: SparkSession, alerts_path: str, actions_path: str, out_
         F.col("action_id").alias("id"))
     events = (alerts.unionByName(actions, allowMissingColumns=True)
               .unionByName(clock(spark, out_dir, "alert_no"), allowMissingColumns=True))
-    judged = in_order(events, "alert_no", ["us", "id"], judge_action, "status string, since long", JUDGED, lateness)
+    judged = in_order(events, "alert_no", ["us", "id"], judge_action, "status string, since long", JUDGED, lateness,
+                      ALERT_GROUPS)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -141,7 +144,8 @@ def live_escalation_job(spark: SparkSession, alerts_path: str, actions_path: str
         events = events.where(F.col("at") <= F.to_timestamp(F.lit(as_of)))
     events = (events.withColumn("us", F.unix_micros("at"))
               .unionByName(clock(spark, out_dir, "alert_no"), allowMissingColumns=True))
-    found = in_order(events, "alert_no", ["us", "level", "id"], escalate_if_open, "confirmed boolean", ESCALATED, lateness)
+    found = in_order(events, "alert_no", ["us", "level", "id"], escalate_if_open, "confirmed boolean", ESCALATED, lateness,
+                     ALERT_GROUPS)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("escalated_at", F.timestamp_micros("us")).drop("us").persist()

@@ -128,6 +128,24 @@ def test_confirmation_cancels_the_timer_and_a_restart_keeps_it(spark, tmp_path):
     assert run("2025-09-01 09:00:00") == first
 
 
+def test_many_alerts_share_a_few_timers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(H, "ALERT_GROUPS", 3, raising=False)
+    alerts, actions, out = (str(tmp_path / n) for n in ("alerts", "actions", "out"))
+    spark.range(60).selectExpr("id AS alert_id", "concat('A', id) AS alert_no", "timestamp_seconds(1756713600 + id) AS created_at"
+                               ).coalesce(1).write.parquet(alerts)
+    spark.range(0, 60, 2).selectExpr("id AS action_id", "concat('A', id) AS alert_no", "'CONFIRM' AS action_type",
+                                     "timestamp_seconds(1756713600 + id + 180) AS created_at").coalesce(1).write.parquet(actions)
+    H.live_escalation_job(spark, alerts, actions, out, lateness="10 minutes")
+    timers = spark.read.format("statestore").option("readRegisteredTimers", True).load(os.path.join(out, "_checkpoint"))
+    assert 0 < timers.count() <= 3
+    for now in ("2025-09-01 08:12:30", "2025-09-01 09:00:00"):  # the first falls between the alerts' due times
+        advance_clock(spark, out, now)
+        H.live_escalation_job(spark, alerts, actions, out, lateness="10 minutes")
+    found = read_batches(spark, out, "escalations").select("alert_id", "to_level").collect()
+    assert sorted(map(tuple, found)) == sorted([(i, "SHIFT_LEADER") for i in range(60)]
+                                               + [(i, "MINE_MANAGER") for i in range(1, 60, 2)])
+
+
 def test_shadow_keeps_a_desired_value_with_more_digits_than_its_type(spark, tmp_path):
     unscaled = pa.array([47_364_465_000, 12_345], pa.decimal128(18, 0))  # made up for this test
     at = pa.array([1_000_000, 2_000_000], pa.timestamp("us", tz="UTC"))
